@@ -3,6 +3,7 @@ built-in expressions, so it runs inside whole-stage code generation."""
 
 from listingkit.functions.text import match_label, text_or_default, to_text
 from listingkit.functions.tokens import (
+    TOKEN_PATTERN,
     has_any_token,
     has_fuzzy_token,
     has_near,
@@ -12,9 +13,9 @@ from listingkit.functions.tokens import (
     has_token,
     has_wildcard_token,
     query_terms,
-    tokens,
     wildcard_to_regex,
 )
+from listingkit.functions.tokens import tokens as token_array
 
 __all__ = [
     "has_any_token",
@@ -29,6 +30,7 @@ __all__ = [
     "query_terms",
     "text_or_default",
     "to_text",
-    "tokens",
+    "token_array",
+    "TOKEN_PATTERN",
     "wildcard_to_regex",
 ]

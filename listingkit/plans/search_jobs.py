@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingkit import workspace
-from listingkit.functions import tokens as tk
+import listingkit.functions.tokens as tk
 from listingkit.operators import ranking, search
 from listingkit.plans.sqltext import tokens
 from listingkit.sources.tables import read_table
@@ -65,21 +65,21 @@ def search_prefix(spark: SparkSession, folder: str, prefix: str = "tratt") -> Da
     return _id_name(_docs(spark, folder).where(tk.has_prefix_token("name", prefix)))
 
 
-SEARCH_PREFIX_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, x -> starts_with(x, 'tratt'))) > 0"
+SEARCH_PREFIX_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, lambda x: starts_with(x, 'tratt'))) > 0"
 
 
 def search_wildcard(spark: SparkSession, folder: str, pattern: str = "b?str*") -> DataFrame:
     return _id_name(_docs(spark, folder).where(tk.has_wildcard_token("name", pattern)))
 
 
-SEARCH_WILDCARD_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, x -> x GLOB 'b?str*')) > 0"
+SEARCH_WILDCARD_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, lambda x: x GLOB 'b?str*')) > 0"
 
 
 def search_regex(spark: SparkSession, folder: str, regex: str = "tra(t)+oria") -> DataFrame:
     return _id_name(_docs(spark, folder).where(tk.has_regex_token("name", regex)))
 
 
-SEARCH_REGEX_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, x -> regexp_full_match(x, 'tra(t)+oria'))) > 0"
+SEARCH_REGEX_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, lambda x: regexp_full_match(x, 'tra(t)+oria'))) > 0"
 
 
 def search_fuzzy(spark: SparkSession, folder: str, word: str = "bistro", max_edits: int = 1) -> DataFrame:
@@ -88,10 +88,10 @@ def search_fuzzy(spark: SparkSession, folder: str, word: str = "bistro", max_edi
 
 # One edit of 'bistro' in code points: one substitution, or one character
 # more or fewer. DuckDB's levenshtein counts bytes, so it is spelled out.
-SEARCH_FUZZY_SQL = f"""SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, x ->
-  (length(x) = 6 AND len(list_filter(range(1, 7), i -> substr(x, i, 1) <> substr('bistro', i, 1))) <= 1)
-  OR (length(x) = 5 AND len(list_filter(range(1, 7), i -> substr('bistro', 1, i - 1) || substr('bistro', i + 1) = x)) > 0)
-  OR (length(x) = 7 AND len(list_filter(range(1, 8), i -> substr(x, 1, i - 1) || substr(x, i + 1) = 'bistro')) > 0)
+SEARCH_FUZZY_SQL = f"""SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, lambda x:
+  (length(x) = 6 AND len(list_filter(range(1, 7), lambda i: substr(x, i, 1) <> substr('bistro', i, 1))) <= 1)
+  OR (length(x) = 5 AND len(list_filter(range(1, 7), lambda i: substr('bistro', 1, i - 1) || substr('bistro', i + 1) = x)) > 0)
+  OR (length(x) = 7 AND len(list_filter(range(1, 8), lambda i: substr(x, 1, i - 1) || substr(x, i + 1) = 'bistro')) > 0)
 )) > 0"""
 
 
@@ -201,7 +201,7 @@ def batch_ranked_search(spark: SparkSession, folder: str) -> DataFrame:
 _REQUESTS = f"""
 req AS (SELECT DISTINCT ON (request_id) request_id, terms, rows FROM search_requests),
 rq AS (SELECT request_id, CASE WHEN rows IS NULL THEN 10 ELSE greatest(rows, 0) END AS page,
-              coalesce(list_distinct(flatten(list_transform(terms, x -> coalesce({tokens('x')}, [])))), []) AS q FROM req),
+              coalesce(list_distinct(flatten(list_transform(terms, lambda x: coalesce({tokens('x')}, [])))), []) AS q FROM req),
 qt AS (SELECT DISTINCT request_id, page, unnest(q) AS term FROM rq),
 d AS (SELECT doc_id, {T} AS toks FROM hotel_docs),
 tf AS (SELECT doc_id, dl, term, count(*) AS tf FROM (SELECT doc_id, len(toks) AS dl, unnest(toks) AS term FROM d) GROUP BY ALL)
