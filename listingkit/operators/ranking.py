@@ -74,10 +74,12 @@ def bm25(tf: Column, df: Column, dl: Column, n_docs: Column, avgdl: Column, weig
     return w * idf * tf * F.lit(K1 + 1.0) / norm
 
 
-def _stats_scalar(docs: DataFrame, field: str) -> tuple[Column, Column]:
-    """N and avgdl as one scalar subquery: computed once, used in every row."""
-    st = collection_stats(docs, field).select(F.struct("docs", "avgdl").alias("s")).scalar()
-    return st["docs"], st["avgdl"]
+def _stats_scalar(docs: DataFrame | None, field: str, stats: DataFrame | None = None) -> tuple[Column, Column]:
+    """N and avgdl as one scalar subquery: computed once, used in every row.
+    ``stats`` is a precomputed ``collection_stats`` row, if there is one."""
+    st = stats if stats is not None else collection_stats(docs, field)
+    s = st.select(F.struct("docs", "avgdl").alias("s")).scalar()
+    return s["docs"], s["avgdl"]
 
 
 def search_ranked(
@@ -135,10 +137,11 @@ def _matching_postings(qterms: DataFrame, index: DataFrame) -> DataFrame:
 
 def ranked_hits(
     requests: DataFrame,
-    docs: DataFrame,
+    docs: DataFrame | None,
     key: str = "doc_id",
     field: str = "name",
     index: DataFrame | None = None,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """For every distinct request: its first ``page`` hits by score, then key.
     Columns: request_id, hit_rank (1 is best), key, score.
@@ -146,11 +149,12 @@ def ranked_hits(
     Requests with the same query are scored once. The per-query ranking uses a
     row_number with a constant bound (the largest page), which Spark turns into
     a per-task group limit before the shuffle, so a query matching millions of
-    documents ships only its top rows.
+    documents ships only its top rows. A stored ``index`` (``postings``) and
+    ``stats`` (``collection_stats``) replace the scan of ``docs``.
     """
     queries = request_queries(requests)
     index = index if index is not None else postings(docs, key, field)
-    n_docs, avgdl = _stats_scalar(docs, field)
+    n_docs, avgdl = _stats_scalar(docs, field, stats)
     qterms = _query_terms(queries)
     scored = (
         qterms.join(_matching_postings(qterms, index), "term")
