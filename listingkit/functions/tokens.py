@@ -67,10 +67,12 @@ def has_near(field: Column | str, a: str, b: str, distance: int) -> Column:
     """Some occurrence of token ``a`` and of token ``b`` are at most ``distance``
     positions apart, in either order."""
     toks = tokens(field)
-    idx = F.sequence(F.lit(0), F.greatest(F.size(toks) - 1, F.lit(0)))
-    pos_a = F.filter(idx, lambda i: toks[i] == F.lit(a.lower()))
-    pos_b = F.filter(idx, lambda i: toks[i] == F.lit(b.lower()))
-    near = F.exists(pos_a, lambda i: F.exists(pos_b, lambda j: F.abs(i - j) <= distance))
+
+    def positions(word: str) -> Column:
+        marked = F.transform(toks, lambda t, i: F.when(t == F.lit(word.lower()), i))
+        return F.filter(marked, lambda i: i.isNotNull())
+
+    near = F.exists(positions(a), lambda i: F.exists(positions(b), lambda j: F.abs(i - j) <= distance))
     return _false_if_null(near)
 
 
