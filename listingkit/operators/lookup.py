@@ -38,7 +38,9 @@ def name_contains(text: str | Column, name_col: str = "name") -> Column:
 
 
 def filter_name_contains(df: DataFrame, text: str, name_col: str = "name") -> DataFrame:
-    return df.where(name_contains(text, name_col))
+    """Rows whose name contains ``text``. A filter drops null outcomes by
+    itself, so the bare test is used: the scan can then skip data with it."""
+    return df.where(F.col(name_col).contains(F.lit(text)))
 
 
 def find_everywhere(split: DataFrame, text: str, name_col: str = "name", city_col: str = "city") -> DataFrame:

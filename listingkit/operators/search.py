@@ -31,7 +31,7 @@ def search_field(docs: DataFrame, field: str, value: str) -> DataFrame:
     dtype = docs.schema[field].dataType.typeName()
     if dtype == "array":
         return docs.where(F.coalesce(F.array_contains(F.col(field), value), F.lit(False)))
-    return docs.where(F.coalesce(F.col(field) == F.lit(value), F.lit(False)))
+    return docs.where(F.col(field) == F.lit(value))
 
 
 def search_top(

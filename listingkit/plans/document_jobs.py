@@ -88,7 +88,7 @@ DELETE_ALL_DOCUMENTS_SQL = "SELECT * FROM hotel_docs WHERE false"
 def delete_city_documents(spark: SparkSession, folder: str, city: str = "London") -> DataFrame:
     """Delete by the field query city:<city>."""
     docs = read_table(spark, folder, "hotel_docs")
-    return mutations.doc_delete_where(docs, mutations.field_equals("city", city))
+    return mutations.doc_delete_field(docs, "city", city)
 
 
 DELETE_CITY_DOCUMENTS_SQL = "SELECT * FROM hotel_docs WHERE city IS DISTINCT FROM 'London'"

@@ -33,6 +33,7 @@ def test_delete_keeps_missing_and_lookalike_values(spark):
     )
     kept = mutations.doc_delete_where(docs, mutations.field_equals("age", "40"))
     assert sorted(r.id for r in kept.collect()) == ["1", "2", "3"]
+    assert kept.collect() == mutations.doc_delete_field(docs, "age", "40").collect()
     assert kept.count() + search.search_field(docs, "age", "40").count() == docs.count()
 
 
