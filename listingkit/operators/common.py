@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every task after a size check.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def allow_list(cities: DataFrame, column: str = "city", alias: str | None = None) -> DataFrame:
+    """The city allow-list as a broadcast join side.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a bounded count shows it has at most
-    ``max_rows`` rows. Larger sides are left to the planner, which shuffles both
-    sides (and, with adaptive execution, still broadcasts them when the measured
-    shuffle output turns out small, or splits skewed keys)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    The list names the cities the split writes: a few dozen values, one row
+    per city, that do not grow with the listings. That bound makes the
+    broadcast safe, and it keeps the listings side of every join against the
+    list in place: no shuffle, and no hot city gathered in one task.
+    """
+    col = F.col(column) if alias is None else F.col(column).alias(alias)
+    return F.broadcast(cities.select(col))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingkit.operators.common import broadcast_if_small
+from listingkit.operators.common import allow_list
 
 
 def _listed(cities: DataFrame) -> DataFrame:
-    return broadcast_if_small(cities.select("city").distinct())
+    return allow_list(cities)
 
 
 def row_count(df: DataFrame) -> DataFrame:

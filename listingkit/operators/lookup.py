@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingkit.functions.text import match_label
-from listingkit.operators.common import broadcast_if_small
+from listingkit.operators.common import allow_list
 
 ALL_LOCATIONS = "all"
 
@@ -66,9 +66,9 @@ def find_in_location(
 
 def _request_cities(pairs: DataFrame, cities: DataFrame) -> DataFrame:
     """Pair each (customer, location) with the split cities it searches: its
-    own location, or all of them for ``all``. The city list is a small,
-    size-checked broadcast, so this is a map-side expansion."""
-    listed = broadcast_if_small(cities.select(F.col("city").alias("_city")).distinct())
+    own location, or all of them for ``all``. The city list is a broadcast
+    allow-list, so this is a map-side expansion."""
+    listed = allow_list(cities, alias="_city")
     return pairs.join(
         listed,
         (F.col("location") == F.lit(ALL_LOCATIONS)) | (F.col("location") == F.col("_city")),
@@ -76,23 +76,29 @@ def _request_cities(pairs: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def match_requests(pairs: DataFrame, split: DataFrame, cities: DataFrame) -> DataFrame:
-    """All (customer, location, city, name, copies) where the request's text
-    occurs in a listing name of a city it searches.
-
-    Listings are first reduced to distinct (city, name) with their number of
-    copies, so repeated rows are compared once. The substring test cannot be a
-    hash key, so requests meet names by city. A city with many names would put
-    all its comparisons in one task; instead its names are cut into salted
-    slices of about ``NAMES_PER_TASK`` names and its requests are copied to each
-    slice, which spreads the work of a hot city over many tasks.
-    """
-    names = (
+def name_copies(split: DataFrame) -> DataFrame:
+    """Distinct (city, name) of the split with their number of listing rows.
+    Repeated listings are compared once and counted by ``copies``. Streams
+    compute this once and reuse it for every batch of requests."""
+    return (
         split.where(F.col("name").isNotNull())
         .groupBy(F.col("city").alias("_city"), "name")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    slices = broadcast_if_small(
+
+
+def match_requests(pairs: DataFrame, names: DataFrame, cities: DataFrame) -> DataFrame:
+    """All (customer, location, city, name, copies) where the request's text
+    occurs in a listing name of a city it searches. ``names`` is ``name_copies``.
+
+    The substring test cannot be a hash key, so requests meet names by city.
+    A city with many names would put all its comparisons in one task; instead
+    its names are cut into salted slices of about ``NAMES_PER_TASK`` names and
+    its requests are copied to each slice, which spreads the work of a hot city
+    over many tasks.
+    """
+    # One row per city of the split, so bounded by the allow-list: broadcast.
+    slices = F.broadcast(
         names.groupBy("_city").agg(
             F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(NAMES_PER_TASK))).cast("int").alias("_slices")
         )
@@ -121,7 +127,7 @@ def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame) -> Da
     """Every distinct request with one label per matching listing row; repeated
     listing rows give repeated labels. The matched (city, name) pairs are joined
     back to the listing rows to restore the copies."""
-    matches = match_requests(request_pairs(lookups), split, cities).select(
+    matches = match_requests(request_pairs(lookups), name_copies(split), cities).select(
         "customer", "location", F.col("city").alias("_city"), F.col("name").alias("_name")
     )
     rows = split.where(F.col("name").isNotNull()).select("city", "name")
@@ -130,13 +136,17 @@ def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame) -> Da
     )
 
 
-def lookup_hit_counts(lookups: DataFrame, split: DataFrame, cities: DataFrame) -> DataFrame:
+def lookup_hit_counts(
+    lookups: DataFrame, split: DataFrame | None, cities: DataFrame, names: DataFrame | None = None
+) -> DataFrame:
     """One row per distinct request_id: its customer, location and the number of
     matching listing rows (0 when none). Each distinct (customer, location) is
-    searched once, however often it was requested."""
+    searched once, however often it was requested. A precomputed
+    ``name_copies`` table may replace the split."""
+    names = names if names is not None else name_copies(split)
     requests = lookups.dropDuplicates(["request_id"]).select("request_id", "customer", "location")
     hits = (
-        match_requests(request_pairs(requests), split, cities)
+        match_requests(request_pairs(requests), names, cities)
         .groupBy("customer", "location")
         .agg(F.sum("copies").alias("hits"))
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingkit.operators.common import broadcast_if_small
+from listingkit.operators.common import allow_list
 
 
 def approx_distinct_per_group(
@@ -19,7 +19,7 @@ def approx_distinct_per_group(
     counts are exact in the sketch's sparse mode. Sketches merge map-side, so
     the shuffle carries one sketch per group and task."""
     est = df.groupBy(group_col).agg(F.approx_count_distinct(value_col, rsd).alias("_est"))
-    listed = broadcast_if_small(groups.select(group_col).distinct())
+    listed = allow_list(groups, group_col)
     return listed.join(est, group_col, "left").select(
         group_col, F.coalesce(F.col("_est"), F.lit(0)).cast("double").alias("estimate")
     )

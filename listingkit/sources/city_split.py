@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingkit import storage, workspace
-from listingkit.operators.common import broadcast_if_small
+from listingkit.operators.common import allow_list
 from listingkit.sources.tables import RESTAURANTS, read_table, table_path
 
 PARTITION_COLUMN = "city"
@@ -23,12 +23,11 @@ PARTITION_COLUMN = "city"
 def keep_listed_cities(df: DataFrame, cities: DataFrame, city_col: str = PARTITION_COLUMN) -> DataFrame:
     """Rows whose city equals a listed city exactly (case and spaces count).
 
-    A left-semi join against the allow-list; the list is broadcast after its
-    size has been checked, so the listings are neither shuffled nor duplicated.
+    A left-semi join against the broadcast allow-list: the listings are
+    neither shuffled nor duplicated.
     """
-    allow = cities.select(F.col("city").alias("_listed_city")).distinct()
     return df.join(
-        broadcast_if_small(allow),
+        allow_list(cities, alias="_listed_city"),
         F.col(city_col) == F.col("_listed_city"),
         "left_semi",
     )
