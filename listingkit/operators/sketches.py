@@ -12,12 +12,13 @@ from listingkit.operators.common import allow_list
 
 
 def approx_distinct_per_group(
-    df: DataFrame, groups: DataFrame, group_col: str, value_col: str, rsd: float = 0.01
+    df: DataFrame, groups: DataFrame, group_col: str, value_col: str, rsd: float = 0.015
 ) -> DataFrame:
     """HyperLogLog++ count of distinct non-null values per listed group (0 for
-    a group without values). With ``rsd`` = 1% the standard error is 1%; small
-    counts are exact in the sketch's sparse mode. Sketches merge map-side, so
-    the shuffle carries one sketch per group and task."""
+    a group without values). ``rsd`` = 1.5% gives 2^13 registers and a standard
+    error of about 1.15%, so a 5% error bound holds at more than 4 standard
+    errors; small counts use linear counting and are nearly exact. Sketches
+    merge map-side, so the shuffle carries one sketch per group and task."""
     est = df.groupBy(group_col).agg(F.approx_count_distinct(value_col, rsd).alias("_est"))
     listed = allow_list(groups, group_col)
     return listed.join(est, group_col, "left").select(
