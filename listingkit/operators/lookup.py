@@ -17,10 +17,6 @@ from listingkit.operators.common import allow_list
 
 ALL_LOCATIONS = "all"
 
-# Distinct names of one city handled by one task in a batch search; a city with
-# more is split into several salted slices, each joined with all its requests.
-NAMES_PER_TASK = 200_000
-
 
 def project_names(df: DataFrame, name_col: str = "name") -> DataFrame:
     """The name of every row, repeats and nulls kept."""
@@ -62,6 +58,86 @@ def find_in_location(
 
 
 # Batch search --------------------------------------------------------------------
+#
+# A substring test cannot be a hash-join key, and comparing every request with
+# every name of its city grows with their product. Instead names are indexed by
+# their character n-grams (Spark's substring counts characters, and for valid
+# text a character substring is also a byte substring):
+#
+# * A text of GRAM or more characters occurs in a name only if each of its
+#   GRAM-grams does. It is probed by its rarest gram in that city, and each
+#   candidate name is then verified with ``contains``.
+# * A shorter text (including '') is itself a gram: the names holding it are
+#   exactly its matches. Hit counts for such texts come straight from the
+#   per-city gram statistics, without touching single names.
+
+GRAM = 3
+
+# Below this many (request, name) comparisons in total, requests meet the names
+# of their city directly; above it they go through the n-gram index, whose cost
+# grows with the data instead of with the product of requests and names.
+DIRECT_COMPARISONS = 50_000_000
+
+
+def _substrings(text: Column, n: int) -> Column:
+    """Distinct substrings of exactly ``n`` characters; empty when shorter."""
+    if n == 0:
+        return F.array(F.lit(""))
+    grams = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: text.substr(i, F.lit(n)))
+    return F.when(F.length(text) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+
+
+def _short_grams(text: Column) -> Column:
+    return F.concat(*[_substrings(text, n) for n in range(GRAM)])
+
+
+def name_copies(split: DataFrame) -> DataFrame:
+    """Distinct (city, name) of the split with their number of listing rows.
+    Repeated listings are compared once and counted by ``copies``."""
+    return (
+        split.where(F.col("name").isNotNull())
+        .groupBy(F.col("city").alias("_city"), "name")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+
+
+def name_trigrams(names: DataFrame) -> DataFrame:
+    """(_city, gram, name, copies): one row per distinct GRAM-gram of each name."""
+    return names.select("_city", "name", "copies", F.explode(_substrings(F.col("name"), GRAM)).alias("gram"))
+
+
+def gram_stats(names: DataFrame) -> DataFrame:
+    """(_city, gram, names, copies) for every gram of up to GRAM characters,
+    '' included: how many distinct names hold it and their listing rows.
+    Counted map-side first; the result is bounded by the number of distinct
+    grams per city, not by the number of listings."""
+    grams = F.array_distinct(F.concat(_short_grams(F.col("name")), _substrings(F.col("name"), GRAM)))
+    return (
+        names.select("_city", "copies", F.explode(grams).alias("gram"))
+        .groupBy("_city", "gram")
+        .agg(F.count(F.lit(1)).alias("names"), F.sum("copies").alias("copies"))
+    )
+
+
+class NameIndex:
+    """The listing names of a split, indexed for batch substring search. Build
+    it once (and write its tables) when many request batches will use it."""
+
+    def __init__(self, names: DataFrame, trigrams: DataFrame, stats: DataFrame):
+        self.names = names
+        self.trigrams = trigrams
+        self.stats = stats
+
+    @classmethod
+    def of(cls, split: DataFrame) -> "NameIndex":
+        names = name_copies(split)
+        return cls(names, name_trigrams(names), gram_stats(names))
+
+    def write(self, path: str) -> "NameIndex":
+        spark = self.names.sparkSession
+        for part in ("names", "trigrams", "stats"):
+            getattr(self, part).write.mode("overwrite").parquet(f"{path}/{part}")
+        return NameIndex(*[spark.read.parquet(f"{path}/{p}") for p in ("names", "trigrams", "stats")])
 
 
 def _request_cities(pairs: DataFrame, cities: DataFrame) -> DataFrame:
@@ -76,46 +152,60 @@ def _request_cities(pairs: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def name_copies(split: DataFrame) -> DataFrame:
-    """Distinct (city, name) of the split with their number of listing rows.
-    Repeated listings are compared once and counted by ``copies``. Streams
-    compute this once and reuse it for every batch of requests."""
+def _long_matches(requests: DataFrame, index: NameIndex) -> DataFrame:
+    """Matches of texts of GRAM or more characters: probe by the rarest gram
+    (a gram absent from the city counts as rarest and finds nothing), then
+    verify the candidates."""
+    grams = requests.where(F.length("customer") >= GRAM).select(
+        "customer", "location", "_city", F.explode(_substrings(F.col("customer"), GRAM)).alias("gram")
+    )
+    probes = (
+        grams.join(index.stats.select("_city", "gram", "names"), ["_city", "gram"], "left")
+        .groupBy("customer", "location", "_city")
+        .agg(F.min_by("gram", F.coalesce(F.col("names"), F.lit(0))).alias("gram"))
+    )
     return (
-        split.where(F.col("name").isNotNull())
-        .groupBy(F.col("city").alias("_city"), "name")
-        .agg(F.count(F.lit(1)).alias("copies"))
+        probes.join(index.trigrams, ["_city", "gram"])
+        .where(F.col("name").contains(F.col("customer")))
+        .select("customer", "location", "_city", "name", "copies")
     )
 
 
-def match_requests(pairs: DataFrame, names: DataFrame, cities: DataFrame) -> DataFrame:
-    """All (customer, location, city, name, copies) where the request's text
-    occurs in a listing name of a city it searches. ``names`` is ``name_copies``.
-
-    The substring test cannot be a hash key, so requests meet names by city.
-    A city with many names would put all its comparisons in one task; instead
-    its names are cut into salted slices of about ``NAMES_PER_TASK`` names and
-    its requests are copied to each slice, which spreads the work of a hot city
-    over many tasks.
-    """
-    # One row per city of the split, so bounded by the allow-list: broadcast.
-    slices = F.broadcast(
-        names.groupBy("_city").agg(
-            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(NAMES_PER_TASK))).cast("int").alias("_slices")
-        )
-    )
-    salted_names = names.join(slices, "_city").withColumn(
-        "_slice", F.pmod(F.xxhash64("name"), F.col("_slices")).cast("int")
-    )
-    requests = (
-        _request_cities(pairs, cities)
-        .join(slices, "_city")
-        .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+def _short_requests(requests: DataFrame) -> DataFrame:
+    return requests.where(F.length("customer") < GRAM).select(
+        "customer", "location", "_city", F.col("customer").alias("gram")
     )
+
+
+def comparisons(requests: DataFrame, names: DataFrame) -> int:
+    """Number of (request, name) pairs that share a city: one small job over
+    per-city counts (one row per listed city on each side)."""
+    per_req = requests.groupBy("_city").agg(F.count(F.lit(1)).alias("r"))
+    per_name = names.groupBy("_city").agg(F.count(F.lit(1)).alias("n"))
+    total = per_req.join(per_name, "_city").agg(F.sum(F.col("r") * F.col("n"))).first()[0]
+    return int(total or 0)
+
+
+def _direct_matches(requests: DataFrame, index: NameIndex) -> DataFrame:
     return (
-        requests.join(salted_names.drop("_slices"), ["_city", "_slice"])
+        requests.join(index.names, "_city")
         .where(F.col("name").contains(F.col("customer")))
-        .select("customer", "location", F.col("_city").alias("city"), "name", "copies")
+        .select("customer", "location", "_city", "name", "copies")
+    )
+
+
+def match_requests(pairs: DataFrame, index: NameIndex, cities: DataFrame) -> DataFrame:
+    """All (customer, location, city, name, copies) where the request's text
+    occurs in a distinct listing name of a city it searches."""
+    requests = _request_cities(pairs, cities)
+    if comparisons(requests, index.names) <= DIRECT_COMPARISONS:
+        return _direct_matches(requests, index).withColumnRenamed("_city", "city")
+    short_names = index.names.select("_city", "name", "copies", F.explode(_short_grams(F.col("name"))).alias("gram"))
+    short = _short_requests(requests).join(short_names, ["_city", "gram"]).select(
+        "customer", "location", "_city", "name", "copies"
     )
+    both = _long_matches(requests, index).unionByName(short)
+    return both.withColumnRenamed("_city", "city")
 
 
 def request_pairs(lookups: DataFrame) -> DataFrame:
@@ -123,11 +213,12 @@ def request_pairs(lookups: DataFrame) -> DataFrame:
     return lookups.select("customer", "location").distinct()
 
 
-def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame) -> DataFrame:
+def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame, index: NameIndex | None = None) -> DataFrame:
     """Every distinct request with one label per matching listing row; repeated
     listing rows give repeated labels. The matched (city, name) pairs are joined
     back to the listing rows to restore the copies."""
-    matches = match_requests(request_pairs(lookups), name_copies(split), cities).select(
+    index = index or NameIndex.of(split)
+    matches = match_requests(request_pairs(lookups), index, cities).select(
         "customer", "location", F.col("city").alias("_city"), F.col("name").alias("_name")
     )
     rows = split.where(F.col("name").isNotNull()).select("city", "name")
@@ -136,20 +227,30 @@ def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame) -> Da
     )
 
 
+def pair_hits(pairs: DataFrame, index: NameIndex, cities: DataFrame) -> DataFrame:
+    """(customer, location, hits) for the pairs with at least one match."""
+    requests = _request_cities(pairs, cities)
+    if comparisons(requests, index.names) <= DIRECT_COMPARISONS:
+        found = _direct_matches(requests, index).select("customer", "location", "copies")
+    else:
+        short = _short_requests(requests).join(index.stats.select("_city", "gram", "copies"), ["_city", "gram"])
+        found = (
+            _long_matches(requests, index)
+            .select("customer", "location", "copies")
+            .unionByName(short.select("customer", "location", "copies"))
+        )
+    return found.groupBy("customer", "location").agg(F.sum("copies").alias("hits"))
+
+
 def lookup_hit_counts(
-    lookups: DataFrame, split: DataFrame | None, cities: DataFrame, names: DataFrame | None = None
+    lookups: DataFrame, split: DataFrame | None, cities: DataFrame, index: NameIndex | None = None
 ) -> DataFrame:
     """One row per distinct request_id: its customer, location and the number of
     matching listing rows (0 when none). Each distinct (customer, location) is
-    searched once, however often it was requested. A precomputed
-    ``name_copies`` table may replace the split."""
-    names = names if names is not None else name_copies(split)
+    searched once, however often it was requested."""
+    index = index or NameIndex.of(split)
     requests = lookups.dropDuplicates(["request_id"]).select("request_id", "customer", "location")
-    hits = (
-        match_requests(request_pairs(requests), names, cities)
-        .groupBy("customer", "location")
-        .agg(F.sum("copies").alias("hits"))
-    )
+    hits = pair_hits(request_pairs(requests), index, cities)
     return requests.join(hits, ["customer", "location"], "left").select(
         "request_id", "customer", "location", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")
     )

@@ -33,15 +33,16 @@ RANKED = T.StructType(
 
 
 def start_name_lookup_counts(
-    lookups: DataFrame, names: DataFrame, cities: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None
+    lookups: DataFrame, index: lookup.NameIndex, cities: DataFrame, out_root: str, checkpoint: str,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Answer each new request_id with its hit count against the static
-    listings, given as their stored ``name_copies`` table. Seen request ids are
-    streaming state, so a retry never adds a row."""
+    listings, through their stored name index. Seen request ids are streaming
+    state, so a retry never adds a row."""
     firsts = lookups.dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(lookup.lookup_hit_counts(batch, None, cities, names=names), out_root, batch_id)
+        sinks.write_batch(lookup.lookup_hit_counts(batch, None, cities, index=index), out_root, batch_id)
 
     w = firsts.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
     return w.trigger(**trigger).start() if trigger else w.start()
@@ -80,11 +81,10 @@ def stream_name_lookup_counts(spark: SparkSession, folder: str) -> DataFrame:
     sinks.use_disk_state(spark)
     split = read_split(spark, city_split_table(spark, folder))
     cities = read_table(spark, folder, "split_cities")
-    lookup.name_copies(split).write.parquet(f"{run}/names")
-    names = spark.read.parquet(f"{run}/names")
+    index = lookup.NameIndex.of(split).write(f"{run}/name_index")
     sinks.finish(
         start_name_lookup_counts(
-            stream_table(spark, folder, "name_lookups"), names, cities, f"{run}/answers", f"{run}/ck", sinks.AVAILABLE_NOW
+            stream_table(spark, folder, "name_lookups"), index, cities, f"{run}/answers", f"{run}/ck", sinks.AVAILABLE_NOW
         )
     )
     return sinks.read_batches(spark, f"{run}/answers", HIT_COUNTS)

@@ -111,14 +111,30 @@ def test_unsplit_rows_group_null_and_unknown(rows, cities):
     assert got == {None: 1, "Porto": 1}
 
 
-def test_salted_batch_search_equals_unsalted(spark, split, cities, monkeypatch):
-    reqs = spark.createDataFrame(
-        [(1, "Cafe", "Berlin"), (2, "", "all"), (3, "%", "Paris"), (4, "Cafe", "berlin"), (5, "Cafe", "Berlin")],
-        "request_id long, customer string, location string",
-    )
-    plain = {r.request_id: r.hits for r in lookup.lookup_hit_counts(reqs, split, cities).collect()}
-    monkeypatch.setattr(lookup, "NAMES_PER_TASK", 1)
-    salted = {r.request_id: r.hits for r in lookup.lookup_hit_counts(reqs, split, cities).collect()}
-    assert plain == salted == {1: 3, 2: 5, 3: 1, 4: 0, 5: 3}
-    labels = lookup.lookup_labels(reqs, split, cities)
-    assert labels.count() == 3 + 5 + 1
+# Made-up request texts: empty, one and two characters, wildcards taken
+# literally, accents, longer than any name, grams absent from the city.
+TEXTS = ["", "C", "Ca", "Caf", "Cafe", "afe", "cafe", "%", "_", "0%", "é", "Café 100%", "Grill, Cafe & Bar!", "zzz", ", "]
+LOCATIONS = ["Berlin", "Paris", "all", "berlin", "Porto", ""]
+
+
+@pytest.mark.parametrize("direct_limit", [0, 10**12], ids=["indexed", "direct"])
+def test_batch_search_equals_brute_force(spark, split, cities, monkeypatch, direct_limit):
+    monkeypatch.setattr(lookup, "DIRECT_COMPARISONS", direct_limit)
+    reqs = [(i, t, loc) for i, (t, loc) in enumerate((t, loc) for t in TEXTS for loc in LOCATIONS)]
+    df = spark.createDataFrame(reqs + reqs[:5], "request_id long, customer string, location string")
+    listed = [r for r in ROWS if r[2] in CITIES and r[1] is not None]
+
+    def hits(text, loc):
+        return [f"{r[1]}--> {r[2]}" for r in listed if (loc == "all" or r[2] == loc) and text in r[1]]
+
+    got = {r.request_id: r.hits for r in lookup.lookup_hit_counts(df, split, cities).collect()}
+    assert got == {i: len(hits(t, loc)) for i, t, loc in reqs}
+    labels = sorted((r.customer, r.location, r.label) for r in lookup.lookup_labels(df, split, cities).collect())
+    assert labels == sorted((t, loc, lab) for t in TEXTS for loc in LOCATIONS for lab in hits(t, loc))
+
+
+def test_gram_index_counts_names_and_rows(spark, split):
+    stats = {(r._city, r.gram): (r.names, r.copies) for r in lookup.gram_stats(lookup.name_copies(split)).collect()}
+    assert stats[("Berlin", "")] == (3, 4)
+    assert stats[("Berlin", "Caf")] == (2, 3)
+    assert ("Paris", "Caf") in stats and ("Paris", "%") in stats

@@ -133,14 +133,14 @@ def test_request_streams_restart_equal_batch(spark, tmp_path, folder):
 
     split = read_split(spark, city_split_table(spark, folder))
     cities = read_table(spark, folder, "split_cities")
-    names = lookup.name_copies(split)
+    index = lookup.NameIndex.of(split)
     out = str(tmp_path / "answers")
     _run_twice(
         tmp_path,
         folder,
         "name_lookups",
         lambda inbox: searches.start_name_lookup_counts(
-            stream_table(spark, inbox, "name_lookups", 1), names, cities, out, str(tmp_path / "ck"), sinks.AVAILABLE_NOW
+            stream_table(spark, inbox, "name_lookups", 1), index, cities, out, str(tmp_path / "ck"), sinks.AVAILABLE_NOW
         ),
     )
     got = sinks.read_batches(spark, out, searches.HIT_COUNTS)
