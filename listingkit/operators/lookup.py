@@ -120,24 +120,44 @@ def gram_stats(names: DataFrame) -> DataFrame:
 
 
 class NameIndex:
-    """The listing names of a split, indexed for batch substring search. Build
-    it once (and write its tables) when many request batches will use it."""
+    """The listing names of a split, indexed for batch substring search.
 
-    def __init__(self, names: DataFrame, trigrams: DataFrame, stats: DataFrame):
+    ``names`` holds the distinct names with their copies; the gram tables are
+    derived from it when a search first needs them. With a ``path`` (see
+    ``stored``) each table is written there once and read back, so a stream
+    answering many request batches builds the index only once.
+    """
+
+    def __init__(self, names: DataFrame, path: str | None = None):
         self.names = names
-        self.trigrams = trigrams
-        self.stats = stats
+        self.path = path
+        self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, split: DataFrame) -> "NameIndex":
-        names = name_copies(split)
-        return cls(names, name_trigrams(names), gram_stats(names))
-
-    def write(self, path: str) -> "NameIndex":
-        spark = self.names.sparkSession
-        for part in ("names", "trigrams", "stats"):
-            getattr(self, part).write.mode("overwrite").parquet(f"{path}/{part}")
-        return NameIndex(*[spark.read.parquet(f"{path}/{p}") for p in ("names", "trigrams", "stats")])
+        return cls(name_copies(split))
+
+    def stored(self, path: str) -> "NameIndex":
+        """Write the names table to ``path``; gram tables follow on first use."""
+        self.names.write.mode("overwrite").parquet(f"{path}/names")
+        return NameIndex(self.names.sparkSession.read.parquet(f"{path}/names"), path)
+
+    def _table(self, part: str, build) -> DataFrame:
+        if part not in self._tables:
+            df = build(self.names)
+            if self.path is not None:
+                df.write.mode("overwrite").parquet(f"{self.path}/{part}")
+                df = self.names.sparkSession.read.parquet(f"{self.path}/{part}")
+            self._tables[part] = df
+        return self._tables[part]
+
+    @property
+    def trigrams(self) -> DataFrame:
+        return self._table("trigrams", name_trigrams)
+
+    @property
+    def stats(self) -> DataFrame:
+        return self._table("stats", gram_stats)
 
 
 def _request_cities(pairs: DataFrame, cities: DataFrame) -> DataFrame:

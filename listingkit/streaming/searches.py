@@ -81,7 +81,7 @@ def stream_name_lookup_counts(spark: SparkSession, folder: str) -> DataFrame:
     sinks.use_disk_state(spark)
     split = read_split(spark, city_split_table(spark, folder))
     cities = read_table(spark, folder, "split_cities")
-    index = lookup.NameIndex.of(split).write(f"{run}/name_index")
+    index = lookup.NameIndex.of(split).stored(f"{run}/name_index")
     sinks.finish(
         start_name_lookup_counts(
             stream_table(spark, folder, "name_lookups"), index, cities, f"{run}/answers", f"{run}/ck", sinks.AVAILABLE_NOW

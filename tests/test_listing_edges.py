@@ -138,3 +138,12 @@ def test_gram_index_counts_names_and_rows(spark, split):
     assert stats[("Berlin", "")] == (3, 4)
     assert stats[("Berlin", "Caf")] == (2, 3)
     assert ("Paris", "Caf") in stats and ("Paris", "%") in stats
+
+
+def test_stored_index_gives_same_hits(spark, split, cities, monkeypatch, tmp_path):
+    monkeypatch.setattr(lookup, "DIRECT_COMPARISONS", 0)
+    df = spark.createDataFrame([(i, t, "all") for i, t in enumerate(TEXTS)], "request_id long, customer string, location string")
+    stored = lookup.NameIndex.of(split).stored(str(tmp_path / "index"))
+    got = lookup.lookup_hit_counts(df, None, cities, index=stored).collect()
+    assert sorted(got) == sorted(lookup.lookup_hit_counts(df, split, cities).collect())
+    assert sorted(os.listdir(tmp_path / "index")) == ["names", "stats", "trigrams"]
