@@ -115,11 +115,15 @@ def search_ranked(
 def request_queries(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id: ``query`` (sorted distinct tokens of
     all its words) and ``page`` (rows; 10 when null; 0 when rows <= 0)."""
-    q = F.array_sort(F.array_distinct(F.flatten(F.transform(F.col("terms"), lambda t: F.coalesce(tokens(t), F.array().cast("array<string>"))))))
+    empty = F.array().cast("array<string>")
+    q = F.array_sort(F.array_distinct(F.flatten(F.transform(F.col("terms"), lambda t: F.coalesce(tokens(t), empty)))))
     page = F.when(F.col("rows").isNull(), F.lit(DEFAULT_PAGE)).otherwise(F.greatest(F.col("rows"), F.lit(0)))
-    return requests.dropDuplicates(["request_id"]).select(
-        "request_id", F.coalesce(q, F.array().cast("array<string>")).alias("query"), page.alias("page")
-    )
+    # Copies of a request are equal rows, so distinct on the derived columns
+    # removes them. Every later use needs all three columns, so all uses share
+    # one aggregate and one shuffle of the log.
+    return requests.select(
+        "request_id", F.coalesce(q, empty).alias("query"), page.cast("int").alias("page")
+    ).distinct()
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:
@@ -131,7 +135,9 @@ def _matching_postings(qterms: DataFrame, index: DataFrame) -> DataFrame:
     """Postings of the terms that some query asks for, with their df."""
     wanted = qterms.select("term").distinct()
     p = index.join(wanted, "term", "left_semi")
-    dfs = p.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # Counting tf (never null) keeps both uses of p on one plan, so its
+    # aggregate runs once.
+    dfs = p.groupBy("term").agg(F.count("tf").alias("df"))
     return p.join(dfs, "term")
 
 
