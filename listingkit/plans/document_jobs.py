@@ -19,13 +19,6 @@ from listingkit.sources.tables import HOTEL_DOCS, read_table
 log = logging.getLogger(__name__)
 
 
-def _collection_from(spark: SparkSession, folder: str, job: str) -> str:
-    """A collection for this run, holding the documents of ``hotel_docs``."""
-    root = f"{workspace.job_dir(spark, job)}/collection"
-    collections.create(read_table(spark, folder, "hotel_docs"), root)
-    return root
-
-
 def listing_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw listing row as a six-field document, with its listing id."""
     return documents.to_documents(read_table(spark, folder, "restaurants"), keep=("id_ta",))
@@ -39,50 +32,45 @@ FROM restaurants
 """
 
 
-def bulk_load_city(spark: SparkSession, folder: str, city: str = "London") -> DataFrame:
-    """Load one city's shard into the collection: count it, append one
-    document per row in one write, report the exact total written."""
-    root = _collection_from(spark, folder, "bulk_load_city")
+def bulk_load_city(spark: SparkSession, folder: str, collection_root: str, city: str = "London") -> DataFrame:
+    """Load one city's shard of ``folder``'s listings into the collection at
+    ``collection_root``: count the shard, append one document per row in one
+    write, report the exact total written; return the collection."""
     shard = scan_location(read_split(spark, city_split_table(spark, folder)), city)
-    report = documents.bulk_load(shard, root, load_id=f"{city}-{uuid.uuid4().hex}")
+    report = documents.bulk_load(shard, collection_root, load_id=f"{city}-{uuid.uuid4().hex}")
     log.info("bulk load of %s: %d rows, %d documents written", city, report.rows_before, report.documents_written)
     if report.rows_before != report.documents_written:
         raise RuntimeError(f"load of {city} wrote {report.documents_written} documents for {report.rows_before} rows")
-    return collections.read(spark, root, HOTEL_DOCS)
+    return collections.read(spark, collection_root, HOTEL_DOCS)
 
 
-def bulk_load_all_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the master listings and load every split city in one append,
-    reporting the number of documents per city."""
+def bulk_load_all_cities(spark: SparkSession, folder: str, collection_root: str) -> DataFrame:
+    """Split ``folder``'s master listings and load every split city into the
+    collection in one append; the documents per city are written as a report
+    table beside the split."""
     run = workspace.job_dir(spark, "bulk_load_all_cities")
-    root = f"{run}/collection"
-    collections.create(read_table(spark, folder, "hotel_docs"), root)
     cities = read_table(spark, folder, "split_cities")
     split_by_city(read_table(spark, folder, "restaurants"), cities, f"{run}/by_city")
     split = read_split(spark, f"{run}/by_city")
-    report = documents.bulk_load(split, root, load_id=f"all-{uuid.uuid4().hex}")
+    report = documents.bulk_load(split, collection_root, load_id=f"all-{uuid.uuid4().hex}")
     city_row_counts(split, cities).write.mode("overwrite").parquet(f"{run}/documents_per_city")
     log.info("bulk load of all cities: %d documents written", report.documents_written)
-    return collections.read(spark, root, HOTEL_DOCS)
+    return collections.read(spark, collection_root, HOTEL_DOCS)
 
 
-def replace_city_documents(spark: SparkSession, folder: str, city: str = "London") -> DataFrame:
-    """Reload one city so that its earlier documents are replaced, in one
-    version switch."""
-    root = _collection_from(spark, folder, "replace_city_documents")
+def replace_city_documents(spark: SparkSession, folder: str, collection_root: str, city: str = "London") -> DataFrame:
+    """Reload one city into the collection so its earlier documents are
+    replaced, in one version switch."""
     shard = scan_location(read_split(spark, city_split_table(spark, folder)), city)
-    documents.replace_city(collections.read(spark, root, HOTEL_DOCS), shard, city, root)
-    return collections.read(spark, root, HOTEL_DOCS)
+    documents.replace_city(collections.read(spark, collection_root, HOTEL_DOCS), shard, city, collection_root)
+    return collections.read(spark, collection_root, HOTEL_DOCS)
 
 
-def delete_all_documents(spark: SparkSession, folder: str) -> DataFrame:
+def delete_all_documents(spark: SparkSession, collection_root: str) -> DataFrame:
     """Match-everything delete: the collection stays, empty, with its schema."""
-    root = _collection_from(spark, folder, "delete_all_documents")
-    collections.replace(mutations.doc_delete_all(collections.read(spark, root, HOTEL_DOCS)), root)
-    return collections.read(spark, root, HOTEL_DOCS)
-
-
-DELETE_ALL_DOCUMENTS_SQL = "SELECT * FROM hotel_docs WHERE false"
+    current = collections.read(spark, collection_root, HOTEL_DOCS)
+    collections.replace(mutations.doc_delete_all(current), collection_root)
+    return collections.read(spark, collection_root, HOTEL_DOCS)
 
 
 def delete_city_documents(spark: SparkSession, folder: str, city: str = "London") -> DataFrame:

@@ -12,7 +12,8 @@ from listingkit.operators.documents import to_documents, with_load_identity
 from listingkit.sources import collections
 from listingkit.sources.city_split import PARTITION_COLUMN, keep_listed_cities, read_split
 from listingkit.sources.tables import HOTEL_DOCS, read_table, stream_table
-from listingkit.plans.listing_jobs import CITY_ROW_COUNTS_SQL, SPLIT_LISTINGS_BY_CITY_SQL
+from listingkit.plans.listing_jobs import CITY_ROW_COUNTS_SQL
+from listingkit.plans.sqltext import LISTED, RESTAURANT_COLUMNS
 from listingkit.streaming import sinks
 
 COUNTS = StructType([StructField("city", StringType()), StructField("row_count", LongType())])
@@ -85,16 +86,17 @@ def stream_split_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return read_split(spark, f"{run}/by_city")
 
 
-def stream_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream listing files into the document collection started from hotel_docs."""
+def stream_bulk_load(spark: SparkSession, folder: str, collection_root: str) -> DataFrame:
+    """Stream the listing files of ``folder`` into the collection at
+    ``collection_root`` and return the collection."""
     run = workspace.job_dir(spark, "stream_bulk_load")
-    root = f"{run}/collection"
-    collections.create(read_table(spark, folder, "hotel_docs"), root)
     cities = read_table(spark, folder, "split_cities")
     sinks.finish(
-        start_bulk_load(stream_table(spark, folder, "restaurants"), cities, root, f"{run}/checkpoint", sinks.AVAILABLE_NOW)
+        start_bulk_load(
+            stream_table(spark, folder, "restaurants"), cities, collection_root, f"{run}/checkpoint", sinks.AVAILABLE_NOW
+        )
     )
-    return collections.read(spark, root, HOTEL_DOCS)
+    return collections.read(spark, collection_root, HOTEL_DOCS)
 
 
 def stream_load_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,5 +112,5 @@ def stream_load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # The streamed split equals the batch split of the same rows, and the running
 # counts end equal to the batch counts.
-STREAM_SPLIT_BY_CITY_SQL = SPLIT_LISTINGS_BY_CITY_SQL
+STREAM_SPLIT_BY_CITY_SQL = f"SELECT {RESTAURANT_COLUMNS} FROM {LISTED}"
 STREAM_LOAD_COUNTS_SQL = CITY_ROW_COUNTS_SQL

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from listingkit.operators.documents import FIELD_NAMES, to_documents
 from listingkit.plans import document_jobs, lookup_jobs
+from listingkit.sources import collections
 from listingkit.sources.tables import read_table
 from listingkit.streaming import listings as stream_listings
 
@@ -20,6 +21,14 @@ def folder(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture()
+def collection(spark, folder, tmp_path):
+    """A writable collection holding the documents of hotel_docs."""
+    root = str(tmp_path / "collection")
+    collections.create(read_table(spark, folder, "hotel_docs"), root)
+    return root
+
+
 def _six(df):
     return Counter(tuple(r) for r in df.select(*FIELD_NAMES).collect())
 
@@ -35,21 +44,28 @@ def _check_load(spark, folder, out, new_rows):
     assert fresh.where(F.col("loaded_at").isNull() | (F.length("doc_id") != 32)).count() == 0
 
 
-def test_bulk_load_city(spark, folder):
-    out = document_jobs.bulk_load_city(spark, folder)
+def test_bulk_load_city(spark, folder, collection):
+    out = document_jobs.bulk_load_city(spark, folder, collection)
     london = read_table(spark, folder, "restaurants").where(F.col("city") == "London")
     _check_load(spark, folder, out, london)
 
 
-def test_bulk_load_all_cities_and_stream(spark, folder):
+def test_bulk_load_all_cities(spark, folder, collection):
     cities = read_table(spark, folder, "split_cities")
     listed = read_table(spark, folder, "restaurants").join(cities.select("city"), "city", "left_semi")
-    _check_load(spark, folder, document_jobs.bulk_load_all_cities(spark, folder), listed)
-    _check_load(spark, folder, stream_listings.stream_bulk_load(spark, folder), listed)
+    _check_load(spark, folder, document_jobs.bulk_load_all_cities(spark, folder, collection), listed)
 
 
-def test_replace_city_twice_gives_same_documents(spark, folder):
-    out = document_jobs.replace_city_documents(spark, folder)
+def test_stream_bulk_load(spark, folder, collection):
+    cities = read_table(spark, folder, "split_cities")
+    listed = read_table(spark, folder, "restaurants").join(cities.select("city"), "city", "left_semi")
+    _check_load(spark, folder, stream_listings.stream_bulk_load(spark, folder, collection), listed)
+
+
+def test_replace_city_twice_gives_same_documents(spark, folder, collection):
+    first = document_jobs.replace_city_documents(spark, folder, collection)
+    out = document_jobs.replace_city_documents(spark, folder, collection)
+    assert _six(first) == _six(out)
     old = read_table(spark, folder, "hotel_docs")
     london = read_table(spark, folder, "restaurants").where(F.col("city") == "London")
     assert _six(out.where(F.col("city") == "London")) == _six(to_documents(london))
@@ -59,6 +75,13 @@ def test_replace_city_twice_gives_same_documents(spark, folder):
     )
 
 
+def test_delete_all_keeps_empty_collection(spark, collection):
+    out = document_jobs.delete_all_documents(spark, collection)
+    again = document_jobs.delete_all_documents(spark, collection)
+    assert out.count() == 0 and again.count() == 0
+    assert out.schema == again.schema == collections.read(spark, collection, out.schema).schema
+
+
 def test_approx_hit_counts_within_error(spark, folder):
     exact = {r.request_id: r.hits for r in lookup_jobs.name_lookup_hit_counts(spark, folder).collect()}
     approx = {r.request_id: r.hits_estimate for r in lookup_jobs.approx_lookup_hit_counts(spark, folder).collect()}
