@@ -39,6 +39,7 @@ def split_by_city(
     path: str,
     city_col: str = PARTITION_COLUMN,
     fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> None:
     """Write ``df`` to ``path`` partitioned by city, one folder per listed city.
 
@@ -58,6 +59,7 @@ def split_by_city(
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(city_col)
         .format(fmt)
+        .options(**(options or {}))
         .save(path)
     )
 

@@ -107,11 +107,12 @@ def write_version(df: DataFrame, root: str, load: str = "base") -> str:
     spark = df.sparkSession
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{staging}/load-{load}")
-    while True:
+    while exists(spark, staging):
         versions = committed_versions(spark, root)
         target = f"{root}/{_version_name((versions[-1] if versions else 0) + 1)}"
         if rename(spark, staging, target):
             return target
+    raise FileNotFoundError(f"staged version {staging} disappeared before it was committed")
 
 
 def append_load(df: DataFrame, root: str, load: str) -> str:
