@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingkit import workspace
+
 
 def _key(kind: str, *parts) -> F.Column:
     """Unambiguous text key: kind, then each part prefixed by its length."""
@@ -40,6 +42,7 @@ def memberships(docs: DataFrame, default_url: str = "/", default_name: str = "ni
 def connected_groups(nodes: DataFrame, edges_to_keys: DataFrame, node: str = "doc_id") -> DataFrame:
     """(node, group_id): smallest node id in each connected component of the
     bipartite graph node -- key. ``edges_to_keys`` has columns (node, key)."""
+    workspace.ensure_checkpoint_dir(nodes.sparkSession)
     mem = edges_to_keys.select(F.col(node).alias("n"), "key").checkpoint()
     labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("label")).checkpoint()
     while True:

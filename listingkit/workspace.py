@@ -35,7 +35,6 @@ def shared_root(spark: SparkSession) -> str:
         # A local session runs on one machine, so its own scratch folder is shared
         # by every task; give it one for this session.
         root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -49,3 +48,10 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def materialized_dir(spark: SparkSession, name: str, fingerprint: str) -> str:
     """Folder of a table derived once from inputs with the given fingerprint."""
     return f"{shared_root(spark)}/{PACKAGE_DIR}/materialized/{name}/{fingerprint}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write below the shared folder, also when the
+    setting was made after the SparkContext started."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/{PACKAGE_DIR}/checkpoints")

@@ -14,7 +14,6 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("listingkit-tests")
@@ -23,9 +22,11 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", str(scratch / "checkpoint"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        # Only a session without a shared checkpoint folder gets a scratch one.
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoint")))
     yield session
     session.stop()
