@@ -41,8 +41,9 @@ def search_top(
     rows: int,
     fields: Iterable[str] | str = "*",
 ) -> DataFrame:
-    """The fields of the first ``rows`` matches of ``pred`` in ``order``."""
-    hits = docs.where(F.coalesce(pred, F.lit(False))).orderBy(*order).limit(rows)
+    """The fields of the first ``rows`` matches of ``pred`` in ``order``. A
+    null outcome is no match; the bare predicate can reach the scan."""
+    hits = docs.where(pred).orderBy(*order).limit(rows)
     return hits.select(fields) if isinstance(fields, str) else hits.select(*fields)
 
 

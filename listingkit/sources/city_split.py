@@ -19,6 +19,10 @@ from listingkit.sources.tables import RESTAURANTS, read_table, table_path
 
 PARTITION_COLUMN = "city"
 
+# Layout version of the stored split; part of its identity, so a change of
+# layout never reuses a split written in the old one.
+SPLIT_LAYOUT = "parquet-by-city-v1"
+
 
 def keep_listed_cities(df: DataFrame, cities: DataFrame, city_col: str = PARTITION_COLUMN) -> DataFrame:
     """Rows whose city equals a listed city exactly (case and spaces count).
@@ -83,7 +87,7 @@ def city_split_table(spark: SparkSession, folder: str) -> str:
     """
     listings_path = table_path(folder, "restaurants")
     cities_path = table_path(folder, "split_cities")
-    fp = storage.fingerprint(spark, listings_path, cities_path)
+    fp = storage.fingerprint(spark, listings_path, cities_path, salt=SPLIT_LAYOUT)
     final = workspace.materialized_dir(spark, "city_split", fp)
     if storage.exists(spark, final):
         return final

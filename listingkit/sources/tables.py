@@ -8,6 +8,7 @@ scan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -102,3 +103,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def temp_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL as ``name``, replacing a view of that name."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def cached_scan(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """Keep a table or shard for repeated queries; the caller unpersists it.
+    Cached blocks that do not fit in memory spill to local disk, and a lost
+    block is recomputed from the scan."""
+    return df.persist(level)

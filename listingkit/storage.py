@@ -63,9 +63,9 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
+def fingerprint(spark: SparkSession, *paths: str, salt: str = "") -> str:
     """Identity of input files by path, size and modification time."""
-    h = hashlib.sha256()
+    h = hashlib.sha256(salt.encode())
     for path in paths:
         fs, p = _jvm_path(spark, path)
         for status in sorted(fs.globStatus(p) or [], key=lambda s: s.getPath().toString()):

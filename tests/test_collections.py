@@ -83,3 +83,13 @@ def test_versions_switch_in_one_step(spark, tmp_path):
     collections.append(spark.createDataFrame([("2", "b", "2", None)], CORE_DOCS), root, "x")
     collections.append(spark.createDataFrame([("2", "b", "2", None)], CORE_DOCS), root, "x")
     assert collections.read(spark, root, CORE_DOCS).count() == 1
+
+
+def test_temp_view_and_cached_scan(spark):
+    from listingkit.sources.tables import cached_scan, temp_view
+
+    docs = cached_scan(spark.createDataFrame([("1", "a", "40", None)], CORE_DOCS))
+    temp_view(docs, "docs_view")
+    assert spark.sql("SELECT count(*) AS n FROM docs_view WHERE age = '40'").first().n == 1
+    assert docs.storageLevel.useDisk
+    docs.unpersist()

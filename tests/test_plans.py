@@ -40,6 +40,19 @@ def test_pages_use_top_n(spark, folder):
         search_jobs.search_ranked(spark, folder),
     ):
         assert "TakeOrderedAndProject" in plan(df)
+    from pyspark.sql import functions as F
+
+    from listingkit.operators import search
+    from listingkit.sources.tables import read_table
+
+    docs = read_table(spark, folder, "hotel_docs")
+    page = search.search_top(docs, F.col("city") == "Berlin", [F.col("doc_id")], 10)
+    assert "TakeOrderedAndProject" in plan(page) and "EqualTo(city,Berlin)" in plan(page)
+
+
+def test_batch_ranking_limits_each_query_before_the_shuffle(spark, folder):
+    p = plan(search_jobs.batch_ranked_search(spark, folder))
+    assert "WindowGroupLimit" in p and ", Partial" in p
 
 
 def test_latest_change_combines_before_shuffle(spark, folder):
