@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of the jobs."""
+"""SQL fragments shared by the statements that describe the jobs' results."""
 
 
 def number_text(col: str) -> str:
