@@ -56,6 +56,7 @@ def with_load_identity(docs: DataFrame) -> DataFrame:
 class LoadReport:
     rows_before: int
     documents_written: int
+    load_path: str
 
 
 def bulk_load(listings: DataFrame, collection_root: str, load_id: str) -> LoadReport:
@@ -69,13 +70,17 @@ def bulk_load(listings: DataFrame, collection_root: str, load_id: str) -> LoadRe
     rows_before = listings.count()
     obs = Observation("bulk_load")
     docs = with_load_identity(to_documents(listings)).observe(obs, F.count(F.lit(1)).alias("written"))
-    collections.append(docs, collection_root, load_id)
-    return LoadReport(rows_before, int(obs.get["written"]))
+    path = collections.append(docs, collection_root, load_id)
+    return LoadReport(rows_before, int(obs.get["written"]), path)
 
 
-def load_counts_per_city(listings: DataFrame) -> DataFrame:
-    """Documents a load of these rows writes, per city value."""
-    return listings.groupBy("city").agg(F.count(F.lit(1)).alias("documents"))
+def written_per_city(spark, report: LoadReport) -> DataFrame:
+    """Documents a finished load wrote, per city, counted from its own files."""
+    return (
+        spark.read.parquet(report.load_path)
+        .groupBy("city")
+        .agg(F.count(F.lit(1)).cast("long").alias("documents"))
+    )
 
 
 def replace_city(collection: DataFrame, listings_of_city: DataFrame, city: str, root: str) -> str:

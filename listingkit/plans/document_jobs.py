@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from listingkit import workspace
 from listingkit.operators import documents, groups, mutations
-from listingkit.operators.listings import city_row_counts
 from listingkit.plans.sqltext import number_text
 from listingkit.sources import collections
 from listingkit.sources.city_split import city_split_table, read_split, scan_location, split_by_city
@@ -53,7 +52,7 @@ def bulk_load_all_cities(spark: SparkSession, folder: str, collection_root: str)
     split_by_city(read_table(spark, folder, "restaurants"), cities, f"{run}/by_city")
     split = read_split(spark, f"{run}/by_city")
     report = documents.bulk_load(split, collection_root, load_id=f"all-{uuid.uuid4().hex}")
-    city_row_counts(split, cities).write.mode("overwrite").parquet(f"{run}/documents_per_city")
+    documents.written_per_city(spark, report).write.mode("overwrite").parquet(f"{run}/documents_per_city")
     log.info("bulk load of all cities: %d documents written", report.documents_written)
     return collections.read(spark, collection_root, HOTEL_DOCS)
 

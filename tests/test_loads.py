@@ -87,3 +87,14 @@ def test_approx_hit_counts_within_error(spark, folder):
     approx = {r.request_id: r.hits_estimate for r in lookup_jobs.approx_lookup_hit_counts(spark, folder).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - v) <= max(0.05 * v, 100) for k, v in exact.items())
+
+
+def test_load_report_counts_written_documents_per_city(spark, folder, collection):
+    from listingkit.operators import documents
+    from listingkit.sources.city_split import city_split_table, read_split
+
+    split = read_split(spark, city_split_table(spark, folder))
+    report = documents.bulk_load(split, collection, "report-test")
+    assert report.rows_before == report.documents_written == split.count()
+    per_city = {r.city: r.documents for r in documents.written_per_city(spark, report).collect()}
+    assert per_city == {r.city: r["count"] for r in split.groupBy("city").count().collect()}
