@@ -93,7 +93,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch of a file stream: a large backlog is processed in
+# slices of this many files, also by a run that processes all available input.
+FILES_PER_BATCH = 1000
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Read input table ``name`` as a stream of files arriving in ``folder``.
 
     Only files named like the table are picked up, so other tables in the same
