@@ -235,8 +235,17 @@ def request_pairs(lookups: DataFrame) -> DataFrame:
 
 def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame, index: NameIndex | None = None) -> DataFrame:
     """Every distinct request with one label per matching listing row; repeated
-    listing rows give repeated labels. The matched (city, name) pairs are joined
-    back to the listing rows to restore the copies."""
+    listing rows give repeated labels. For small inputs requests meet the
+    listing rows of their city directly; otherwise matched (city, name) pairs
+    from the index are joined back to the listing rows to restore the copies."""
+    rows = split.where(F.col("name").isNotNull()).select(F.col("city").alias("_city"), "name")
+    requests = _request_cities(request_pairs(lookups), cities)
+    if comparisons(requests, rows) <= DIRECT_COMPARISONS:
+        return (
+            requests.join(rows, "_city")
+            .where(F.col("name").contains(F.col("customer")))
+            .select("customer", "location", match_label(F.col("name"), F.col("_city")).alias("label"))
+        )
     index = index or NameIndex.of(split)
     matches = match_requests(request_pairs(lookups), index, cities).select(
         "customer", "location", F.col("city").alias("_city"), F.col("name").alias("_name")
