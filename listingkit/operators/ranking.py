@@ -218,6 +218,8 @@ def write_term_index(index: DataFrame, path: str, key: str = "doc_id", files: in
     """Store the index range-partitioned and sorted by (term, key): each file
     and row group covers a narrow term range, so a lookup of one term reads only
     the files and row groups whose min/max statistics contain it. Ranges are
-    cut on (term, key), so a very common term is spread over several files."""
-    n = files or max(1, index.sparkSession.sparkContext.defaultParallelism)
-    index.repartitionByRange(n, "term", key).sortWithinPartitions("term", key).write.mode("overwrite").parquet(path)
+    cut on (term, key), so a very common term is spread over several files.
+    Without ``files`` the number of ranges follows the data: adaptive execution
+    sizes the range shuffle like any other."""
+    ranged = index.repartitionByRange(files, "term", key) if files else index.repartitionByRange("term", key)
+    ranged.sortWithinPartitions("term", key).write.mode("overwrite").parquet(path)

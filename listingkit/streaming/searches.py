@@ -65,10 +65,7 @@ def start_ranked_search(
 def build_search_index(spark: SparkSession, docs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write the postings (doc_id, term, dl, tf) sorted by term, and the
     collection statistics, once; return both as read back."""
-    p = ranking.postings(docs)
-    p.repartitionByRange(max(1, spark.sparkContext.defaultParallelism), "term", "doc_id").sortWithinPartitions(
-        "term", "doc_id"
-    ).write.mode("overwrite").parquet(f"{path}/postings")
+    ranking.write_term_index(ranking.postings(docs), f"{path}/postings")
     ranking.collection_stats(docs).write.mode("overwrite").parquet(f"{path}/stats")
     return spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/stats")
 
