@@ -127,20 +127,49 @@ def request_queries(requests: DataFrame) -> DataFrame:
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:
-    """(query, term) for each distinct query; equal queries share their work."""
-    return queries.select("query").distinct().select("query", F.explode("query").alias("term"))
+    """(query, term, k) for each distinct non-empty query; k is the largest
+    page asked with that query. Equal queries share all later work."""
+    return (
+        queries.where((F.col("page") > 0) & (F.size("query") > 0))
+        .groupBy("query")
+        .agg(F.max("page").alias("k"))
+        .select("query", "k", F.explode("query").alias("term"))
+    )
+
+
+def _pairs(arr: Column) -> Column:
+    """All (a, b) with a < b from an array of distinct strings."""
+    nested = F.transform(arr, lambda a: F.transform(arr, lambda b: F.when(a < b, F.struct(a.alias("a"), b.alias("b")))))
+    return F.filter(F.flatten(nested), lambda x: x.isNotNull())
 
 
-def _matching_postings(qterms: DataFrame, index: DataFrame) -> DataFrame:
-    """Postings of the terms that some query asks for, with their df."""
-    wanted = qterms.select("term").distinct()
-    p = index.join(wanted, "term", "left_semi")
-    # Counting tf (never null) keeps both uses of p on one plan, so its
-    # aggregate runs once.
+def _asked_postings(qterms: DataFrame, index: DataFrame) -> DataFrame:
+    """Postings of the terms some query asks for, with the term's df."""
+    p = index.join(qterms.select("term").distinct(), "term", "left_semi")
+    # Counting tf (never null) keeps both uses of p on one plan.
     dfs = p.groupBy("term").agg(F.count("tf").alias("df"))
     return p.join(dfs, "term")
 
 
+def _multi_term_docs(qterms: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """(query, key, j): documents holding j >= 2 of the query's terms.
+
+    Found by joining term pairs: each document lists the pairs of asked terms
+    it holds (few per name), each query the pairs of its terms, so no
+    (query, document) pair is formed for a document holding just one of them.
+    """
+    doc_pairs = (
+        asked.groupBy(key)
+        .agg(F.array_sort(F.collect_set("term")).alias("ts"))
+        .where(F.size("ts") >= 2)
+        .select(key, F.explode(_pairs(F.col("ts"))).alias("pr"))
+    )
+    query_pairs = qterms.select("query").distinct().select("query", F.explode(_pairs(F.col("query"))).alias("pr"))
+    pairs = query_pairs.join(doc_pairs, "pr").groupBy("query", key).agg(F.count(F.lit(1)).alias("np"))
+    # A document holding j of the query's terms matches j(j-1)/2 pairs.
+    return pairs.select("query", key, ((F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("np"))) / 2).cast("long").alias("j"))
+
+
 def ranked_hits(
     requests: DataFrame,
     docs: DataFrame | None,
@@ -152,25 +181,44 @@ def ranked_hits(
     """For every distinct request: its first ``page`` hits by score, then key.
     Columns: request_id, hit_rank (1 is best), key, score.
 
-    Requests with the same query are scored once. The per-query ranking uses a
-    row_number with a constant bound (the largest page), which Spark turns into
-    a per-task group limit before the shuffle, so a query matching millions of
-    documents ships only its top rows. A stored ``index`` (``postings``) and
-    ``stats`` (``collection_stats``) replace the scan of ``docs``.
+    Exact top-k without scoring every document that holds a query term. Term
+    contributions are positive and rounding keeps order, so a document that
+    holds only one of a query's terms can be among the query's first k only if
+    it is among the first k of that term alone (by rounded contribution, then
+    key). Candidates are therefore each term's first k, computed once per term
+    with a group limit applied before the shuffle, plus the documents holding
+    two or more of the query's terms (``_multi_term_docs``). Only candidates are
+    scored in full. A stored ``index`` (``postings``) and ``stats``
+    (``collection_stats``) replace the scan of ``docs``.
     """
     queries = request_queries(requests)
     index = index if index is not None else postings(docs, key, field)
     n_docs, avgdl = _stats_scalar(docs, field, stats)
     qterms = _query_terms(queries)
+    asked = _asked_postings(qterms, index)
+    contrib = asked.select(
+        "term", key, bm25(F.col("tf"), F.col("df"), F.col("dl"), n_docs, avgdl).alias("s")
+    )
+    max_page = queries.agg(F.max("page")).first()[0] or 0
+    term_k = qterms.groupBy("term").agg(F.max("k").alias("tk"))
+    by_term = Window.partitionBy("term").orderBy(F.round("s", SCORE_DECIMALS).desc(), F.col(key).asc())
+    term_top = (
+        contrib.select("term", key, F.row_number().over(by_term).alias("tr"))
+        .where(F.col("tr") <= F.lit(max_page))
+        .join(term_k, "term")
+        .where(F.col("tr") <= F.col("tk"))
+    )
+    single = qterms.join(term_top, "term").where(F.col("tr") <= F.col("k")).select("query", key)
+    multi = _multi_term_docs(qterms, asked, key).select("query", key)
+    candidates = single.unionByName(multi).distinct()
     scored = (
-        qterms.join(_matching_postings(qterms, index), "term")
-        .select("query", key, bm25(F.col("tf"), F.col("df"), F.col("dl"), n_docs, avgdl).alias("s"))
+        candidates.join(qterms.select("query", "term"), "query")
+        .join(contrib, ["term", key])
         .groupBy("query", key)
         .agg(F.round(F.sum("s"), SCORE_DECIMALS).alias("score"))
     )
-    max_page = queries.agg(F.max("page")).first()[0] or 0
-    w = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col(key).asc())
-    top = scored.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= F.lit(max_page))
+    by_query = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col(key).asc())
+    top = scored.withColumn("hit_rank", F.row_number().over(by_query)).where(F.col("hit_rank") <= F.lit(max_page))
     return (
         queries.where(F.col("page") > 0)
         .join(top, "query")
@@ -187,16 +235,23 @@ def hit_counts(
     index: DataFrame | None = None,
 ) -> DataFrame:
     """Per distinct request: hits (documents with at least one query term) and
-    returned (the smaller of hits and the page size)."""
+    returned (the smaller of hits and the page size).
+
+    hits = sum of the query terms' df minus (j - 1) for every document holding
+    j >= 2 of them, so no (query, document) pair is formed for documents that
+    hold a single query term.
+    """
     queries = request_queries(requests)
     index = index if index is not None else postings(docs, key, field)
-    qterms = _query_terms(queries)
-    per_query = (
-        qterms.join(index.join(qterms.select("term").distinct(), "term", "left_semi"), "term")
-        .select("query", key)
-        .distinct()
-        .groupBy("query")
-        .agg(F.count(F.lit(1)).alias("hits"))
+    terms = queries.where(F.size("query") > 0).select("query").distinct().select(
+        "query", F.explode("query").alias("term")
+    )
+    asked = _asked_postings(terms.withColumn("k", F.lit(0)), index)
+    dfs = asked.select("term", "df").distinct()
+    sum_df = terms.join(dfs, "term").groupBy("query").agg(F.sum("df").alias("sdf"))
+    overlap = _multi_term_docs(terms, asked, key).groupBy("query").agg(F.sum(F.col("j") - 1).alias("extra"))
+    per_query = sum_df.join(overlap, "query", "left").select(
+        "query", (F.col("sdf") - F.coalesce(F.col("extra"), F.lit(0))).alias("hits")
     )
     return queries.join(per_query, "query", "left").select(
         "request_id",

@@ -112,3 +112,63 @@ def test_change_log_matches_python(spark, changes):
             state.pop(i, None)
     out = mutations.apply_changes(spark.createDataFrame(docs, CORE_DOCS), spark.createDataFrame(rows, DOC_CHANGES))
     assert sorted(tuple(r) for r in out.collect()) == sorted(state.values())
+
+
+def brute_ranked(names, queries):
+    """Plain-Python BM25 top pages and hit counts for each (id, words, rows)."""
+    import math
+    from collections import Counter
+
+    docs = {d: py_tokens(n) or [] for d, n in names}
+    with_tokens = {d: t for d, t in docs.items() if t}
+    n = len(with_tokens)
+    avgdl = sum(len(t) for t in with_tokens.values()) / n if n else 0.0
+    df = Counter(t for toks in docs.values() for t in set(toks))
+    pages, hits = {}, {}
+    for rid, words, rows in queries:
+        terms = {t for w in words for t in (py_tokens(w) or [])}
+        page = 10 if rows is None else max(rows, 0)
+        scores = {}
+        for d, toks in docs.items():
+            c = Counter(toks)
+            present = [t for t in terms if c[t]]
+            if present:
+                scores[d] = round(
+                    sum(
+                        math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
+                        * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * len(toks) / avgdl))
+                        for t in sorted(present)
+                    ),
+                    6,
+                )
+        ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:page]
+        pages[rid] = [(i + 1, d, sc) for i, (d, sc) in enumerate(ranked)]
+        hits[rid] = (len(scores), min(len(scores), page))
+    return pages, hits
+
+
+WORDS = st.sampled_from(["cafe", "bar", "noodle", "house", "the", "Cafe", "x"])
+
+
+@SETTINGS
+@given(
+    names=st.lists(st.lists(WORDS, max_size=5).map(" ".join), min_size=1, max_size=40),
+    queries=st.lists(
+        st.tuples(st.lists(WORDS, max_size=3), st.one_of(st.none(), st.integers(-1, 4))), min_size=1, max_size=8
+    ),
+)
+def test_pruned_ranking_matches_brute_force(spark, names, queries):
+    from listingkit.operators import ranking
+
+    named = [(f"d{i:02d}", n) for i, n in enumerate(names)]
+    reqs = [(i, w, r) for i, (w, r) in enumerate(queries)]
+    docs = spark.createDataFrame(named, "doc_id string, name string")
+    req_df = spark.createDataFrame(reqs, "request_id long, terms array<string>, rows int")
+    pages, hits = brute_ranked(named, reqs)
+    got = {}
+    for r in ranking.ranked_hits(req_df, docs).collect():
+        got.setdefault(r.request_id, []).append((r.hit_rank, r.doc_id, round(r.score, 6)))
+    for rid, page in pages.items():
+        assert sorted(got.get(rid, [])) == [(k, d, round(s, 6)) for k, d, s in page]
+    counts = {r.request_id: (r.hits, r.returned) for r in ranking.hit_counts(req_df, docs).collect()}
+    assert counts == hits
