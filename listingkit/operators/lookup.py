@@ -78,6 +78,11 @@ GRAM = 3
 # grows with the data instead of with the product of requests and names.
 DIRECT_COMPARISONS = 50_000_000
 
+# Requests (after the expansion of 'all') up to this many rows are broadcast in
+# the direct comparison, so the names stay in place and a city holding most
+# names is compared in all tasks at once instead of one.
+BROADCAST_REQUESTS = 1_000_000
+
 
 def _substrings(text: Column, n: int) -> Column:
     """Distinct substrings of exactly ``n`` characters; empty when shorter."""
@@ -197,29 +202,33 @@ def _short_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def comparisons(requests: DataFrame, names: DataFrame) -> int:
-    """Number of (request, name) pairs that share a city: one small job over
-    per-city counts (one row per listed city on each side)."""
+def comparisons(requests: DataFrame, names: DataFrame) -> tuple[int, int]:
+    """(pairs of request and name that share a city, requests): one small job
+    over per-city counts (one row per listed city on each side)."""
     per_req = requests.groupBy("_city").agg(F.count(F.lit(1)).alias("r"))
     per_name = names.groupBy("_city").agg(F.count(F.lit(1)).alias("n"))
-    total = per_req.join(per_name, "_city").agg(F.sum(F.col("r") * F.col("n"))).first()[0]
-    return int(total or 0)
+    row = per_req.join(per_name, "_city", "left").agg(
+        F.sum(F.col("r") * F.coalesce(F.col("n"), F.lit(0))).alias("pairs"), F.sum("r").alias("requests")
+    ).first()
+    return int(row["pairs"] or 0), int(row["requests"] or 0)
 
 
-def _direct_matches(requests: DataFrame, index: NameIndex) -> DataFrame:
-    return (
-        requests.join(index.names, "_city")
-        .where(F.col("name").contains(F.col("customer")))
-        .select("customer", "location", "_city", "name", "copies")
-    )
+def _direct_join(requests: DataFrame, names: DataFrame, n_requests: int) -> DataFrame:
+    side = F.broadcast(requests) if n_requests <= BROADCAST_REQUESTS else requests
+    return names.join(side, "_city").where(F.col("name").contains(F.col("customer")))
+
+
+def _direct_matches(requests: DataFrame, index: NameIndex, n_requests: int) -> DataFrame:
+    return _direct_join(requests, index.names, n_requests).select("customer", "location", "_city", "name", "copies")
 
 
 def match_requests(pairs: DataFrame, index: NameIndex, cities: DataFrame) -> DataFrame:
     """All (customer, location, city, name, copies) where the request's text
     occurs in a distinct listing name of a city it searches."""
     requests = _request_cities(pairs, cities)
-    if comparisons(requests, index.names) <= DIRECT_COMPARISONS:
-        return _direct_matches(requests, index).withColumnRenamed("_city", "city")
+    total, n_requests = comparisons(requests, index.names)
+    if total <= DIRECT_COMPARISONS:
+        return _direct_matches(requests, index, n_requests).withColumnRenamed("_city", "city")
     short_names = index.names.select("_city", "name", "copies", F.explode(_short_grams(F.col("name"))).alias("gram"))
     short = _short_requests(requests).join(short_names, ["_city", "gram"]).select(
         "customer", "location", "_city", "name", "copies"
@@ -240,11 +249,10 @@ def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame, index
     from the index are joined back to the listing rows to restore the copies."""
     rows = split.where(F.col("name").isNotNull()).select(F.col("city").alias("_city"), "name")
     requests = _request_cities(request_pairs(lookups), cities)
-    if comparisons(requests, rows) <= DIRECT_COMPARISONS:
-        return (
-            requests.join(rows, "_city")
-            .where(F.col("name").contains(F.col("customer")))
-            .select("customer", "location", match_label(F.col("name"), F.col("_city")).alias("label"))
+    total, n_requests = comparisons(requests, rows)
+    if total <= DIRECT_COMPARISONS:
+        return _direct_join(requests, rows, n_requests).select(
+            "customer", "location", match_label(F.col("name"), F.col("_city")).alias("label")
         )
     index = index or NameIndex.of(split)
     matches = match_requests(request_pairs(lookups), index, cities).select(
@@ -259,8 +267,9 @@ def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame, index
 def pair_hits(pairs: DataFrame, index: NameIndex, cities: DataFrame) -> DataFrame:
     """(customer, location, hits) for the pairs with at least one match."""
     requests = _request_cities(pairs, cities)
-    if comparisons(requests, index.names) <= DIRECT_COMPARISONS:
-        found = _direct_matches(requests, index).select("customer", "location", "copies")
+    total, n_requests = comparisons(requests, index.names)
+    if total <= DIRECT_COMPARISONS:
+        found = _direct_matches(requests, index, n_requests).select("customer", "location", "copies")
     else:
         short = _short_requests(requests).join(index.stats.select("_city", "gram", "copies"), ["_city", "gram"])
         found = (
