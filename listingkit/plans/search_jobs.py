@@ -111,15 +111,17 @@ def search_term_in_city(spark: SparkSession, folder: str, city: str = "Paris", w
 SEARCH_TERM_IN_CITY_SQL = f"SELECT doc_id, name, city FROM hotel_docs WHERE city = 'Paris' AND list_contains({T}, 'cafe')"
 
 
-def search_top_rows(spark: SparkSession, folder: str, city: str = "Berlin", rows: int = 10) -> DataFrame:
-    """First ``rows`` documents of the field query city:<city>, by doc_id; the
-    number returned is reported once the page has been computed."""
+def search_top_rows(
+    spark: SparkSession, folder: str, field: str = "city", value: str = "Berlin", rows: int = 10
+) -> DataFrame:
+    """First ``rows`` documents of the field query ``field:value``, by doc_id,
+    with all fields; the number returned is reported once the page is written."""
     docs = _docs(spark, folder)
-    page = search.search_top(docs, F.col("city") == F.lit(city), [F.col("doc_id").asc()], rows)
+    page = search.search_top(docs, F.col(field) == F.lit(value), [F.col("doc_id").asc()], rows)
     page, obs = search.observe_hit_count(page)
     path = f"{workspace.job_dir(spark, 'search_top_rows')}/page"
     page.write.parquet(path)
-    log.info("search city:%s returned %d documents", city, obs.get["returned"])
+    log.info("search %s:%s returned %d documents", field, value, obs.get["returned"])
     return spark.read.schema(docs.schema).parquet(path)
 
 
