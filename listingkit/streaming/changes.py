@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from listingkit import workspace
 from listingkit.operators import mutations
-from listingkit.sources.tables import DOC_CHANGES, read_table, stream_table
 from listingkit.plans.collection_jobs import APPLY_CHANGE_LOG_SQL
+from listingkit.sources.tables import DOC_CHANGES, read_table, stream_table
 from listingkit.streaming import sinks
 
 HOURLY = StructType([StructField("hour_start", TimestampType()), StructField("changes", LongType())])
@@ -20,6 +20,11 @@ HOURLY = StructType([StructField("hour_start", TimestampType()), StructField("ch
 LATENESS = "45 days"
 
 
+def utc_hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, fn=None, output_mode: str = "append"):
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if fn is not None:
@@ -78,7 +83,7 @@ def start_hourly_counts(
         changes.where(F.col("changed_at").isNotNull())
         .withWatermark("changed_at", lateness)
         .dropDuplicatesWithinWatermark(["seq"])
-        .select(F.date_trunc("hour", "changed_at").alias("hour_start"))
+        .select(utc_hour_start(F.col("changed_at")).alias("hour_start"))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

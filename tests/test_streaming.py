@@ -122,7 +122,8 @@ def test_change_streams_restart_equal_batch(spark, tmp_path, folder):
     log = read_table(spark, folder, "doc_changes")
     assert rows_of(changes.collection_after(spark, docs, latest)) == rows_of(mutations.apply_changes(docs, log))
     assert rows_of(spark.read.parquet(dedup)) == rows_of(log.distinct())
-    want = log.where("changed_at IS NOT NULL").select("seq", F.date_trunc("hour", "changed_at").alias("h")).distinct()
+    want = log.where("changed_at IS NOT NULL").select("seq", changes.utc_hour_start(F.col("changed_at")).alias("h"))
+    want = want.distinct()
     want = {r.h: r["count"] for r in want.groupBy("h").count().collect()}
     assert {r.hour_start: r.changes for r in changes.hourly_counts_table(spark, hourly).collect()} == want
 
