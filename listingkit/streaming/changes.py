@@ -127,7 +127,7 @@ def hourly_change_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HOURLY_CHANGE_COUNTS_STREAM_SQL = """
-SELECT date_trunc('hour', changed_at) AS hour_start, CAST(count(DISTINCT seq) AS BIGINT) AS changes
+SELECT to_timestamp(floor(epoch(changed_at) / 3600) * 3600) AS hour_start, CAST(count(DISTINCT seq) AS BIGINT) AS changes
 FROM doc_changes WHERE changed_at IS NOT NULL GROUP BY 1
 """
 
