@@ -63,9 +63,10 @@ def start_ranked_search(
 
 
 def build_search_index(spark: SparkSession, docs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write the postings (doc_id, term, dl, tf) sorted by term, and the
-    collection statistics, once; return both as read back."""
-    ranking.write_term_index(ranking.postings(docs), f"{path}/postings")
+    """Write the postings (doc_id, term, dl, tf) and the collection
+    statistics once; return both as read back. Batches meet the postings by a
+    join on term, so they are stored as computed, without a global sort."""
+    ranking.postings(docs).write.mode("overwrite").parquet(f"{path}/postings")
     ranking.collection_stats(docs).write.mode("overwrite").parquet(f"{path}/stats")
     return spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/stats")
 
