@@ -278,3 +278,12 @@ def write_term_index(index: DataFrame, path: str, key: str = "doc_id", files: in
     sizes the range shuffle like any other."""
     ranged = index.repartitionByRange(files, "term", key) if files else index.repartitionByRange("term", key)
     ranged.sortWithinPartitions("term", key).write.mode("overwrite").parquet(path)
+
+
+def index_lookup(index: DataFrame, docs: DataFrame, term: str, key: str = "doc_id") -> DataFrame:
+    """Documents holding ``term``, found through a stored term index. The
+    equality filter reaches the Parquet scan, whose min/max statistics skip
+    every file and row group of a term-sorted index that cannot hold the term;
+    only the matching keys are joined back to the documents."""
+    keys = index.where(F.col("term") == F.lit(term.lower())).select(key)
+    return docs.join(keys, key, "left_semi")

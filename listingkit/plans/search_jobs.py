@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingkit import workspace
+from listingkit import storage, workspace
 import listingkit.functions.tokens as tk
 from listingkit.operators import ranking, search
 from listingkit.plans.sqltext import tokens
-from listingkit.sources.tables import read_table
+from listingkit.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -195,6 +195,29 @@ SELECT term, doc_id, CAST(tf AS BIGINT) AS tf, CAST(count(*) OVER (PARTITION BY
 """
 
 
+def term_index_table(spark: SparkSession, folder: str) -> str:
+    """Path of the stored term index of ``folder``'s hotel_docs, built on first
+    use and reused while the documents file is unchanged."""
+    source = table_path(folder, "hotel_docs")
+    final = workspace.materialized_dir(spark, "term_index", storage.fingerprint(spark, source, salt="term-index-v1"))
+    if not storage.exists(spark, final):
+        staging = f"{workspace.job_dir(spark, 'term_index')}/index"
+        ranking.write_term_index(ranking.term_index(_docs(spark, folder)), staging)
+        storage.rename(spark, staging, final)
+    return final
+
+
+def search_term_indexed(spark: SparkSession, folder: str, term: str = "cafe") -> DataFrame:
+    """The whole-word query of ``search_term`` answered from the stored term
+    index: a filtered index scan and a join on doc_id instead of tokenizing
+    every name."""
+    index = spark.read.parquet(term_index_table(spark, folder))
+    return _id_name(ranking.index_lookup(index, _docs(spark, folder), term))
+
+
+SEARCH_TERM_INDEXED_SQL = SEARCH_TERM_SQL
+
+
 def batch_ranked_search(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct logged keyword search with its first page of hits."""
     return ranking.ranked_hits(read_table(spark, folder, "search_requests"), _docs(spark, folder))

@@ -79,3 +79,10 @@ def test_scan_pushes_filters(spark, folder):
     assert "PushedFilters: [Or(IsNull(city),Not(EqualTo(city,London)))]" in p
     p = plan(search_jobs.search_term_in_city(spark, folder))
     assert "EqualTo(city,Paris)" in p
+
+
+def test_indexed_word_search_filters_the_index_scan(spark, folder):
+    df = search_jobs.search_term_indexed(spark, folder)
+    p = plan(df)
+    assert "EqualTo(term,cafe)" in p and "ReadSchema: struct<term:string,doc_id:string>" in p
+    assert sorted(df.collect()) == sorted(search_jobs.search_term(spark, folder).collect())
