@@ -133,14 +133,23 @@ class NameIndex:
     answering many request batches builds the index only once.
     """
 
-    def __init__(self, names: DataFrame, path: str | None = None):
+    def __init__(self, names: DataFrame, path: str | None = None, split: DataFrame | None = None):
         self.names = names
         self.path = path
+        self.split = split
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, split: DataFrame) -> "NameIndex":
-        return cls(name_copies(split))
+        return cls(name_copies(split), split=split)
+
+    def city_sizes(self) -> DataFrame:
+        """(_city, n): names per city, or for an index over a split its
+        listing rows per city, an upper bound that needs no aggregation of
+        names (only the partition column is read)."""
+        if self.split is not None:
+            return self.split.groupBy(F.col("city").alias("_city")).agg(F.count(F.lit(1)).alias("n"))
+        return self.names.groupBy("_city").agg(F.count(F.lit(1)).alias("n"))
 
     def stored(self, path: str) -> "NameIndex":
         """Write the names table to ``path``; gram tables follow on first use."""
@@ -202,12 +211,12 @@ def _short_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def comparisons(requests: DataFrame, names: DataFrame) -> tuple[int, int]:
+def comparisons(requests: DataFrame, city_sizes: DataFrame) -> tuple[int, int]:
     """(pairs of request and name that share a city, requests): one small job
-    over per-city counts (one row per listed city on each side)."""
+    over per-city counts (one row per listed city on each side).
+    ``city_sizes`` is (_city, n)."""
     per_req = requests.groupBy("_city").agg(F.count(F.lit(1)).alias("r"))
-    per_name = names.groupBy("_city").agg(F.count(F.lit(1)).alias("n"))
-    row = per_req.join(per_name, "_city", "left").agg(
+    row = per_req.join(city_sizes, "_city", "left").agg(
         F.sum(F.col("r") * F.coalesce(F.col("n"), F.lit(0))).alias("pairs"), F.sum("r").alias("requests")
     ).first()
     return int(row["pairs"] or 0), int(row["requests"] or 0)
@@ -226,7 +235,7 @@ def match_requests(pairs: DataFrame, index: NameIndex, cities: DataFrame) -> Dat
     """All (customer, location, city, name, copies) where the request's text
     occurs in a distinct listing name of a city it searches."""
     requests = _request_cities(pairs, cities)
-    total, n_requests = comparisons(requests, index.names)
+    total, n_requests = comparisons(requests, index.city_sizes())
     if total <= DIRECT_COMPARISONS:
         return _direct_matches(requests, index, n_requests).withColumnRenamed("_city", "city")
     short_names = index.names.select("_city", "name", "copies", F.explode(_short_grams(F.col("name"))).alias("gram"))
@@ -249,7 +258,7 @@ def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame, index
     from the index are joined back to the listing rows to restore the copies."""
     rows = split.where(F.col("name").isNotNull()).select(F.col("city").alias("_city"), "name")
     requests = _request_cities(request_pairs(lookups), cities)
-    total, n_requests = comparisons(requests, rows)
+    total, n_requests = comparisons(requests, rows.groupBy("_city").agg(F.count(F.lit(1)).alias("n")))
     if total <= DIRECT_COMPARISONS:
         return _direct_join(requests, rows, n_requests).select(
             "customer", "location", match_label(F.col("name"), F.col("_city")).alias("label")
@@ -267,7 +276,7 @@ def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame, index
 def pair_hits(pairs: DataFrame, index: NameIndex, cities: DataFrame) -> DataFrame:
     """(customer, location, hits) for the pairs with at least one match."""
     requests = _request_cities(pairs, cities)
-    total, n_requests = comparisons(requests, index.names)
+    total, n_requests = comparisons(requests, index.city_sizes())
     if total <= DIRECT_COMPARISONS:
         found = _direct_matches(requests, index, n_requests).select("customer", "location", "copies")
     else:
