@@ -106,7 +106,9 @@ def hourly_counts_table(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_dedupe_changes(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.job_dir(spark, "stream_dedupe_changes")
     sinks.use_disk_state(spark)
-    sinks.finish(start_dedupe_changes(stream_table(spark, folder, "doc_changes"), f"{run}/out", f"{run}/ck", sinks.AVAILABLE_NOW))
+    changes = stream_table(spark, folder, "doc_changes")
+    with sinks.state_partitions(spark):
+        sinks.finish(start_dedupe_changes(changes, f"{run}/out", f"{run}/ck", sinks.AVAILABLE_NOW))
     return spark.read.schema(DOC_CHANGES).parquet(f"{run}/out")
 
 
@@ -115,14 +117,19 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     quarantined by a second query over the same stream."""
     run = workspace.job_dir(spark, "stream_apply_changes")
     sinks.use_disk_state(spark)
-    sinks.finish(start_quarantine(stream_table(spark, folder, "doc_changes"), f"{run}/quarantine", f"{run}/ck_q", sinks.AVAILABLE_NOW))
-    sinks.finish(start_latest_changes(stream_table(spark, folder, "doc_changes"), f"{run}/latest", f"{run}/ck", sinks.AVAILABLE_NOW))
+    with sinks.state_partitions(spark):
+        changes = stream_table(spark, folder, "doc_changes")
+        sinks.finish(start_quarantine(changes, f"{run}/quarantine", f"{run}/ck_q", sinks.AVAILABLE_NOW))
+        changes = stream_table(spark, folder, "doc_changes")
+        sinks.finish(start_latest_changes(changes, f"{run}/latest", f"{run}/ck", sinks.AVAILABLE_NOW))
     return collection_after(spark, read_table(spark, folder, "core_docs"), f"{run}/latest")
 
 
 def hourly_change_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.job_dir(spark, "hourly_change_counts_stream")
-    sinks.finish(start_hourly_counts(stream_table(spark, folder, "doc_changes"), f"{run}/hourly", f"{run}/ck", sinks.AVAILABLE_NOW))
+    changes = stream_table(spark, folder, "doc_changes")
+    with sinks.state_partitions(spark):
+        sinks.finish(start_hourly_counts(changes, f"{run}/hourly", f"{run}/ck", sinks.AVAILABLE_NOW))
     return hourly_counts_table(spark, f"{run}/hourly")
 
 

@@ -78,11 +78,9 @@ def stream_split_by_city(spark: SparkSession, folder: str) -> DataFrame:
     read the table back."""
     run = workspace.job_dir(spark, "stream_split_by_city")
     cities = read_table(spark, folder, "split_cities")
-    sinks.finish(
-        start_split_by_city(
-            stream_table(spark, folder, "restaurants"), cities, f"{run}/by_city", f"{run}/checkpoint", sinks.AVAILABLE_NOW
-        )
-    )
+    with sinks.state_partitions(spark):
+        source = stream_table(spark, folder, "restaurants")
+        sinks.finish(start_split_by_city(source, cities, f"{run}/by_city", f"{run}/checkpoint", sinks.AVAILABLE_NOW))
     return read_split(spark, f"{run}/by_city")
 
 
@@ -91,22 +89,18 @@ def stream_bulk_load(spark: SparkSession, folder: str, collection_root: str) ->
     ``collection_root`` and return the collection."""
     run = workspace.job_dir(spark, "stream_bulk_load")
     cities = read_table(spark, folder, "split_cities")
-    sinks.finish(
-        start_bulk_load(
-            stream_table(spark, folder, "restaurants"), cities, collection_root, f"{run}/checkpoint", sinks.AVAILABLE_NOW
-        )
-    )
+    with sinks.state_partitions(spark):
+        source = stream_table(spark, folder, "restaurants")
+        sinks.finish(start_bulk_load(source, cities, collection_root, f"{run}/checkpoint", sinks.AVAILABLE_NOW))
     return collections.read(spark, collection_root, HOTEL_DOCS)
 
 
 def stream_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.job_dir(spark, "stream_load_counts")
     cities = read_table(spark, folder, "split_cities")
-    sinks.finish(
-        start_load_counts(
-            stream_table(spark, folder, "restaurants"), cities, f"{run}/counts", f"{run}/checkpoint", sinks.AVAILABLE_NOW
-        )
-    )
+    with sinks.state_partitions(spark):
+        source = stream_table(spark, folder, "restaurants")
+        sinks.finish(start_load_counts(source, cities, f"{run}/counts", f"{run}/checkpoint", sinks.AVAILABLE_NOW))
     return load_counts_table(spark, f"{run}/counts", cities)
 
 

@@ -80,11 +80,9 @@ def stream_name_lookup_counts(spark: SparkSession, folder: str) -> DataFrame:
     split = read_split(spark, city_split_table(spark, folder))
     cities = read_table(spark, folder, "split_cities")
     index = lookup.NameIndex.of(split).stored(f"{run}/name_index")
-    sinks.finish(
-        start_name_lookup_counts(
-            stream_table(spark, folder, "name_lookups"), index, cities, f"{run}/answers", f"{run}/ck", sinks.AVAILABLE_NOW
-        )
-    )
+    with sinks.state_partitions(spark):
+        source = stream_table(spark, folder, "name_lookups")
+        sinks.finish(start_name_lookup_counts(source, index, cities, f"{run}/answers", f"{run}/ck", sinks.AVAILABLE_NOW))
     return sinks.read_batches(spark, f"{run}/answers", HIT_COUNTS)
 
 
@@ -92,11 +90,9 @@ def stream_ranked_search(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.job_dir(spark, "stream_ranked_search")
     sinks.use_disk_state(spark)
     index, stats = build_search_index(spark, read_table(spark, folder, "hotel_docs"), f"{run}/index")
-    sinks.finish(
-        start_ranked_search(
-            stream_table(spark, folder, "search_requests"), index, stats, f"{run}/answers", f"{run}/ck", sinks.AVAILABLE_NOW
-        )
-    )
+    with sinks.state_partitions(spark):
+        source = stream_table(spark, folder, "search_requests")
+        sinks.finish(start_ranked_search(source, index, stats, f"{run}/answers", f"{run}/ck", sinks.AVAILABLE_NOW))
     return sinks.read_batches(spark, f"{run}/answers", RANKED)
 
 

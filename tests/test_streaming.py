@@ -146,3 +146,10 @@ def test_request_streams_restart_equal_batch(spark, tmp_path, folder):
     )
     got = sinks.read_batches(spark, out, searches.HIT_COUNTS)
     assert rows_of(got) == rows_of(lookup.lookup_hit_counts(read_table(spark, folder, "name_lookups"), split, cities))
+
+
+def test_state_partitions_restore_the_session_setting(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with sinks.state_partitions(spark, 3) as n:
+        assert n == 3 and spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
