@@ -12,7 +12,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from listingkit.functions.tokens import has_token
+from listingkit.functions.tokens import (
+    has_fuzzy_token,
+    has_near,
+    has_phrase,
+    has_prefix_token,
+    has_regex_token,
+    has_token,
+    has_wildcard_token,
+)
 
 
 def search_all(docs: DataFrame, key: str, rows: int = 10) -> DataFrame:
@@ -92,3 +100,37 @@ def search_boolean(
     for t in none_of:
         cond = cond & ~has_token(field, t)
     return docs.where(cond)
+
+
+# Whole-word search on any document DataFrame -------------------------------------
+
+
+def search_term(docs: DataFrame, field: str, term: str) -> DataFrame:
+    """Documents whose ``field`` has ``term`` as a whole word (any case)."""
+    return docs.where(has_token(field, term))
+
+
+def search_phrase(docs: DataFrame, field: str, phrase: str) -> DataFrame:
+    """Documents whose ``field`` holds the words of ``phrase`` consecutively."""
+    return docs.where(has_phrase(field, phrase.split()))
+
+
+def search_near(docs: DataFrame, field: str, a: str, b: str, distance: int) -> DataFrame:
+    """Documents whose ``field`` holds words ``a`` and ``b`` at most
+    ``distance`` positions apart, in either order."""
+    return docs.where(has_near(field, a, b, distance))
+
+
+def search_pattern(docs: DataFrame, field: str, pattern: str, kind: str = "wildcard") -> DataFrame:
+    """Documents with a whole word of ``field`` matching ``pattern``:
+    ``kind`` is ``prefix``, ``wildcard`` (``?`` one character, ``*`` any run)
+    or ``regex`` (matched in full)."""
+    preds = {"prefix": has_prefix_token, "wildcard": has_wildcard_token, "regex": has_regex_token}
+    if kind not in preds:
+        raise ValueError(f"kind must be one of {sorted(preds)}")
+    return docs.where(preds[kind](field, pattern))
+
+
+def search_fuzzy(docs: DataFrame, field: str, term: str, max_edits: int = 1) -> DataFrame:
+    """Documents with a word of ``field`` within ``max_edits`` edits of ``term``."""
+    return docs.where(has_fuzzy_token(field, term, max_edits))

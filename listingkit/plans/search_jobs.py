@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingkit import storage, workspace
-import listingkit.functions.tokens as tk
 from listingkit.operators import ranking, search
 from listingkit.plans.sqltext import tokens
 from listingkit.sources.tables import read_table, table_path
@@ -27,7 +26,7 @@ def _id_name(df: DataFrame) -> DataFrame:
 
 
 def search_term(spark: SparkSession, folder: str, term: str = "cafe") -> DataFrame:
-    return _id_name(_docs(spark, folder).where(tk.has_token("name", term)))
+    return _id_name(search.search_term(_docs(spark, folder), "name", term))
 
 
 SEARCH_TERM_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE list_contains({T}, 'cafe')"
@@ -43,7 +42,7 @@ WHERE (list_contains({T}, 'cafe') OR list_contains({T}, 'bistro')) AND NOT list_
 
 
 def search_phrase(spark: SparkSession, folder: str, phrase: str = "noodle house") -> DataFrame:
-    return _id_name(_docs(spark, folder).where(tk.has_phrase("name", phrase.split())))
+    return _id_name(search.search_phrase(_docs(spark, folder), "name", phrase))
 
 
 SEARCH_PHRASE_SQL = f"""SELECT doc_id, name FROM hotel_docs
@@ -51,7 +50,7 @@ WHERE contains(' ' || array_to_string({T}, ' ') || ' ', ' noodle house ')"""
 
 
 def search_near(spark: SparkSession, folder: str, a: str = "the", b: str = "kitchen", distance: int = 2) -> DataFrame:
-    return _id_name(_docs(spark, folder).where(tk.has_near("name", a, b, distance)))
+    return _id_name(search.search_near(_docs(spark, folder), "name", a, b, distance))
 
 
 SEARCH_NEAR_SQL = f"""
@@ -62,28 +61,28 @@ WHERE a.tok = 'the' AND b.tok = 'kitchen' AND abs(a.pos - b.pos) <= 2
 
 
 def search_prefix(spark: SparkSession, folder: str, prefix: str = "tratt") -> DataFrame:
-    return _id_name(_docs(spark, folder).where(tk.has_prefix_token("name", prefix)))
+    return _id_name(search.search_pattern(_docs(spark, folder), "name", prefix, "prefix"))
 
 
 SEARCH_PREFIX_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, lambda x: starts_with(x, 'tratt'))) > 0"
 
 
 def search_wildcard(spark: SparkSession, folder: str, pattern: str = "b?str*") -> DataFrame:
-    return _id_name(_docs(spark, folder).where(tk.has_wildcard_token("name", pattern)))
+    return _id_name(search.search_pattern(_docs(spark, folder), "name", pattern, "wildcard"))
 
 
 SEARCH_WILDCARD_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, lambda x: x GLOB 'b?str*')) > 0"
 
 
 def search_regex(spark: SparkSession, folder: str, regex: str = "tra(t)+oria") -> DataFrame:
-    return _id_name(_docs(spark, folder).where(tk.has_regex_token("name", regex)))
+    return _id_name(search.search_pattern(_docs(spark, folder), "name", regex, "regex"))
 
 
 SEARCH_REGEX_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE len(list_filter({T}, lambda x: regexp_full_match(x, 'tra(t)+oria'))) > 0"
 
 
 def search_fuzzy(spark: SparkSession, folder: str, word: str = "bistro", max_edits: int = 1) -> DataFrame:
-    return _id_name(_docs(spark, folder).where(tk.has_fuzzy_token("name", word, max_edits)))
+    return _id_name(search.search_fuzzy(_docs(spark, folder), "name", word, max_edits))
 
 
 # One edit of 'bistro' in code points: one substitution, or one character
@@ -105,7 +104,7 @@ SEARCH_RATING_RANGE_SQL = "SELECT doc_id, rating FROM hotel_docs WHERE TRY_CAST(
 def search_term_in_city(spark: SparkSession, folder: str, city: str = "Paris", word: str = "cafe") -> DataFrame:
     """The field query city:<city> combined with a whole-word query on the name."""
     docs = search.search_field(_docs(spark, folder), "city", city)
-    return docs.where(tk.has_token("name", word)).select("doc_id", "name", "city")
+    return search.search_term(docs, "name", word).select("doc_id", "name", "city")
 
 
 SEARCH_TERM_IN_CITY_SQL = f"SELECT doc_id, name, city FROM hotel_docs WHERE city = 'Paris' AND list_contains({T}, 'cafe')"
