@@ -172,3 +172,63 @@ def test_pruned_ranking_matches_brute_force(spark, names, queries):
         assert sorted(got.get(rid, [])) == [(k, d, round(s, 6)) for k, d, s in page]
     counts = {r.request_id: (r.hits, r.returned) for r in ranking.hit_counts(req_df, docs).collect()}
     assert counts == hits
+
+
+def _union_find(rows):
+    parent = {r[0]: r[0] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first = {}
+    for doc, name, city, url in rows:
+        for k in ([("u", url)] if url != "/" else []) + ([("n", name, city)] if name != "nil" else []):
+            if k in first:
+                a, b = find(doc), find(first[k])
+                parent[max(a, b)] = min(a, b)
+            else:
+                first[k] = doc
+    return {d: find(d) for d in parent}
+
+
+@SETTINGS
+@given(
+    docs=st.lists(
+        st.tuples(st.sampled_from(["A", "B", "C", "nil"]), st.sampled_from(["X", "Y"]), st.sampled_from(["/", "/1", "/2", "/3", "/4"])),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_duplicate_groups_match_union_find(spark, docs):
+    from listingkit.operators import groups
+
+    rows = [(f"d{i:02d}", n, c, u) for i, (n, c, u) in enumerate(docs)]
+    df = spark.createDataFrame(rows, "doc_id string, name string, city string, url string")
+    got = {r.doc_id: r.group_id for r in groups.duplicate_groups(df).collect()}
+    assert got == _union_find(rows)
+
+
+@SETTINGS
+@given(
+    docs=st.lists(
+        st.tuples(st.sampled_from(["A", "B"]), st.sampled_from(["1", "2"]), st.integers(0, 3)), min_size=1, max_size=25
+    )
+)
+def test_reload_dedupe_keeps_earliest_copy(spark, docs):
+    import datetime as dt
+
+    from listingkit.operators import documents
+    from listingkit.sources.tables import HOTEL_DOCS
+
+    base = dt.datetime(2026, 1, 1)
+    rows = [(f"x{i:02d}", n, "C", r, "4.0", "1.0", "/", base + dt.timedelta(days=d)) for i, (n, r, d) in enumerate(docs)]
+    got = sorted(r.doc_id for r in documents.dedupe_reloaded(spark.createDataFrame(rows, HOTEL_DOCS)).collect())
+    best = {}
+    for row in rows:
+        key = row[1:7]
+        if key not in best or (row[7], row[0]) < (best[key][7], best[key][0]):
+            best[key] = row
+    assert got == sorted(r[0] for r in best.values())
