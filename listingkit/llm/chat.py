@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from listingkit.llm.common import stored
 
@@ -87,17 +86,14 @@ def repair(roles: str, entry: int, exit_: int) -> list[tuple[str, str]]:
     return out[::-1]
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _costs(roles: pd.Series) -> pd.Series:
     return pd.Series([crossing_costs(r).ravel() for r in roles])
 
 
-@F.pandas_udf(T.ArrayType(T.StructType().add("entry", "int").add("exit", "int")))
 def _states(costs: pd.Series) -> pd.Series:
     return pd.Series([[{"entry": a, "exit": b} for a, b in choose_states([np.reshape(c, (4, 4)) for c in own])] for own in costs])
 
 
-@F.pandas_udf(T.ArrayType(T.StructType().add("role", "string").add("action", "string")))
 def _repairs(roles: pd.Series, entry: pd.Series, exit_: pd.Series) -> pd.Series:
     return pd.Series([[{"role": r, "action": a} for r, a in repair(*x)] for x in zip(roles, entry, exit_)])
 
@@ -121,16 +117,18 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     parts = ordered.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(F.struct("place", "code"))).alias("own"))
     parts = parts.select("conv_id", "segment", F.col("own")[0]["place"].alias("first"), F.array_join("own.code", "").alias("codes"))
-    parts = stored(parts.withColumn("costs", _costs("codes")), "chat_segments")
+    parts = stored(parts.withColumn("costs", F.pandas_udf(_costs, "array<double>")("codes")), "chat_segments")
+    states = F.pandas_udf(_states, "array<struct<entry:int,exit:int>>")
+    repaired = F.pandas_udf(_repairs, "array<struct<role:string,action:string>>")
     own = F.sort_array(F.collect_list(F.struct("segment", "costs"))).alias("own")
     chains = parts.groupBy("conv_id").agg(own, F.min("segment").alias("opens"), F.max("segment").alias("ends"))
-    steps = F.arrays_zip(F.col("own.segment").alias("segment"), _states("own.costs").alias("states"))
+    steps = F.arrays_zip(F.col("own.segment").alias("segment"), states("own.costs").alias("states"))
     chains = chains.select(F.col("conv_id").alias("c"), "opens", "ends", F.explode(steps).alias("s"))
     chains = chains.select("c", "opens", "ends", F.col("s.segment").alias("s"), "s.states.*")
     here = parts["conv_id"].eqNullSafe(F.col("c")) & (F.col("segment") == F.col("s"))
     opens = F.when(F.col("opens") == F.col("segment"), F.col("first"))
     ends = F.when(F.col("ends") == F.col("segment"), F.col("first") + F.length("codes") - 1)
-    repairs = _repairs("codes", "entry", "exit").alias("repairs")
+    repairs = repaired("codes", "entry", "exit").alias("repairs")
     solved = parts.join(chains, here).select("c", "s", "first", opens.alias("opens"), ends.alias("ends"), repairs)
 
     here = ordered["conv_id"].eqNullSafe(F.col("c")) & (F.col("segment") == F.col("s"))
