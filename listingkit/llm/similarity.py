@@ -166,24 +166,36 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(wanted, same).select("node", "text")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _sets(docs: DataFrame, nodes: DataFrame, words: int, name: str) -> DataFrame:
+    """(node, ``name``) with the shingle set of each row of ``nodes``, as bytes."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["node"], name: [shingle_set(t, words).tobytes() for t in batch["text"]]})
+
+    # A document whose row repeats would give its set again.
+    return _texts_of(docs, nodes).mapInPandas(pack, f"node long, {name} binary").dropDuplicates(["node"])
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(a, b):
-            x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-            both = np.concatenate([x, y])
+            both = np.concatenate([np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)])
             both.sort()
             shared = int((both[1:] == both[:-1]).sum())
             out.append(100 * shared >= percent * (len(both) - shared))
         return pd.Series(out, dtype="bool")
 
-    left, right = sets.select(F.col("node").alias("a"), F.col("set").alias("x")), sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
+    ends = lambda end: stored(nodes.join(pairs.select(F.col(end).alias("node")).distinct(), "node", "left_semi"), "shingle_ends")
+    left, right = _sets(docs, ends("a"), words, "x"), _sets(docs, ends("b"), words, "y")
     size = F.octet_length
     near = (F.least(size("x"), size("y")) * 100) >= (F.greatest(size("x"), size("y")) * percent)
-    return pairs.join(left, "a").join(right, "b").where(near).where(similar("x", "y")).select("a", "b")
+    both = pairs.join(left.withColumnRenamed("node", "a"), "a").join(right.withColumnRenamed("node", "b"), "b")
+    return both.where(near).where(similar("x", "y")).select("a", "b")
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -217,23 +229,17 @@ def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     ends = F.struct(F.min("node").over(_by_key()).alias("first"), F.max("node").over(_by_key()).alias("last"))
     blocks = stored(keyed.withColumn("ends", ends).where("ends.first < ends.last").select("key", "node", "ends.*"), "shingle_blocks")
 
-    # Every node meets two partners that most members of its blocks share.
-    first = blocks.groupBy("node").agg(F.min("first").alias("p"), F.max("last").alias("q"))
-    pairs = first.select("node", F.explode(F.array("p", "q")).alias("other")).where("node <> other")
-    pairs = stored(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "shingle_pairs")
+    # Every node is compared with one partner that most members of its blocks share.
+    pairs = blocks.groupBy("node").agg(F.min("first").alias("b")).where("node <> b")
+    pairs = stored(pairs.select(F.col("node").alias("a"), "b"), "shingle_pairs")
+    links = stored(_linked(pairs, docs, nodes, words, percent), "shingle_links")
+    met = stored(blocks.select("node").distinct(), "shingle_met")
+    groups = stored(_components(met, links), "shingle_groups")
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "set": [shingle_set(t, words).tobytes() for t in batch["text"]]})
-
-    met = stored(nodes.join(first.select("node"), "node", "left_semi"), "shingle_met")
-    sets = stored(_texts_of(docs, met).mapInPandas(pack, "node long, set binary").dropDuplicates(["node"]), "shingle_sets")
-    links = stored(_linked(pairs, sets, percent), "shingle_links")
-    groups = _components(met, links)
-
-    more = _apart(blocks, groups, sets, pairs, percent)
+    more = _apart(blocks, groups, docs, nodes, words, percent)
+    more = stored(more.join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"), "shingle_pairs")
     if more.limit(1).count():
-        links = stored(links.unionByName(_linked(more, sets, percent)), "shingle_links")
+        links = stored(links.unionByName(_linked(more, docs, nodes, words, percent)), "shingle_links")
         groups = _components(met, links)
     named = nodes.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
     least = named.groupBy("group_id").agg(F.min("least").alias("component_id"))
@@ -248,23 +254,29 @@ def _by_key():
     return Window.partitionBy("key")
 
 
-def _apart(blocks: DataFrame, groups: DataFrame, sets: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
-    """Untested pairs of a block in different components that the tree lets through."""
+def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs a < b of a block in different components that the tree lets through."""
     labelled = blocks.select("key", "node").join(groups, "node")
-    split = labelled.groupBy("key").agg(F.min("group_id").alias("lo"), F.max("group_id").alias("hi"), F.bit_xor("node").alias("s"), F.count("*").alias("n"))
-    # Blocks with equal members would be searched again and again; one of them stands for all.
-    split = split.where("lo < hi").groupBy("lo", "hi", "s", "n").agg(F.min("key").alias("key"))
-    members = labelled.join(split.select("key"), "key").join(sets, "node")
+    members = [F.min("group_id").alias("lo"), F.max("group_id").alias("hi"), F.bit_xor("node").alias("x"), F.count("*").alias("n")]
+    split = labelled.groupBy("key").agg(*members).where("lo < hi")
+    # Blocks of equal members would be searched again and again; one of them stands for all.
+    split = split.groupBy("lo", "hi", "x", "n").agg(F.min("key").alias("key")).select("key")
+    open_ = stored(labelled.join(split, "key"), "shingle_open_blocks")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            points = count_vectors([shingle_set(t, words) for t in batch["text"]]) if len(batch) else []
+            yield pd.DataFrame({"node": batch["node"], "point": [p.astype(np.uint32).tobytes() for p in points]})
+
+    wanted = stored(nodes.join(open_.select("node").distinct(), "node", "left_semi"), "shingle_open_nodes")
+    points = _texts_of(docs, wanted).mapInPandas(count, "node long, point binary").dropDuplicates(["node"])
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
-        nodes = block["node"].to_numpy()
-        points = count_vectors([np.frombuffer(s, dtype=np.uint64) for s in block["set"]])
-        found = np.array(list(tree_pairs(points, block["group_id"].to_numpy(), percent)), dtype=np.int64).reshape(-1, 2)
-        ends = np.sort(nodes[found], axis=1)
+        found = tree_pairs(np.stack([np.frombuffer(p, dtype=np.uint32) for p in block["point"]]).astype(np.int32), block["group_id"].to_numpy(), percent)
+        ends = np.sort(block["node"].to_numpy()[np.array(list(found), dtype=np.int64).reshape(-1, 2)], axis=1)
         return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]})
 
-    found = members.groupBy("key").applyInPandas(search, "a long, b long").distinct()
-    return stored(found.join(tested, ["a", "b"], "left_anti"), "shingle_more_pairs")
+    return open_.join(points, "node").groupBy("key").applyInPandas(search, "a long, b long").distinct()
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
