@@ -15,9 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Distinct words remembered by one Python worker (some 150 MB); beyond that it
+# Distinct words remembered by one Python worker (some 200 MB); beyond that it
 # starts again from the whole-token table.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
@@ -47,25 +47,52 @@ def whole_tokens(definition: str) -> dict[str, int]:
     return out
 
 
+class _Letters(dict):
+    """Code point of a letter -> the characters that stand for its bytes in words.
+
+    The tokenizer itself says what a letter is; other characters map to a mark.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        parts = self.split("a" + chr(code))
+        self[code] = parts[0][0][1:] if len(parts) == 1 else "\x00"
+        return self[code]
+
+
 class _Words(dict):
-    """Space-free piece of normalised text -> its token ids, as little-endian bytes."""
+    """Piece of text between spaces -> its token ids, as little-endian bytes."""
 
     def __init__(self, tokenizer, whole: dict[str, int]):
         super().__init__()
+        self.normalise = tokenizer.normalizer.normalize_str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = tokenizer.model.tokenize
+        self.letters = _Letters(tokenizer)
         self.whole = {w: i.to_bytes(4, "little") for w, i in whole.items()}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        out = b""
-        for word, _ in self.split(piece) if piece else ():
-            one = self.whole.get(word)
-            out += one if one is not None else b"".join(t.id.to_bytes(4, "little") for t in self.merge(word))
+        out = self._encode(piece.lower() if piece.isascii() else self.normalise(piece))
         self[piece] = out
         return out
 
+    def _encode(self, piece: str) -> bytes:
+        word = piece.translate(self.letters) if piece.isalpha() else "\x00"
+        if "\x00" not in word:  # one word, the usual case
+            return self._ids(word)
+        if len(piece) > 1 and piece[-1] in ".,;:!?" and piece[-2].isalpha():
+            return self[piece[:-1]] + self[piece[-1]]  # a mark after a letter starts a new word
+        return b"".join([self._ids(word) for word, _ in self.split(piece)]) if piece else b""
+
+    def _ids(self, word: str) -> bytes:
+        one = self.whole.get(word)
+        return one if one is not None else b"".join([t.id.to_bytes(4, "little") for t in self.merge(word)])
+
 
 class TextEncoder:
     """Token ids of whole texts, equal to the tokenizer's own without added tokens."""
@@ -84,8 +111,8 @@ class TextEncoder:
         if any(s in text for s in self.special):  # special strings are cut out before words are
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return b"".join(i.to_bytes(4, "little") for i in ids)
-        normal = self.tokenizer.normalizer.normalize_str(text)
-        return b"".join(map(self.words.__getitem__, normal.split(" ")))
+        # No rule of the tokenizer looks across white space.
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _encoders: dict[int, TextEncoder] = {}
