@@ -9,8 +9,10 @@ texts in them, so pairs of boxes and of texts that cannot reach the similarity a
 dropped, and exact set comparison decides on the rest.
 
 Equal sets are merged before the search. Links inside a large group of near copies
-are not listed: every member is first compared with a common partner of its blocks,
-and only members that are still apart are searched with the tree.
+are not listed, since one link joins two components: every member is first compared
+with a common partner of its blocks. Components that are still apart are searched with
+the tree, which proposes the most similar pairs between any two of them, and more
+pairs in the next round if those fail, until all have been tried.
 """
 
 from __future__ import annotations
@@ -108,8 +110,9 @@ def count_vectors(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.bincount((s % np.uint64(DIMENSIONS)).astype(np.int64), minlength=DIMENSIONS) for s in sets]).astype(np.int32)
 
 
-def tree_pairs(points: np.ndarray, labels: np.ndarray, percent: int = PERCENT) -> Iterator[tuple[int, int]]:
-    """Index pairs with different labels whose count vectors allow a link.
+def tree_pairs(points: np.ndarray, labels: np.ndarray, percent: int = PERCENT) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Index pairs with different labels whose count vectors allow a link, and the
+    similarity that the vectors allow, as arrays.
 
     A packed R-tree: points sorted by size fill the leaves, and every two nodes share
     a parent. A node keeps its greatest coordinates and its least size. Two nodes are
@@ -135,11 +138,42 @@ def tree_pairs(points: np.ndarray, labels: np.ndarray, percent: int = PERCENT) -
             stack += [(level - 1, x, y) for x, y in children]
             continue
         left, right = order[i * LEAF : (i + 1) * LEAF], order[j * LEAF : (j + 1) * LEAF]
-        overlap = np.minimum(points[left][:, None], points[right][None]).sum(axis=2)
-        sizes = points[left].sum(axis=1)[:, None] + points[right].sum(axis=1)[None]
-        for a, b in np.argwhere(possible(overlap, sizes) & (labels[left][:, None] != labels[right][None])):
-            if i != j or a < b:
-                yield int(left[a]), int(right[b])
+        apart = labels[left][:, None] != labels[right][None]
+        if i == j:
+            apart = np.triu(apart)
+        if apart.any():
+            overlap = np.minimum(points[left][:, None], points[right][None]).sum(axis=2)
+            sizes = points[left].sum(axis=1)[:, None] + points[right].sum(axis=1)[None]
+            a, b = np.nonzero(possible(overlap, sizes) & apart)
+            if len(a):
+                yield left[a], right[b], overlap[a, b] / (sizes[a, b] - overlap[a, b])
+
+
+def likeliest_pairs(points: np.ndarray, labels: np.ndarray, percent: int, width: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The ``width`` most similar pairs of :func:`tree_pairs` between any two labels,
+    and whether there are more."""
+    names, code = np.unique(labels, return_inverse=True)
+    kept, more = [np.zeros(0, dtype=np.int64)] * 3, False
+
+    def shorten(parts: list) -> tuple[list, bool]:
+        a, b, score = (np.concatenate(c) for c in zip(*parts))
+        key = np.minimum(code[a], code[b]) * len(names) + np.maximum(code[a], code[b])
+        order = np.lexsort((b, a, -score, key))
+        starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+        place = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+        own = order[place < width]
+        return [a[own], b[own], score[own]], len(own) < len(order)
+
+    waiting = 0
+    parts = [kept]
+    for found in tree_pairs(points, labels, percent):
+        parts.append(found)
+        waiting += len(found[0])
+        if waiting > 1_000_000:
+            kept, cut = shorten(parts)
+            parts, waiting, more = [kept], 0, more or cut
+    kept, cut = shorten(parts)
+    return kept[0], kept[1], more or cut
 
 
 def _summarise(docs: DataFrame, words: int) -> DataFrame:
@@ -236,11 +270,16 @@ def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     met = stored(blocks.select("node").distinct(), "shingle_met")
     groups = stored(_components(met, links), "shingle_groups")
 
-    more = _apart(blocks, groups, docs, nodes, words, percent)
-    more = stored(more.join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"), "shingle_pairs")
-    if more.limit(1).count():
-        links = stored(links.unionByName(_linked(more, docs, nodes, words, percent)), "shingle_links")
-        groups = _components(met, links)
+    tested, width, more = pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), 2, True
+    while more:
+        found = stored(_apart(blocks, groups, docs, nodes, words, percent, width), "shingle_found")
+        more = found.where("more").limit(1).count() > 0
+        pairs = stored(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "shingle_pairs")
+        if pairs.limit(1).count():
+            links = stored(links.unionByName(_linked(pairs, docs, nodes, words, percent)), "shingle_links")
+            groups = stored(_components(met, links), "shingle_groups")
+            tested = tested.unionByName(pairs)
+        width *= 16
     named = nodes.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
     least = named.groupBy("group_id").agg(F.min("least").alias("component_id"))
     ids = named.join(least, "group_id").select("node", "component_id")
@@ -254,8 +293,9 @@ def _by_key():
     return Window.partitionBy("key")
 
 
-def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs a < b of a block in different components that the tree lets through."""
+def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int, width: int) -> DataFrame:
+    """(a, b, more): pairs a < b of a block, the likeliest between any two components;
+    ``more`` where the block has others."""
     labelled = blocks.select("key", "node").join(groups, "node")
     members = [F.min("group_id").alias("lo"), F.max("group_id").alias("hi"), F.bit_xor("node").alias("x"), F.count("*").alias("n")]
     split = labelled.groupBy("key").agg(*members).where("lo < hi")
@@ -272,11 +312,12 @@ def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFra
     points = _texts_of(docs, wanted).mapInPandas(count, "node long, point binary").dropDuplicates(["node"])
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
-        found = tree_pairs(np.stack([np.frombuffer(p, dtype=np.uint32) for p in block["point"]]).astype(np.int32), block["group_id"].to_numpy(), percent)
-        ends = np.sort(block["node"].to_numpy()[np.array(list(found), dtype=np.int64).reshape(-1, 2)], axis=1)
-        return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]})
+        points = np.stack([np.frombuffer(p, dtype=np.uint32) for p in block["point"]]).astype(np.int32)
+        a, b, more = likeliest_pairs(points, block["group_id"].to_numpy(), percent, width)
+        ends = np.sort(np.stack([block["node"].to_numpy()[a], block["node"].to_numpy()[b]], axis=1), axis=1)
+        return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1], "more": more})
 
-    return open_.join(points, "node").groupBy("key").applyInPandas(search, "a long, b long").distinct()
+    return open_.join(points, "node").groupBy("key").applyInPandas(search, "a long, b long, more boolean")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
