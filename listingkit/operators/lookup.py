@@ -68,21 +68,13 @@ def find_in_location(
 #   GRAM-grams does. It is probed by its rarest gram in that city, and each
 #   candidate name is then verified with ``contains``.
 # * A shorter text (including '') is itself a gram: the names holding it are
-#   exactly its matches. Hit counts for such texts come straight from the
-#   per-city gram statistics, without touching single names.
+#   exactly its matches, and their counts answer a hit count.
+#
+# Only grams that some request of the city asks for are counted or joined; the
+# others are dropped where the names are read.
 
 GRAM = 3
 
-# Below this many (request, name) comparisons in total, requests meet the names
-# of their city directly; above it they go through the n-gram index, whose cost
-# grows with the data instead of with the product of requests and names.
-DIRECT_COMPARISONS = 50_000_000
-
-# Requests (after the expansion of 'all') up to this many rows are broadcast in
-# the direct comparison, so the names stay in place and a city holding most
-# names is compared in all tasks at once instead of one.
-BROADCAST_REQUESTS = 1_000_000
-
 
 def _substrings(text: Column, n: int) -> Column:
     """Distinct substrings of exactly ``n`` characters; empty when shorter."""
@@ -106,144 +98,84 @@ def name_copies(split: DataFrame) -> DataFrame:
     )
 
 
-def name_trigrams(names: DataFrame) -> DataFrame:
-    """(_city, gram, name, copies): one row per distinct GRAM-gram of each name."""
-    return names.select("_city", "name", "copies", F.explode(_substrings(F.col("name"), GRAM)).alias("gram"))
+def name_grams(names: DataFrame) -> DataFrame:
+    """(_city, gram, name, copies): one row per distinct substring of up to GRAM
+    characters of each name, '' included."""
+    grams = F.array_distinct(F.concat(_short_grams(F.col("name")), _substrings(F.col("name"), GRAM)))
+    return names.select("_city", "name", "copies", F.explode(grams).alias("gram"))
 
 
-def gram_stats(names: DataFrame) -> DataFrame:
-    """(_city, gram, names, copies) for every gram of up to GRAM characters,
-    '' included: how many distinct names hold it and their listing rows.
-    Counted map-side first; the result is bounded by the number of distinct
-    grams per city, not by the number of listings."""
-    grams = F.array_distinct(F.concat(_short_grams(F.col("name")), _substrings(F.col("name"), GRAM)))
-    return (
-        names.select("_city", "copies", F.explode(grams).alias("gram"))
-        .groupBy("_city", "gram")
-        .agg(F.count(F.lit(1)).alias("names"), F.sum("copies").alias("copies"))
-    )
+def gram_stats(grams: DataFrame) -> DataFrame:
+    """(_city, gram, names, copies): how many distinct names hold each gram, and
+    their listing rows."""
+    return grams.groupBy("_city", "gram").agg(F.count(F.lit(1)).alias("names"), F.sum("copies").alias("copies"))
 
 
 class NameIndex:
     """The listing names of a split, indexed for batch substring search.
 
-    ``names`` holds the distinct names with their copies; the gram tables are
-    derived from it when a search first needs them. With a ``path`` (see
-    ``stored``) each table is written there once and read back, so a stream
-    answering many request batches builds the index only once.
+    ``names`` holds the distinct names with their copies, ``grams`` their
+    substrings. A stream that answers many request batches stores both once.
     """
 
-    def __init__(self, names: DataFrame, path: str | None = None, split: DataFrame | None = None):
+    def __init__(self, names: DataFrame, grams: DataFrame | None = None):
         self.names = names
-        self.path = path
-        self.split = split
-        self._tables: dict[str, DataFrame] = {}
+        self.grams = grams if grams is not None else name_grams(names)
 
     @classmethod
     def of(cls, split: DataFrame) -> "NameIndex":
-        return cls(name_copies(split), split=split)
-
-    def city_sizes(self) -> DataFrame:
-        """(_city, n): names per city, or for an index over a split its
-        listing rows per city, an upper bound that needs no aggregation of
-        names (only the partition column is read)."""
-        if self.split is not None:
-            return self.split.groupBy(F.col("city").alias("_city")).agg(F.count(F.lit(1)).alias("n"))
-        return self.names.groupBy("_city").agg(F.count(F.lit(1)).alias("n"))
+        return cls(name_copies(split))
 
     def stored(self, path: str) -> "NameIndex":
-        """Write the names table to ``path``; gram tables follow on first use."""
+        """Write the index below ``path``, sorted so that a gram's rows lie together."""
+        spark = self.names.sparkSession
         self.names.write.mode("overwrite").parquet(f"{path}/names")
-        return NameIndex(self.names.sparkSession.read.parquet(f"{path}/names"), path)
-
-    def _table(self, part: str, build) -> DataFrame:
-        if part not in self._tables:
-            df = build(self.names)
-            if self.path is not None:
-                df.write.mode("overwrite").parquet(f"{self.path}/{part}")
-                df = self.names.sparkSession.read.parquet(f"{self.path}/{part}")
-            self._tables[part] = df
-        return self._tables[part]
-
-    @property
-    def trigrams(self) -> DataFrame:
-        return self._table("trigrams", name_trigrams)
-
-    @property
-    def stats(self) -> DataFrame:
-        return self._table("stats", gram_stats)
+        names = spark.read.parquet(f"{path}/names")
+        ranged = name_grams(names).repartitionByRange("_city", "gram", "name").sortWithinPartitions("_city", "gram")
+        ranged.write.mode("overwrite").parquet(f"{path}/grams")
+        return NameIndex(names, spark.read.parquet(f"{path}/grams"))
 
 
 def _request_cities(pairs: DataFrame, cities: DataFrame) -> DataFrame:
-    """Pair each (customer, location) with the split cities it searches: its
-    own location, or all of them for ``all``. The city list is a broadcast
-    allow-list, so this is a map-side expansion."""
-    listed = allow_list(cities, alias="_city")
-    return pairs.join(
-        listed,
-        (F.col("location") == F.lit(ALL_LOCATIONS)) | (F.col("location") == F.col("_city")),
-        "inner",
-    )
-
-
-def _long_matches(requests: DataFrame, index: NameIndex) -> DataFrame:
+    """Pair each (customer, location) with the split cities it searches: its own
+    location, or all of them for ``all``."""
+    own = pairs.join(allow_list(cities, alias="_city"), F.col("location") == F.col("_city"))
+    every = F.array_sort(F.collect_set("city"))
+    listed = F.broadcast(cities.agg(every.alias("_cities")).withColumn("_all", F.lit(ALL_LOCATIONS)))
+    anywhere = pairs.join(listed, F.col("location") == F.col("_all"))
+    return own.unionByName(anywhere.select("customer", "location", F.explode("_cities").alias("_city")))
+
+
+def _probes(requests: DataFrame, index: NameIndex) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(grams of the texts of GRAM or more characters, shorter texts as grams,
+    index rows of all these grams)."""
+    keys = ["customer", "location", "_city"]
+    long = F.length("customer") >= GRAM
+    parts = requests.where(long).select(*keys, F.explode(_substrings(F.col("customer"), GRAM)).alias("gram"))
+    short = requests.where(~long).select(*keys, F.col("customer").alias("gram"))
+    asked = parts.unionByName(short).select("_city", "gram").distinct()
+    return parts, short, index.grams.join(asked, ["_city", "gram"], "left_semi")
+
+
+def _long_matches(parts: DataFrame, grams: DataFrame, stats: DataFrame) -> DataFrame:
     """Matches of texts of GRAM or more characters: probe by the rarest gram
     (a gram absent from the city counts as rarest and finds nothing), then
     verify the candidates."""
-    grams = requests.where(F.length("customer") >= GRAM).select(
-        "customer", "location", "_city", F.explode(_substrings(F.col("customer"), GRAM)).alias("gram")
-    )
     probes = (
-        grams.join(index.stats.select("_city", "gram", "names"), ["_city", "gram"], "left")
+        parts.join(stats.select("_city", "gram", "names"), ["_city", "gram"], "left")
         .groupBy("customer", "location", "_city")
         .agg(F.min_by("gram", F.coalesce(F.col("names"), F.lit(0))).alias("gram"))
     )
-    return (
-        probes.join(index.trigrams, ["_city", "gram"])
-        .where(F.col("name").contains(F.col("customer")))
-        .select("customer", "location", "_city", "name", "copies")
-    )
-
-
-def _short_requests(requests: DataFrame) -> DataFrame:
-    return requests.where(F.length("customer") < GRAM).select(
-        "customer", "location", "_city", F.col("customer").alias("gram")
-    )
-
-
-def comparisons(requests: DataFrame, city_sizes: DataFrame) -> tuple[int, int]:
-    """(pairs of request and name that share a city, requests): one small job
-    over per-city counts (one row per listed city on each side).
-    ``city_sizes`` is (_city, n)."""
-    per_req = requests.groupBy("_city").agg(F.count(F.lit(1)).alias("r"))
-    row = per_req.join(city_sizes, "_city", "left").agg(
-        F.sum(F.col("r") * F.coalesce(F.col("n"), F.lit(0))).alias("pairs"), F.sum("r").alias("requests")
-    ).first()
-    return int(row["pairs"] or 0), int(row["requests"] or 0)
-
-
-def _direct_join(requests: DataFrame, names: DataFrame, n_requests: int) -> DataFrame:
-    side = F.broadcast(requests) if n_requests <= BROADCAST_REQUESTS else requests
-    return names.join(side, "_city").where(F.col("name").contains(F.col("customer")))
-
-
-def _direct_matches(requests: DataFrame, index: NameIndex, n_requests: int) -> DataFrame:
-    return _direct_join(requests, index.names, n_requests).select("customer", "location", "_city", "name", "copies")
+    found = probes.join(grams, ["_city", "gram"]).where(F.col("name").contains(F.col("customer")))
+    return found.select("customer", "location", "_city", "name", "copies")
 
 
 def match_requests(pairs: DataFrame, index: NameIndex, cities: DataFrame) -> DataFrame:
     """All (customer, location, city, name, copies) where the request's text
     occurs in a distinct listing name of a city it searches."""
-    requests = _request_cities(pairs, cities)
-    total, n_requests = comparisons(requests, index.city_sizes())
-    if total <= DIRECT_COMPARISONS:
-        return _direct_matches(requests, index, n_requests).withColumnRenamed("_city", "city")
-    short_names = index.names.select("_city", "name", "copies", F.explode(_short_grams(F.col("name"))).alias("gram"))
-    short = _short_requests(requests).join(short_names, ["_city", "gram"]).select(
-        "customer", "location", "_city", "name", "copies"
-    )
-    both = _long_matches(requests, index).unionByName(short)
-    return both.withColumnRenamed("_city", "city")
+    parts, short, grams = _probes(_request_cities(pairs, cities), index)
+    whole = short.join(grams, ["_city", "gram"]).select("customer", "location", "_city", "name", "copies")
+    return _long_matches(parts, grams, gram_stats(grams)).unionByName(whole).withColumnRenamed("_city", "city")
 
 
 def request_pairs(lookups: DataFrame) -> DataFrame:
@@ -253,39 +185,20 @@ def request_pairs(lookups: DataFrame) -> DataFrame:
 
 def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame, index: NameIndex | None = None) -> DataFrame:
     """Every distinct request with one label per matching listing row; repeated
-    listing rows give repeated labels. For small inputs requests meet the
-    listing rows of their city directly; otherwise matched (city, name) pairs
-    from the index are joined back to the listing rows to restore the copies."""
-    rows = split.where(F.col("name").isNotNull()).select(F.col("city").alias("_city"), "name")
-    requests = _request_cities(request_pairs(lookups), cities)
-    total, n_requests = comparisons(requests, rows.groupBy("_city").agg(F.count(F.lit(1)).alias("n")))
-    if total <= DIRECT_COMPARISONS:
-        return _direct_join(requests, rows, n_requests).select(
-            "customer", "location", match_label(F.col("name"), F.col("_city")).alias("label")
-        )
-    index = index or NameIndex.of(split)
-    matches = match_requests(request_pairs(lookups), index, cities).select(
-        "customer", "location", F.col("city").alias("_city"), F.col("name").alias("_name")
-    )
-    rows = split.where(F.col("name").isNotNull()).select("city", "name")
-    return matches.join(rows, (F.col("_city") == F.col("city")) & (F.col("_name") == F.col("name"))).select(
-        "customer", "location", match_label(F.col("name"), F.col("city")).alias("label")
-    )
+    listing rows give repeated labels."""
+    matches = match_requests(request_pairs(lookups), index or NameIndex.of(split), cities)
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
+    rows = matches.select("customer", "location", "name", "city", copies.alias("copy"))
+    return rows.select("customer", "location", match_label(F.col("name"), F.col("city")).alias("label"))
 
 
 def pair_hits(pairs: DataFrame, index: NameIndex, cities: DataFrame) -> DataFrame:
     """(customer, location, hits) for the pairs with at least one match."""
-    requests = _request_cities(pairs, cities)
-    total, n_requests = comparisons(requests, index.city_sizes())
-    if total <= DIRECT_COMPARISONS:
-        found = _direct_matches(requests, index, n_requests).select("customer", "location", "copies")
-    else:
-        short = _short_requests(requests).join(index.stats.select("_city", "gram", "copies"), ["_city", "gram"])
-        found = (
-            _long_matches(requests, index)
-            .select("customer", "location", "copies")
-            .unionByName(short.select("customer", "location", "copies"))
-        )
+    parts, short, grams = _probes(_request_cities(pairs, cities), index)
+    stats = gram_stats(grams)
+    columns = ["customer", "location", "copies"]
+    whole = short.join(stats, ["_city", "gram"]).select(*columns)
+    found = _long_matches(parts, grams, stats).select(*columns).unionByName(whole)
     return found.groupBy("customer", "location").agg(F.sum("copies").alias("hits"))
 
 

@@ -26,6 +26,8 @@ K1 = 1.2
 B = 0.75
 SCORE_DECIMALS = 6
 DEFAULT_PAGE = 10
+# Parts in which the postings of one term are ranked first.
+TERM_BUCKETS = 64
 
 
 def doc_tokens(docs: DataFrame, key: str = "doc_id", field: str = "name") -> DataFrame:
@@ -201,13 +203,15 @@ def ranked_hits(
     )
     max_page = queries.agg(F.max("page")).first()[0] or 0
     term_k = qterms.groupBy("term").agg(F.max("k").alias("tk"))
-    by_term = Window.partitionBy("term").orderBy(F.round("s", SCORE_DECIMALS).desc(), F.col(key).asc())
-    term_top = (
-        contrib.select("term", key, F.row_number().over(by_term).alias("tr"))
-        .where(F.col("tr") <= F.lit(max_page))
-        .join(term_k, "term")
-        .where(F.col("tr") <= F.col("tk"))
-    )
+    # First within buckets of a term, so that a common term's postings are never
+    # ranked by one task however long the asked pages are.
+    best = [F.round("s", SCORE_DECIMALS).desc(), F.col(key).asc()]
+    bucket = F.pmod(F.xxhash64(key), F.lit(TERM_BUCKETS))
+    limited = contrib.join(term_k, "term").withColumn("b", bucket)
+    for parts in (["term", "b"], ["term"]):
+        rank = F.row_number().over(Window.partitionBy(*parts).orderBy(*best))
+        limited = limited.withColumn("tr", rank).where((F.col("tr") <= F.col("tk")) & (F.col("tr") <= F.lit(max_page)))
+    term_top = limited.select("term", key, "tr")
     single = qterms.join(term_top, "term").where(F.col("tr") <= F.col("k")).select("query", key)
     multi = _multi_term_docs(qterms, asked, key).select("query", key)
     candidates = single.unionByName(multi).distinct()
@@ -280,10 +284,14 @@ def write_term_index(index: DataFrame, path: str, key: str = "doc_id", files: in
     ranged.sortWithinPartitions("term", key).write.mode("overwrite").parquet(path)
 
 
-def index_lookup(index: DataFrame, docs: DataFrame, term: str, key: str = "doc_id") -> DataFrame:
-    """Documents holding ``term``, found through a stored term index. The
-    equality filter reaches the Parquet scan, whose min/max statistics skip
-    every file and row group of a term-sorted index that cannot hold the term;
-    only the matching keys are joined back to the documents."""
-    keys = index.where(F.col("term") == F.lit(term.lower())).select(key)
-    return docs.join(keys, key, "left_semi")
+def lookup_index(docs: DataFrame, key: str = "doc_id", field: str = "name") -> DataFrame:
+    """(term, key, field): the documents of every term with their searched text."""
+    terms = F.explode(F.array_distinct(tokens(F.col(field))))
+    return docs.select(terms.alias("term"), key, field)
+
+
+def index_lookup(index: DataFrame, term: str) -> DataFrame:
+    """Documents holding ``term``, from a stored ``lookup_index`` alone. The equality
+    filter reaches the Parquet scan, whose min/max statistics skip every file and row
+    group of a term-sorted index that cannot hold the term."""
+    return index.where(F.col("term") == F.lit(term.lower())).drop("term")

@@ -66,13 +66,18 @@ def hit_count(hits: DataFrame) -> DataFrame:
     return hits.agg(F.count(F.lit(1)).alias("hits"))
 
 
+# Decimal or exponent text; a cast alone would also take suffixes and hexadecimal.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def search_range(docs: DataFrame, field: str, lo: float | None = None, hi: float | None = None) -> DataFrame:
     """Documents whose field, read as a number, is within [lo, hi]. Text that
     is not a number never matches. With no bounds: the field exists."""
     if lo is None and hi is None:
         return docs.where(F.col(field).isNotNull())
-    value = F.col(field).try_cast("double")
-    cond = value.isNotNull() & ~F.isnan(value)
+    text = F.col(field).cast("string")
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    cond = value.isNotNull()
     if lo is not None:
         cond = cond & (value >= F.lit(float(lo)))
     if hi is not None:

@@ -198,20 +198,19 @@ def term_index_table(spark: SparkSession, folder: str) -> str:
     """Path of the stored term index of ``folder``'s hotel_docs, built on first
     use and reused while the documents file is unchanged."""
     source = table_path(folder, "hotel_docs")
-    final = workspace.materialized_dir(spark, "term_index", storage.fingerprint(spark, source, salt="term-index-v1"))
+    final = workspace.materialized_dir(spark, "term_index", storage.fingerprint(spark, source, salt="term-index-v2"))
     if not storage.exists(spark, final):
         staging = f"{workspace.job_dir(spark, 'term_index')}/index"
-        ranking.write_term_index(ranking.term_index(_docs(spark, folder)), staging)
+        ranking.write_term_index(ranking.lookup_index(_docs(spark, folder)), staging)
         storage.rename(spark, staging, final)
     return final
 
 
 def search_term_indexed(spark: SparkSession, folder: str, term: str = "cafe") -> DataFrame:
     """The whole-word query of ``search_term`` answered from the stored term
-    index: a filtered index scan and a join on doc_id instead of tokenizing
-    every name."""
+    index: a filtered scan of the index instead of tokenizing every name."""
     index = spark.read.parquet(term_index_table(spark, folder))
-    return _id_name(ranking.index_lookup(index, _docs(spark, folder), term))
+    return _id_name(ranking.index_lookup(index, term))
 
 
 SEARCH_TERM_INDEXED_SQL = SEARCH_TERM_SQL

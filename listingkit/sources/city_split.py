@@ -21,7 +21,7 @@ PARTITION_COLUMN = "city"
 
 # Layout version of the stored split; part of its identity, so a change of
 # layout never reuses a split written in the old one.
-SPLIT_LAYOUT = "parquet-by-city-v1"
+SPLIT_LAYOUT = "parquet-by-city-v2"
 
 
 def keep_listed_cities(df: DataFrame, cities: DataFrame, city_col: str = PARTITION_COLUMN) -> DataFrame:
@@ -44,32 +44,38 @@ def split_by_city(
     city_col: str = PARTITION_COLUMN,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-) -> None:
-    """Write ``df`` to ``path`` partitioned by city, one folder per listed city.
+) -> str:
+    """Write ``df`` below ``path`` partitioned by city, one folder per listed city,
+    and return the folder that holds this split.
 
     Rows with a null or unlisted city are dropped (``cities=None`` keeps every
     non-null city). One scan, one shuffle, one write: the ``rebalance`` hint lets
     adaptive execution split a city that holds a large share of the rows over
-    several tasks and files instead of one. Overwrite is dynamic, so a rerun
-    replaces each written city's folder at job commit, after all its new rows are
-    complete, and leaves other folders alone.
+    several tasks and files instead of one.
+
+    Every run writes a whole new version beside the earlier ones and moves it into
+    place when it is complete: readers never see half a split, and cities that have
+    no rows any more are gone.
     """
+    staging = f"{path}/_staging-{uuid.uuid4().hex}"
     kept = df.where(F.col(city_col).isNotNull())
     if cities is not None:
         kept = keep_listed_cities(kept, cities, city_col)
     (
         kept.hint("rebalance", city_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(city_col)
+        .write.partitionBy(city_col)
         .format(fmt)
         .options(**(options or {}))
-        .save(path)
+        .save(staging)
     )
+    return storage.publish_version(df.sparkSession, staging, path)
 
 
 def read_split(spark: SparkSession, path: str, schema: T.StructType = RESTAURANTS) -> DataFrame:
-    """All city partitions as one table, columns in ``schema`` order."""
+    """All city partitions of the newest version as one table, columns in ``schema``
+    order. A split that a stream appends to has no versions."""
+    if storage.committed_versions(spark, path):
+        path = storage.current_version_dir(spark, path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

@@ -103,13 +103,13 @@ def stream_table(
 ) -> DataFrame:
     """Read input table ``name`` as a stream of files arriving in ``folder``.
 
-    Only files named like the table are picked up, so other tables in the same
-    folder are ignored; each new file is processed once.
+    The table may be files or folders of part files named like it; other tables
+    in the same folder are ignored. Each new file is processed once.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def temp_view(df: DataFrame, name: str) -> DataFrame:

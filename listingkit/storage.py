@@ -13,11 +13,13 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v"
 _VERSION_DIGITS = 6
+_APPLIED = "_applied"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -48,12 +50,21 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename a folder; False when ``dst`` already exists."""
+    """Rename a folder in one step; False when ``dst`` already exists, an error
+    when it fails otherwise. Missing parents of ``dst`` are created."""
     fs, s = _jvm_path(spark, src)
     _, d = _jvm_path(spark, dst)
-    if fs.exists(d):
-        return False
-    return bool(fs.rename(s, d))
+    fs.mkdirs(d.getParent())
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(s), fs.makeQualified(d), no_options)
+    except Py4JJavaError as e:
+        if fs.exists(d) and fs.exists(s):
+            return False
+        raise OSError(f"cannot rename {src} to {dst}: {e.java_exception}") from e
+    return True
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
@@ -64,14 +75,17 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def fingerprint(spark: SparkSession, *paths: str, salt: str = "") -> str:
-    """Identity of input files by path, size and modification time."""
+    """Identity of all files at or below the paths: name, size and modification time."""
     h = hashlib.sha256(salt.encode())
     for path in paths:
         fs, p = _jvm_path(spark, path)
-        for status in sorted(fs.globStatus(p) or [], key=lambda s: s.getPath().toString()):
-            h.update(status.getPath().toString().encode())
-            h.update(str(status.getLen()).encode())
-            h.update(str(status.getModificationTime()).encode())
+        files = []
+        for found in fs.globStatus(p) or []:
+            below = fs.listFiles(found.getPath(), True)
+            while below.hasNext():
+                f = below.next()
+                files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}\n")
+        h.update("".join(sorted(files)).encode())
     return h.hexdigest()[:24]
 
 
@@ -97,31 +111,58 @@ def current_version_dir(spark: SparkSession, root: str) -> str:
     return f"{root}/{_version_name(versions[-1])}"
 
 
+def publish_version(spark: SparkSession, staging: str, root: str) -> str:
+    """Move a complete staged folder into place as the next version."""
+    while True:
+        versions = committed_versions(spark, root)
+        target = f"{root}/{_version_name((versions[-1] if versions else 0) + 1)}"
+        if rename(spark, staging, target):
+            return target
+
+
 def write_version(df: DataFrame, root: str, load: str = "base") -> str:
     """Write ``df`` as the next version of the table at ``root``.
 
+    The new version remembers the names of all loads it replaces, so that a load
+    that is tried again later adds nothing. Loads appended while ``df`` was being
+    written are carried over.
+
     The data is staged in a private folder and renamed to the next free version
     number once Spark has committed it. ``df`` may read the current version: the
     new one is always a different folder.
     """
     spark = df.sparkSession
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    versions = committed_versions(spark, root)
+    replaced = f"{root}/{_version_name(versions[-1])}" if versions else None
+    loads = applied_loads(spark, replaced) if replaced else set()
     df.write.mode("errorifexists").parquet(f"{staging}/load-{load}")
-    while exists(spark, staging):
-        versions = committed_versions(spark, root)
-        target = f"{root}/{_version_name((versions[-1] if versions else 0) + 1)}"
-        if rename(spark, staging, target):
-            return target
-    raise FileNotFoundError(f"staged version {staging} disappeared before it was committed")
+    for name in loads:
+        fs, p = _jvm_path(spark, f"{staging}/{_APPLIED}/{name}")
+        fs.mkdirs(p)
+    target = publish_version(spark, staging, root)
+    for name in (applied_loads(spark, replaced) - loads) if replaced else ():
+        spark.read.schema(df.schema).parquet(f"{replaced}/load-{name}").write.parquet(f"{target}/load-{name}")
+    return target
+
+
+def applied_loads(spark: SparkSession, version: str) -> set[str]:
+    """Names of the loads a version holds or has replaced."""
+    own = {n.removeprefix("load-") for n in list_dirs(spark, version) if n.startswith("load-")}
+    return own - {"base"} | set(list_dirs(spark, f"{version}/{_APPLIED}"))
 
 
 def append_load(df: DataFrame, root: str, load: str) -> str:
     """Add ``df`` to the current version as folder ``load-<load>``.
 
     Re-running with the same ``load`` id replaces only that folder, so a retried
-    micro-batch or job does not duplicate documents.
+    micro-batch or job does not duplicate documents. A load that the current
+    version has replaced is not added again.
     """
-    target = f"{current_version_dir(df.sparkSession, root)}/load-{load}"
+    version = current_version_dir(df.sparkSession, root)
+    target = f"{version}/load-{load}"
+    if load in list_dirs(df.sparkSession, f"{version}/{_APPLIED}"):
+        return version
     df.write.mode("overwrite").parquet(target)
     return target
 

@@ -15,10 +15,6 @@ from listingkit.streaming import sinks
 
 HOURLY = StructType([StructField("hour_start", TimestampType()), StructField("changes", LongType())])
 
-# How late a change may arrive, by its client time, and still be counted in
-# its hour. Retries are recognised while their first copy is within it.
-LATENESS = "45 days"
-
 
 def utc_hour_start(ts: Column) -> Column:
     """Start of the UTC hour holding ``ts``, whatever the session time zone."""
@@ -73,16 +69,15 @@ def collection_after(spark: SparkSession, docs: DataFrame, out_root: str) -> Dat
 
 
 def start_hourly_counts(
-    changes: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None, lateness: str = LATENESS
+    changes: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Count distinct changes per UTC hour of their client time. Retries are
-    dropped by sequence number while their first copy is within the allowed
-    lateness; each batch writes its per-hour increments, and the watermark
-    keeps the retry state bounded."""
+    """Count distinct changes per UTC hour of their client time. Each
+    sequence number counts once, however late it or its retry arrives, so the
+    seen numbers are kept as state (see ``sinks.use_disk_state``); each batch
+    writes its per-hour increments."""
     firsts = (
         changes.where(F.col("changed_at").isNotNull())
-        .withWatermark("changed_at", lateness)
-        .dropDuplicatesWithinWatermark(["seq"])
+        .dropDuplicates(["seq"])
         .select(utc_hour_start(F.col("changed_at")).alias("hour_start"))
     )
 
@@ -127,6 +122,7 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_change_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.job_dir(spark, "hourly_change_counts_stream")
+    sinks.use_disk_state(spark)
     changes = stream_table(spark, folder, "doc_changes")
     with sinks.state_partitions(spark):
         sinks.finish(start_hourly_counts(changes, f"{run}/hourly", f"{run}/ck", sinks.AVAILABLE_NOW))

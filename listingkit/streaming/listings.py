@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,10 +42,12 @@ def start_bulk_load(
     listings: DataFrame, cities: DataFrame, collection_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Turn each micro-batch of listed-city rows into documents and append them
-    to the collection, one load folder per batch id."""
+    to the collection, one load folder per stream and batch. The checkpoint
+    names the stream, so a restarted one replaces its own batches only."""
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        collections.append(with_load_identity(to_documents(batch)), collection_root, f"stream-{batch_id:012d}")
+        collections.append(with_load_identity(to_documents(batch)), collection_root, f"stream-{stream}-{batch_id:012d}")
 
     w = keep_listed_cities(listings, cities).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return w.trigger(**trigger).start() if trigger else w.start()

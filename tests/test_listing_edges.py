@@ -90,15 +90,15 @@ def test_split_keeps_only_listed_cities(split):
     assert counts == {"Berlin": 5, "Paris": 1}
 
 
-def test_split_rerun_replaces_and_keeps_other_cities(spark, rows, cities, tmp_path):
+def test_split_rerun_replaces_the_whole_split(spark, rows, cities, tmp_path):
     path = str(tmp_path / "by_city")
     split_by_city(rows, cities, path)
     split_by_city(rows, cities, path)
     assert read_split(spark, path).count() == 6
-    # A rerun with only Paris rows replaces Paris and leaves Berlin alone.
-    split_by_city(rows.where(F.col("city") == "Paris"), cities, path)
-    assert read_split(spark, path).count() == 6
-    assert sorted(n for n in os.listdir(path) if n.startswith("city=")) == ["city=Berlin", "city=Paris"]
+    # Berlin has no rows any more, so its folder is gone from the newest version.
+    newest = split_by_city(rows.where(F.col("city") == "Paris"), cities, path)
+    assert {r.city for r in read_split(spark, path).collect()} == {"Paris"}
+    assert sorted(n for n in os.listdir(newest) if n.startswith("city=")) == ["city=Paris"]
 
 
 def test_city_counts_include_empty_cities(rows, cities):
@@ -117,9 +117,7 @@ TEXTS = ["", "C", "Ca", "Caf", "Cafe", "afe", "cafe", "%", "_", "0%", "é", "Caf
 LOCATIONS = ["Berlin", "Paris", "all", "berlin", "Porto", ""]
 
 
-@pytest.mark.parametrize("direct_limit", [0, 10**12], ids=["indexed", "direct"])
-def test_batch_search_equals_brute_force(spark, split, cities, monkeypatch, direct_limit):
-    monkeypatch.setattr(lookup, "DIRECT_COMPARISONS", direct_limit)
+def test_batch_search_equals_brute_force(spark, split, cities):
     reqs = [(i, t, loc) for i, (t, loc) in enumerate((t, loc) for t in TEXTS for loc in LOCATIONS)]
     df = spark.createDataFrame(reqs + reqs[:5], "request_id long, customer string, location string")
     listed = [r for r in ROWS if r[2] in CITIES and r[1] is not None]
@@ -134,16 +132,15 @@ def test_batch_search_equals_brute_force(spark, split, cities, monkeypatch, dire
 
 
 def test_gram_index_counts_names_and_rows(spark, split):
-    stats = {(r._city, r.gram): (r.names, r.copies) for r in lookup.gram_stats(lookup.name_copies(split)).collect()}
+    stats = {(r._city, r.gram): (r.names, r.copies) for r in lookup.gram_stats(lookup.NameIndex.of(split).grams).collect()}
     assert stats[("Berlin", "")] == (3, 4)
     assert stats[("Berlin", "Caf")] == (2, 3)
     assert ("Paris", "Caf") in stats and ("Paris", "%") in stats
 
 
-def test_stored_index_gives_same_hits(spark, split, cities, monkeypatch, tmp_path):
-    monkeypatch.setattr(lookup, "DIRECT_COMPARISONS", 0)
+def test_stored_index_gives_same_hits(spark, split, cities, tmp_path):
     df = spark.createDataFrame([(i, t, "all") for i, t in enumerate(TEXTS)], "request_id long, customer string, location string")
     stored = lookup.NameIndex.of(split).stored(str(tmp_path / "index"))
     got = lookup.lookup_hit_counts(df, None, cities, index=stored).collect()
     assert sorted(got) == sorted(lookup.lookup_hit_counts(df, split, cities).collect())
-    assert sorted(os.listdir(tmp_path / "index")) == ["names", "stats", "trigrams"]
+    assert sorted(os.listdir(tmp_path / "index")) == ["grams", "names"]

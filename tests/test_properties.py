@@ -65,21 +65,15 @@ CITIES = ["Oslo", "Rome"]
 @given(
     rows=st.lists(st.tuples(st.one_of(st.none(), TEXT), st.sampled_from(CITIES + ["oslo", None])), max_size=30),
     texts=st.lists(st.tuples(TEXT, st.sampled_from(CITIES + ["all", "Paris", ""])), min_size=1, max_size=10),
-    indexed=st.booleans(),
 )
-def test_name_search_matches_python(spark, rows, texts, indexed):
+def test_name_search_matches_python(spark, rows, texts):
     listings = spark.createDataFrame(
         [(f"d{i}", n, c, None, None, None, None, None, None, None) for i, (n, c) in enumerate(rows)], RESTAURANTS
     )
     split = listings.where(listings.city.isin(CITIES))
     cities = spark.createDataFrame([(c, "XX") for c in CITIES], "city string, country_code string")
     reqs = spark.createDataFrame([(i, t, loc) for i, (t, loc) in enumerate(texts)], "request_id long, customer string, location string")
-    saved = lookup.DIRECT_COMPARISONS
-    lookup.DIRECT_COMPARISONS = 0 if indexed else 10**12
-    try:
-        got = {r.request_id: r.hits for r in lookup.lookup_hit_counts(reqs, split, cities).collect()}
-    finally:
-        lookup.DIRECT_COMPARISONS = saved
+    got = {r.request_id: r.hits for r in lookup.lookup_hit_counts(reqs, split, cities).collect()}
     for i, (t, loc) in enumerate(texts):
         want = sum(1 for n, c in rows if c in CITIES and n is not None and (loc == "all" or c == loc) and t in n)
         assert got[i] == want
