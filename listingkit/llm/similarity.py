@@ -11,8 +11,9 @@ dropped, and exact set comparison decides on the rest.
 Equal sets are merged before the search. Links inside a large group of near copies
 are not listed, since one link joins two components: every member is first compared
 with a common partner of its blocks. Components that are still apart are searched with
-the tree, which proposes the most similar pairs between any two of them, and more
-pairs in the next round if those fail, until all have been tried.
+the tree, which proposes the most similar partners of each one. The first rounds search
+one block of each member, which joins most components; then all blocks that still hold
+several are searched, with more proposals each time, until all pairs have been tried.
 """
 
 from __future__ import annotations
@@ -31,10 +32,13 @@ from listingkit.operators.groups import connected_groups
 WORDS = 4
 PERCENT = 85
 # Coordinates of the count vectors, and texts in a leaf of the tree.
-DIMENSIONS = 256
+DIMENSIONS = 512
 LEAF = 16
+# Rounds that search one block of each member before all are searched.
+SHORT_ROUNDS = 1
+# Block members that one call of the search receives; a larger block comes whole.
+SEARCHED_TOGETHER = 20_000
 _STEP = 1.25
-_SPARE = 0.15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -82,14 +86,17 @@ class _Groups:
         while top < n:
             top = grow(top)
         tops = [top, grow(top)] if n * 100 // self.percent > top else [top]
-        return [(d + 1 + int(d * _SPARE), d) for d in map(self.most_differences, tops)]
+        # Spare groups make up for those with too few shingles to be keys; the lower the
+        # similarity, the more groups are needed and the fewer shingles each one has.
+        spare = 0.15 if self.percent >= 85 else 0.4
+        return [(d + 1 + int(d * spare), d) for d in map(self.most_differences, tops)]
 
 
 def block_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of the blocks a text belongs to: one per class and group of its shingles.
 
-    Groups of fewer than two shingles say little and are left out, as long as more
-    groups remain than linked texts can differ in.
+    Groups of few shingles may be equal by chance and are left out, as long as more
+    groups remain than linked texts can differ in: one of those is equal in both.
     """
     keys = []
     for groups, differences in _Groups(percent).of(len(shingles)):
@@ -101,8 +108,9 @@ def block_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         content = sums[ends] - sums[ends - counts]
         number = np.arange(groups, dtype=np.uint64)
         key = _mixed(content + _mixed(number + np.uint64(groups << 20) + _MIX))
-        full = counts >= 2
-        keys.append(key[full] if full.sum() > differences else key)
+        # The largest least count that leaves more groups than linked texts differ in.
+        least = next(c for c in (3, 2, 1, 0) if (counts >= c).sum() > differences)
+        keys.append(key[counts >= least])
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 
@@ -150,19 +158,20 @@ def tree_pairs(points: np.ndarray, labels: np.ndarray, percent: int = PERCENT) -
 
 
 def likeliest_pairs(points: np.ndarray, labels: np.ndarray, percent: int, width: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The ``width`` most similar pairs of :func:`tree_pairs` between any two labels,
-    and whether there are more."""
-    names, code = np.unique(labels, return_inverse=True)
+    """The pairs of :func:`tree_pairs` that are among the ``width`` most similar ones of
+    either label, and whether there are others."""
+    code = np.unique(labels, return_inverse=True)[1]
     kept, more = [np.zeros(0, dtype=np.int64)] * 3, False
 
     def shorten(parts: list) -> tuple[list, bool]:
         a, b, score = (np.concatenate(c) for c in zip(*parts))
-        key = np.minimum(code[a], code[b]) * len(names) + np.maximum(code[a], code[b])
-        order = np.lexsort((b, a, -score, key))
-        starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-        place = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
-        own = order[place < width]
-        return [a[own], b[own], score[own]], len(own) < len(order)
+        best = np.zeros(len(a), dtype=bool)
+        for end in (code[a], code[b]) if len(a) else ():
+            order = np.lexsort((b, a, -score, end))
+            starts = np.flatnonzero(np.diff(end[order], prepend=-1))
+            place = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+            best[order[place < width]] = True
+        return [a[best], b[best], score[best]], not best.all()
 
     waiting = 0
     parts = [kept]
@@ -270,16 +279,18 @@ def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     met = stored(blocks.select("node").distinct(), "shingle_met")
     groups = stored(_components(met, links), "shingle_groups")
 
-    tested, width, more = pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), 2, True
+    tested, width, rounds, more = pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), 2, 0, True
     while more:
-        found = stored(_apart(blocks, groups, docs, nodes, words, percent, width), "shingle_found")
-        more = found.where("more").limit(1).count() > 0
+        short = rounds < SHORT_ROUNDS
+        found = stored(_apart(blocks, groups, docs, nodes, words, percent, width, short), "shingle_found")
+        more = short or found.where("more").limit(1).count() > 0
         pairs = stored(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "shingle_pairs")
         if pairs.limit(1).count():
             links = stored(links.unionByName(_linked(pairs, docs, nodes, words, percent)), "shingle_links")
             groups = stored(_components(met, links), "shingle_groups")
             tested = tested.unionByName(pairs)
-        width *= 16
+        rounds += 1
+        width *= 64
     named = nodes.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
     least = named.groupBy("group_id").agg(F.min("least").alias("component_id"))
     ids = named.join(least, "group_id").select("node", "component_id")
@@ -293,14 +304,18 @@ def _by_key():
     return Window.partitionBy("key")
 
 
-def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int, width: int) -> DataFrame:
-    """(a, b, more): pairs a < b of a block, the likeliest between any two components;
-    ``more`` where the block has others."""
+def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int, width: int, short: bool) -> DataFrame:
+    """(a, b, more): pairs a < b of a block, the likeliest of each component; ``more``
+    where the block has others. ``short``: only the largest block of each member."""
     labelled = blocks.select("key", "node").join(groups, "node")
     members = [F.min("group_id").alias("lo"), F.max("group_id").alias("hi"), F.bit_xor("node").alias("x"), F.count("*").alias("n")]
     split = labelled.groupBy("key").agg(*members).where("lo < hi")
     # Blocks of equal members would be searched again and again; one of them stands for all.
-    split = split.groupBy("lo", "hi", "x", "n").agg(F.min("key").alias("key")).select("key")
+    split = split.groupBy("lo", "hi", "x", "n").agg(F.min("key").alias("key")).select("key", "n")
+    if short:
+        largest = labelled.join(split, "key").groupBy("node").agg(F.max_by("key", F.struct("n", "key")).alias("key"))
+        split = largest.select("key").distinct()
+    split = split.select("key")
     open_ = stored(labelled.join(split, "key"), "shingle_open_blocks")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -311,13 +326,28 @@ def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFra
     wanted = stored(nodes.join(open_.select("node").distinct(), "node", "left_semi"), "shingle_open_nodes")
     points = _texts_of(docs, wanted).mapInPandas(count, "node long, point binary").dropDuplicates(["node"])
 
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack([np.frombuffer(p, dtype=np.uint32) for p in block["point"]]).astype(np.int32)
-        a, b, more = likeliest_pairs(points, block["group_id"].to_numpy(), percent, width)
-        ends = np.sort(np.stack([block["node"].to_numpy()[a], block["node"].to_numpy()[b]], axis=1), axis=1)
-        return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1], "more": more})
-
-    return open_.join(points, "node").groupBy("key").applyInPandas(search, "a long, b long, more boolean")
+    def search(members: pd.DataFrame) -> pd.DataFrame:
+        members = members.sort_values("key", kind="stable")
+        node, label = members["node"].to_numpy(), members["group_id"].to_numpy()
+        points = np.frombuffer(b"".join(members["point"]), dtype=np.uint32).reshape(len(members), -1).view(np.int32)
+        starts = np.flatnonzero(np.diff(members["key"].to_numpy(), prepend=members["key"].iloc[0] - 1))
+        sizes = np.diff(starts, append=len(members))
+        # Most blocks are pairs: those are bounded all at once.
+        x = starts[sizes == 2]
+        x = x[label[x] != label[x + 1]]
+        overlap, both = np.minimum(points[x], points[x + 1]).sum(axis=1), points[x].sum(axis=1) + points[x + 1].sum(axis=1)
+        x = x[(100 + percent) * overlap >= percent * both]
+        left, right, more = [x], [x + 1], [np.zeros(len(x), dtype=bool)]
+        for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
+            a, b, others = likeliest_pairs(points[start : start + size], label[start : start + size], percent, width)
+            left.append(a + start)
+            right.append(b + start)
+            more.append(np.full(len(a), others))
+        ends = np.sort(np.stack([node[np.concatenate(left)], node[np.concatenate(right)]], axis=1), axis=1)
+        return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1], "more": np.concatenate(more)})
+
+    calls = F.pmod(F.xxhash64("key"), F.lit(open_.count() // SEARCHED_TOGETHER + 1)).alias("call")
+    return open_.join(points, "node").groupBy(calls).applyInPandas(search, "a long, b long, more boolean").distinct()
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
