@@ -24,7 +24,7 @@ UNKNOWN = "und"
 BITS = 13
 SIZES = range(2, 5)
 # Documents sampled per language to fit idf weights and centroids.
-PER_LANGUAGE = 400
+PER_LANGUAGE = 200
 CENTROIDS = 4
 # Rejected below this share of the median similarity of sample texts of its length.
 NEAREST_SHARE = 0.4
@@ -90,9 +90,10 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, centroids:
     rows = sample.mapInPandas(featurise, "label string, size int, vector binary").orderBy("label", "vector").toPandas()
     if rows.empty:
         return None
-    vectors = np.stack([np.frombuffer(v, dtype=np.float16) for v in rows["vector"]]).astype(np.float32)
-    idf = np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    vectors = _unit(vectors * idf)
+    vectors = np.frombuffer(b"".join(rows.pop("vector")), dtype=np.float16).reshape(len(rows), -1).astype(np.float32)
+    idf = np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))).astype(np.float32) + np.float32(0.1)
+    vectors *= idf  # in place: these are the largest arrays on the driver
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     names, centres = [], []
     for language in sorted(set(rows["label"])):
         own = _cluster(vectors[(rows["label"] == language).to_numpy()], centroids)
