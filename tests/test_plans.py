@@ -84,5 +84,6 @@ def test_scan_pushes_filters(spark, folder):
 def test_indexed_word_search_filters_the_index_scan(spark, folder):
     df = search_jobs.search_term_indexed(spark, folder)
     p = plan(df)
-    assert "EqualTo(term,cafe)" in p and "ReadSchema: struct<term:string,doc_id:string>" in p
+    assert "EqualTo(term,cafe)" in p and "ReadSchema: struct<term:string,doc_id:string,name:string>" in p
+    assert p.count("FileScan") == 1 and "hotel_docs" not in p  # the index alone answers
     assert sorted(df.collect()) == sorted(search_jobs.search_term(spark, folder).collect())
