@@ -36,8 +36,9 @@ DIMENSIONS = 512
 LEAF = 16
 # Rounds that search one block of each member before all are searched.
 SHORT_ROUNDS = 1
-# Block members that one call of the search receives; a larger block comes whole.
-SEARCHED_TOGETHER = 20_000
+# Block members that one call of the search receives; a larger block comes whole. Small
+# enough to spread the search over all cores, large enough for few calls.
+SEARCHED_TOGETHER = 2_000
 _STEP = 1.25
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xBF58476D1CE4E5B9)
