@@ -36,9 +36,12 @@ DIMENSIONS = 512
 LEAF = 16
 # Rounds that search one block of each member before all are searched.
 SHORT_ROUNDS = 1
-# Block members that one call of the search receives; a larger block comes whole. Small
-# enough to spread the search over all cores, large enough for few calls.
+# Block members that one call of the search receives. Small enough to spread the search
+# over all cores, large enough for few calls.
 SEARCHED_TOGETHER = 2_000
+# Members of one block that are searched together. A larger block is cut into parts of
+# this size, and its parts meet in pairs.
+PART = 10_000
 _STEP = 1.25
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -123,22 +126,28 @@ def tree_pairs(points: np.ndarray, labels: np.ndarray, percent: int = PERCENT) -
     """Index pairs with different labels whose count vectors allow a link, and the
     similarity that the vectors allow, as arrays.
 
-    A packed R-tree: points sorted by size fill the leaves, and every two nodes share
-    a parent. A node keeps its greatest coordinates and its least size. Two nodes are
-    opened only if their summed minima reach the overlap that their sizes need.
+    A packed R-tree: points sorted by size fill the leaves, those of a common label
+    together, and every two nodes share a parent. A node keeps its greatest coordinates,
+    its least size and its range of labels. Two nodes are opened only if their summed
+    minima reach the overlap that their sizes need and they hold different labels.
     """
-    order = np.argsort(points.sum(axis=1), kind="stable")
-    boxes = [np.stack([points[order[i : i + LEAF]].max(axis=0) for i in range(0, len(order), LEAF)])]
-    least = [np.array([points[order[i]].sum() for i in range(0, len(order), LEAF)])]
+    code, members = np.unique(labels, return_inverse=True, return_counts=True)[1:]
+    size = points.sum(axis=1)
+    order = np.lexsort((size, np.where(members[code] >= LEAF, code, -1)))
+    starts = np.arange(0, len(order), LEAF)
+    boxes, least = [np.maximum.reduceat(points[order], starts)], [np.minimum.reduceat(size[order], starts)]
+    low, high = [np.minimum.reduceat(code[order], starts)], [np.maximum.reduceat(code[order], starts)]
     while len(boxes[-1]) > 1:
-        b, s = boxes[-1], least[-1]
-        boxes.append(np.stack([b[i : i + 2].max(axis=0) for i in range(0, len(b), 2)]))
-        least.append(s[::2])
+        twos = np.arange(0, len(boxes[-1]), 2)
+        for levels, of in ((boxes, np.maximum), (least, np.minimum), (low, np.minimum), (high, np.maximum)):
+            levels.append(of.reduceat(levels[-1], twos))
     # Overlap o of sizes a, b links when 100 * o >= percent * (a + b - o).
     possible = lambda overlap, sizes: (100 + percent) * overlap >= percent * sizes
     stack = [(len(boxes) - 1, 0, 0)]
     while stack:
         level, i, j = stack.pop()
+        if min(low[level][i], low[level][j]) == max(high[level][i], high[level][j]):
+            continue
         if not possible(np.minimum(boxes[level][i], boxes[level][j]).sum(), least[level][i] + least[level][j]):
             continue
         if level:
@@ -152,7 +161,7 @@ def tree_pairs(points: np.ndarray, labels: np.ndarray, percent: int = PERCENT) -
             apart = np.triu(apart)
         if apart.any():
             overlap = np.minimum(points[left][:, None], points[right][None]).sum(axis=2)
-            sizes = points[left].sum(axis=1)[:, None] + points[right].sum(axis=1)[None]
+            sizes = size[left][:, None] + size[right][None]
             a, b = np.nonzero(possible(overlap, sizes) & apart)
             if len(a):
                 yield left[a], right[b], overlap[a, b] / (sizes[a, b] - overlap[a, b])
@@ -248,6 +257,16 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return connected_groups(nodes.select("node"), ends.distinct(), "node")
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after new links: only the groups that these touch form the new graph."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("group_id").alias(f"{end}_group"))
+    ends = links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
+    ends = stored(ends.where("a <> b").distinct(), "shingle_group_links")
+    touched = ends.select(F.col("a").alias("node")).union(ends.select("b")).distinct()
+    roots = _components(touched, ends).select(F.col("node").alias("group_id"), F.col("group_id").alias("root"))
+    return groups.join(roots, "group_id", "left").select("node", F.coalesce("root", "group_id").alias("group_id"))
+
+
 def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, text_key, n_shingles, component_id) for every row of ``docs``.
 
@@ -287,8 +306,8 @@ def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         more = short or found.where("more").limit(1).count() > 0
         pairs = stored(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "shingle_pairs")
         if pairs.limit(1).count():
-            links = stored(links.unionByName(_linked(pairs, docs, nodes, words, percent)), "shingle_links")
-            groups = stored(_components(met, links), "shingle_groups")
+            links = stored(_linked(pairs, docs, nodes, words, percent), "shingle_links")
+            groups = stored(_merged(groups, links), "shingle_groups")
             tested = tested.unionByName(pairs)
         rounds += 1
         width *= 64
@@ -305,6 +324,26 @@ def _by_key():
     return Window.partitionBy("key")
 
 
+def _in_parts(members: DataFrame, part: int = PART) -> DataFrame:
+    """``members`` (key, node, group_id, n, lo) with large blocks as several: one for each
+    pair of their parts that may hold different groups.
+
+    Most members of a large block belong to its first group ``lo``. Its parts meet those
+    of the others, but not each other.
+    """
+    first = F.col("group_id") == F.col("lo")
+    large = members.where(F.col("n") > part).groupBy("key").agg(F.count_if(~first).alias("others"))
+    parts = lambda rows: F.ceil(rows / part).cast("long")
+    cut = members.where(F.col("n") > part).join(large, "key")
+    cut = cut.withColumn("m", parts(F.col("n") - F.col("others"))).withColumn("o", parts(F.col("others")))
+    # Parts 0 to m - 1 are of the first group, m to m + o - 1 of the others.
+    own = F.when(first, F.pmod(F.xxhash64("node"), "m")).otherwise(F.col("m") + F.pmod(F.xxhash64("node"), "o"))
+    met = F.when(first, F.sequence("m", F.col("m") + F.col("o") - 1)).otherwise(F.sequence(F.lit(0).cast("long"), F.col("m") + F.col("o") - 1))
+    pair = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    cut = cut.withColumn("own", own).withColumn("other", F.explode(met)).withColumn("key", pair)
+    return members.where(F.col("n") <= part).unionByName(cut.select(members.columns))
+
+
 def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int, width: int, short: bool) -> DataFrame:
     """(a, b, more): pairs a < b of a block, the likeliest of each component; ``more``
     where the block has others. ``short``: only the largest block of each member."""
@@ -312,11 +351,10 @@ def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFra
     members = [F.min("group_id").alias("lo"), F.max("group_id").alias("hi"), F.bit_xor("node").alias("x"), F.count("*").alias("n")]
     split = labelled.groupBy("key").agg(*members).where("lo < hi")
     # Blocks of equal members would be searched again and again; one of them stands for all.
-    split = split.groupBy("lo", "hi", "x", "n").agg(F.min("key").alias("key")).select("key", "n")
+    split = split.groupBy("lo", "hi", "x", "n").agg(F.min("key").alias("key")).select("key", "n", "lo")
     if short:
         largest = labelled.join(split, "key").groupBy("node").agg(F.max_by("key", F.struct("n", "key")).alias("key"))
-        split = largest.select("key").distinct()
-    split = split.select("key")
+        split = split.join(largest.select("key").distinct(), "key", "left_semi")
     open_ = stored(labelled.join(split, "key"), "shingle_open_blocks")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -347,8 +385,9 @@ def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFra
         ends = np.sort(np.stack([node[np.concatenate(left)], node[np.concatenate(right)]], axis=1), axis=1)
         return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1], "more": np.concatenate(more)})
 
-    calls = F.pmod(F.xxhash64("key"), F.lit(open_.count() // SEARCHED_TOGETHER + 1)).alias("call")
-    return open_.join(points, "node").groupBy(calls).applyInPandas(search, "a long, b long, more boolean").distinct()
+    calls = F.pmod(F.xxhash64("key"), F.lit(open_.count() // SEARCHED_TOGETHER + 1))
+    calls = F.when(F.col("n") > PART, F.col("key")).otherwise(calls).alias("call")
+    return _in_parts(open_).join(points, "node").groupBy(calls).applyInPandas(search, "a long, b long, more boolean").distinct()
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -93,6 +93,29 @@ def test_tree_keeps_every_pair_that_could_link():
     assert len(found) < 150 * 149 / 4
 
 
+def test_parts_of_large_blocks_meet(spark):
+    # Block 1 has 60 members of its first group and 25 of others, block 2 is small.
+    rows = [(1, i, 0 if i < 60 else i, 85, 0) for i in range(85)] + [(2, 100 + i, 100 + i, 3, 100) for i in range(3)]
+    members = spark.createDataFrame(rows, "key long, node long, group_id long, n long, lo long")
+    met, sizes = set(), []
+    blocks = {}
+    for r in similarity._in_parts(members, 10).collect():
+        blocks.setdefault(r["key"], []).append((r["node"], r["group_id"]))
+    for block in blocks.values():
+        sizes.append(len(block))
+        met |= {(a, b) for a, g in block for b, h in block if a < b and g != h}
+    assert met == {(a, b) for _, a, g, *_ in rows[:85] for _, b, h, *_ in rows[:85] if a < b and g != h} | {(100, 101), (100, 102), (101, 102)}
+    assert max(sizes) < 45
+
+
+def test_large_blocks_are_searched_in_parts(documents, monkeypatch):
+    monkeypatch.setattr(similarity._in_parts, "__defaults__", (7,))
+    monkeypatch.setattr(similarity, "PART", 7)
+    rows = list(enumerate(noisy_copies(3, 200)))
+    got = similarity.jaccard_groups(documents(rows))
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got.collect()) == brute_force(rows, 4, 85)
+
+
 def test_one_copy_stays(documents):
     text = " ".join(f"word{i}" for i in range(80))
     docs = documents([(5, text), (2, text), (2, text), (9, text + " more"), (4, "other text"), (6, None), (6, None), (7, "")])
