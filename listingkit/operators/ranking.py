@@ -26,8 +26,8 @@ K1 = 1.2
 B = 0.75
 SCORE_DECIMALS = 6
 DEFAULT_PAGE = 10
-# Parts in which the postings of one term are ranked first.
-TERM_BUCKETS = 64
+# Parts in which the documents of one group of equal scores are ranked first.
+GROUP_BUCKETS = 64
 
 
 def doc_tokens(docs: DataFrame, key: str = "doc_id", field: str = "name") -> DataFrame:
@@ -139,37 +139,14 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(arr: Column) -> Column:
-    """All (a, b) with a < b from an array of distinct strings."""
-    nested = F.transform(arr, lambda a: F.transform(arr, lambda b: F.when(a < b, F.struct(a.alias("a"), b.alias("b")))))
-    return F.filter(F.flatten(nested), lambda x: x.isNotNull())
-
-
-def _asked_postings(qterms: DataFrame, index: DataFrame) -> DataFrame:
-    """Postings of the terms some query asks for, with the term's df."""
-    p = index.join(qterms.select("term").distinct(), "term", "left_semi")
-    # Counting tf (never null) keeps both uses of p on one plan.
-    dfs = p.groupBy("term").agg(F.count("tf").alias("df"))
-    return p.join(dfs, "term")
-
-
-def _multi_term_docs(qterms: DataFrame, asked: DataFrame, key: str) -> DataFrame:
-    """(query, key, j): documents holding j >= 2 of the query's terms.
-
-    Found by joining term pairs: each document lists the pairs of asked terms
-    it holds (few per name), each query the pairs of its terms, so no
-    (query, document) pair is formed for a document holding just one of them.
-    """
-    doc_pairs = (
-        asked.groupBy(key)
-        .agg(F.array_sort(F.collect_set("term")).alias("ts"))
-        .where(F.size("ts") >= 2)
-        .select(key, F.explode(_pairs(F.col("ts"))).alias("pr"))
-    )
-    query_pairs = qterms.select("query").distinct().select("query", F.explode(_pairs(F.col("query"))).alias("pr"))
-    pairs = query_pairs.join(doc_pairs, "pr").groupBy("query", key).agg(F.count(F.lit(1)).alias("np"))
-    # A document holding j of the query's terms matches j(j-1)/2 pairs.
-    return pairs.select("query", key, ((F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("np"))) / 2).cast("long").alias("j"))
+def _alike(qterms: DataFrame, index: DataFrame, key: str, counted: bool) -> DataFrame:
+    """(key, alike): each document with an asked word and what its scores depend on: its
+    asked words and, if ``counted``, their counts and its length."""
+    asked = index.join(qterms.select("term").distinct(), "term", "left_semi")
+    if not counted:
+        return asked.groupBy(key).agg(F.array_sort(F.collect_set("term")).alias("alike"))
+    words = F.array_sort(F.collect_list(F.struct("term", "tf")))
+    return asked.groupBy(key).agg(F.struct(F.max("dl").alias("dl"), words.alias("words")).alias("alike"))
 
 
 def ranked_hits(
@@ -183,46 +160,46 @@ def ranked_hits(
     """For every distinct request: its first ``page`` hits by score, then key.
     Columns: request_id, hit_rank (1 is best), key, score.
 
-    Exact top-k without scoring every document that holds a query term. Term
-    contributions are positive and rounding keeps order, so a document that
-    holds only one of a query's terms can be among the query's first k only if
-    it is among the first k of that term alone (by rounded contribution, then
-    key). Candidates are therefore each term's first k, computed once per term
-    with a group limit applied before the shuffle, plus the documents holding
-    two or more of the query's terms (``_multi_term_docs``). Only candidates are
-    scored in full. A stored ``index`` (``postings``) and ``stats``
-    (``collection_stats``) replace the scan of ``docs``.
+    A query never meets single documents until its page is known. Documents with the
+    same asked words, counts and length have equal scores for every query; they form a
+    group, and queries score groups. A group matters to a query while fewer documents
+    than its page holds score higher; only the first documents of such groups are
+    looked up. A stored ``index`` (``postings``) and ``stats`` (``collection_stats``)
+    replace the scan of ``docs``.
     """
     queries = request_queries(requests)
     index = index if index is not None else postings(docs, key, field)
     n_docs, avgdl = _stats_scalar(docs, field, stats)
     qterms = _query_terms(queries)
-    asked = _asked_postings(qterms, index)
-    contrib = asked.select(
-        "term", key, bm25(F.col("tf"), F.col("df"), F.col("dl"), n_docs, avgdl).alias("s")
-    )
-    max_page = queries.agg(F.max("page")).first()[0] or 0
-    term_k = qterms.groupBy("term").agg(F.max("k").alias("tk"))
-    # First within buckets of a term, so that a common term's postings are never
-    # ranked by one task however long the asked pages are.
-    best = [F.round("s", SCORE_DECIMALS).desc(), F.col(key).asc()]
-    bucket = F.pmod(F.xxhash64(key), F.lit(TERM_BUCKETS))
-    limited = contrib.join(term_k, "term").withColumn("b", bucket)
-    for parts in (["term", "b"], ["term"]):
-        rank = F.row_number().over(Window.partitionBy(*parts).orderBy(*best))
-        limited = limited.withColumn("tr", rank).where((F.col("tr") <= F.col("tk")) & (F.col("tr") <= F.lit(max_page)))
-    term_top = limited.select("term", key, "tr")
-    single = qterms.join(term_top, "term").where(F.col("tr") <= F.col("k")).select("query", key)
-    multi = _multi_term_docs(qterms, asked, key).select("query", key)
-    candidates = single.unionByName(multi).distinct()
+    members = _alike(qterms, index, key, counted=True)
+    groups = members.groupBy("alike").agg(F.count(F.lit(1)).alias("n"))
+    words = groups.select("alike", "n", F.explode("alike.words").alias("w")).select("alike", "n", "w.term", "w.tf")
+    dfs = words.groupBy("term").agg(F.sum("n").alias("df"))
+    score = bm25(F.col("tf"), F.col("df"), F.col("alike.dl"), n_docs, avgdl)
     scored = (
-        candidates.join(qterms.select("query", "term"), "query")
-        .join(contrib, ["term", key])
-        .groupBy("query", key)
+        words.join(dfs, "term")
+        .select("alike", "n", "term", score.alias("s"))
+        .join(qterms, "term")
+        .groupBy("query", "k", "alike", "n")
         .agg(F.round(F.sum("s"), SCORE_DECIMALS).alias("score"))
     )
+    # Documents up to and including this score, less those of this score.
+    higher = F.sum("n").over(Window.partitionBy("query").orderBy(F.col("score").desc()))
+    higher = higher - F.sum("n").over(Window.partitionBy("query", "score"))
+    best = scored.withColumn("places", F.col("k") - higher).where("places > 0").select("query", "k", "alike", "score", "places")
+    # First within buckets of a group, so that a large group is never ranked by one task
+    # however long the asked pages are.
+    max_page = queries.agg(F.max("page")).first()[0] or 0
+    first = lambda df, *parts: df.withColumn("r", F.row_number().over(Window.partitionBy(*parts).orderBy(key))).where(F.col("r") <= F.lit(max_page))
+    firsts = first(members.withColumn("b", F.pmod(F.xxhash64(key), F.lit(GROUP_BUCKETS))), "alike", "b")
+    firsts = first(firsts.join(best.select("alike").distinct(), "alike", "left_semi"), "alike")
     by_query = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col(key).asc())
-    top = scored.withColumn("hit_rank", F.row_number().over(by_query)).where(F.col("hit_rank") <= F.lit(max_page))
+    top = (
+        best.join(firsts.select("alike", key, "r"), "alike")
+        .where(F.col("r") <= F.col("places"))
+        .select("query", key, "score", F.row_number().over(by_query).alias("hit_rank"))
+        .where(F.col("hit_rank") <= F.lit(max_page))
+    )
     return (
         queries.where(F.col("page") > 0)
         .join(top, "query")
@@ -241,22 +218,18 @@ def hit_counts(
     """Per distinct request: hits (documents with at least one query term) and
     returned (the smaller of hits and the page size).
 
-    hits = sum of the query terms' df minus (j - 1) for every document holding
-    j >= 2 of them, so no (query, document) pair is formed for documents that
-    hold a single query term.
+    Documents are counted per set of asked words, and queries meet those sets.
     """
     queries = request_queries(requests)
     index = index if index is not None else postings(docs, key, field)
     terms = queries.where(F.size("query") > 0).select("query").distinct().select(
         "query", F.explode("query").alias("term")
     )
-    asked = _asked_postings(terms.withColumn("k", F.lit(0)), index)
-    dfs = asked.select("term", "df").distinct()
-    sum_df = terms.join(dfs, "term").groupBy("query").agg(F.sum("df").alias("sdf"))
-    overlap = _multi_term_docs(terms, asked, key).groupBy("query").agg(F.sum(F.col("j") - 1).alias("extra"))
-    per_query = sum_df.join(overlap, "query", "left").select(
-        "query", (F.col("sdf") - F.coalesce(F.col("extra"), F.lit(0))).alias("hits")
-    )
+    sets = _alike(terms, index, key, counted=False).groupBy("alike").agg(F.count(F.lit(1)).alias("n"))
+    met = sets.select("alike", "n", F.explode("alike").alias("term")).join(terms, "term")
+    # A set counts once for a query, by the first word that they share.
+    once = met.where(F.col("term") == F.array_intersect("alike", "query")[0])
+    per_query = once.groupBy("query").agg(F.sum("n").alias("hits"))
     return queries.join(per_query, "query", "left").select(
         "request_id",
         F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits"),
