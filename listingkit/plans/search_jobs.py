@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,15 @@ def search_term(spark: SparkSession, folder: str, term: str = "cafe") -> DataFra
 SEARCH_TERM_SQL = f"SELECT doc_id, name FROM hotel_docs WHERE list_contains({T}, 'cafe')"
 
 
-def search_boolean(spark: SparkSession, folder: str) -> DataFrame:
-    """Names with the word cafe or bistro and without the word bar."""
-    return _id_name(search.search_boolean(_docs(spark, folder), "name", any_of=("cafe", "bistro"), none_of=("bar",)))
+def search_boolean(
+    spark: SparkSession,
+    folder: str,
+    all_of: Sequence[str] = (),
+    any_of: Sequence[str] = ("cafe", "bistro"),
+    none_of: Sequence[str] = ("bar",),
+) -> DataFrame:
+    """Names with all, any and none of the given words."""
+    return _id_name(search.search_boolean(_docs(spark, folder), "name", all_of, any_of, none_of))
 
 
 SEARCH_BOOLEAN_SQL = f"""SELECT doc_id, name FROM hotel_docs
@@ -148,9 +155,9 @@ FROM (SELECT len({T}) AS dl FROM hotel_docs) WHERE dl > 0
 """
 
 
-def search_ranked(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 10 by BM25 for the words cafe and kitchen."""
-    return ranking.search_ranked(_docs(spark, folder), ["cafe", "kitchen"], 10)
+def search_ranked(spark: SparkSession, folder: str, words: Sequence[str] = ("cafe", "kitchen"), rows: int = 10) -> DataFrame:
+    """First ``rows`` documents by BM25 for ``words``."""
+    return ranking.search_ranked(_docs(spark, folder), words, rows)
 
 
 def _ranked_sql(weights: dict[str, float]) -> str:
@@ -173,9 +180,15 @@ SELECT doc_id, score FROM s ORDER BY score DESC, doc_id LIMIT 10
 SEARCH_RANKED_SQL = _ranked_sql({"cafe": 1.0, "kitchen": 1.0})
 
 
-def search_ranked_boosted(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 10 by BM25 with weight 2.0 for cafe and 0.5 for kitchen."""
-    return ranking.search_ranked(_docs(spark, folder), {"cafe": 2.0, "kitchen": 0.5}, 10)
+def search_ranked_boosted(
+    spark: SparkSession,
+    folder: str,
+    words: Sequence[str] = ("cafe", "kitchen"),
+    weights: Sequence[float] = (2.0, 0.5),
+    rows: int = 10,
+) -> DataFrame:
+    """First ``rows`` documents by BM25 with a weight for each word."""
+    return ranking.search_ranked(_docs(spark, folder), dict(zip(words, weights, strict=True)), rows)
 
 
 SEARCH_RANKED_BOOSTED_SQL = _ranked_sql({"cafe": 2.0, "kitchen": 0.5})

@@ -1,19 +1,44 @@
-"""The command-line runner finds the jobs and runs one."""
+"""The command-line runner finds the jobs, reads their parameters and runs one."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from listingkit.__main__ import jobs, main
+import pytest
+
+from listingkit.__main__ import jobs, main, parameters
+from listingkit.plans import search_jobs
 
 
 def test_jobs_are_found():
+    assert {"find_in_location", "batch_ranked_search", "stream_apply_changes", "bulk_load_city"} <= set(jobs())
+
+
+def test_parameters_take_the_kind_of_their_defaults():
     found = jobs()
-    assert {"find_in_location", "batch_ranked_search", "stream_apply_changes"} <= set(found)
-    assert "bulk_load_city" not in found  # needs a collection path
+    assert parameters(found["search_near"], ["a=old", "distance=3"]) == {"a": "old", "distance": 3}
+    assert parameters(found["search_rating_range"], ["lo=3.5"]) == {"lo": 3.5}
+    assert parameters(found["search_boolean"], ["any_of=", "all_of=noodle,house"]) == {"any_of": (), "all_of": ("noodle", "house")}
+    assert parameters(found["search_ranked_boosted"], ["weights=1,2.5"]) == {"weights": (1.0, 2.5)}
+    assert parameters(found["find_everywhere"], ["text=a=b"]) == {"text": "a=b"}
+    when = parameters(found["collection_as_of_time"], ["when=2026-03-01"])["when"]
+    assert when == dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+
+@pytest.mark.parametrize("settings", [["colour=red"], ["text"]])
+def test_unknown_parameters_are_refused(settings):
+    with pytest.raises(SystemExit):
+        main(["find_in_location", "/nowhere", "--set", *settings])
+
+
+def test_missing_parameters_are_refused():
+    with pytest.raises(SystemExit):
+        main(["change_stored_documents", "/nowhere"])
 
 
 def test_runs_one_job_to_parquet(spark, data_dir, tmp_path):
-    out = str(tmp_path / "labels")
-    main(["find_in_location", os.path.join(data_dir, "sf0.001"), "--out", out])
-    assert spark.read.parquet(out).columns == ["label"]
+    folder, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "hits")
+    main(["search_boolean", folder, "--set", "any_of=noodle", "--set", "none_of=", "--out", out])
+    got = sorted(spark.read.parquet(out).collect())
+    assert got and got == sorted(search_jobs.search_term(spark, folder, "noodle").collect())

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from listingkit.operators import mutations, search
+from listingkit.plans import collection_jobs
 from listingkit.sources import collections
 from listingkit.sources.tables import CORE_DOCS, DOC_CHANGES
 
@@ -93,3 +96,15 @@ def test_temp_view_and_cached_scan(spark):
     assert spark.sql("SELECT count(*) AS n FROM docs_view WHERE age = '40'").first().n == 1
     assert docs.storageLevel.useDisk
     docs.unpersist()
+
+
+def test_stored_collection_keeps_changes_and_deletes(spark, data_dir, tmp_path):
+    folder, collection = os.path.join(data_dir, "sf0.001"), str(tmp_path / "people")
+    changed = collection_jobs.change_stored_documents(spark, folder, collection)
+    expected = sorted(collection_jobs.apply_change_log(spark, folder).collect(), key=str)
+    assert sorted(changed.collect(), key=str) == expected
+    collection_jobs.delete_stored_documents(spark, folder, collection, "age", "46")
+    # Read anew from its folder, as a later session would.
+    later = collections.read(spark.newSession(), collection, CORE_DOCS).collect()
+    assert sorted(later, key=str) == [r for r in expected if r["age"] != "46"]
+    assert len(later) < len(expected)
