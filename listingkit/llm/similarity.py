@@ -268,19 +268,18 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, text_key, n_shingles, component_id) for every row of ``docs``.
+    """(doc_id, text_key, n_shingles, component_id, leads) for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links reach, the row's own included.
+    ``leads`` is true for one text of each component, which has that id: ids may be
+    missing or shared by unlinked texts, so they can't tell components apart.
     Texts without words have no shingles and stand alone. Null ids are kept; a
     component of null ids only has a null id. Repeated rows are repeated in the
     result; other columns are ignored; an empty table gives an empty result.
     """
     rows = stored(_summarise(docs, words), "shingle_summaries")
-    one = F.min(F.struct("text_key", "doc_id")).alias("one")
-    nodes = stored(
-        rows.where("node is not null").groupBy("node").agg(one, F.min("doc_id").alias("least")).select("node", "one.text_key", "one.doc_id", "least"),
-        "shingle_nodes",
-    )
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("least")
+    nodes = stored(rows.where("node is not null").groupBy("node").agg(least).select("node", "least.text_key", "least.doc_id"), "shingle_nodes")
 
     def blocks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -312,10 +311,12 @@ def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         rounds += 1
         width *= 64
     named = nodes.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
-    least = named.groupBy("group_id").agg(F.min("least").alias("component_id"))
-    ids = named.join(least, "group_id").select("node", "component_id")
+    ids = named.join(named.groupBy("group_id").agg(least), "group_id").select("node", "least")
     out = rows.join(ids, "node", "left")
-    return out.select("doc_id", "text_key", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    alone = F.col("node").isNull()
+    leads = alone | (F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_key") == F.col("least.text_key")))
+    component = F.when(alone, F.col("doc_id")).otherwise(F.col("least.doc_id"))
+    return out.select("doc_id", "text_key", "n_shingles", component.alias("component_id"), leads.alias("leads"))
 
 
 def _by_key():
@@ -397,14 +398,14 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     words are kept.
     """
     groups = stored(jaccard_groups(docs, words, percent), "near_copy_groups")
-    extra = groups.where((F.col("n_shingles") > 0) & ~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    extra = stored(extra.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k")).distinct(), "near_copies")
+    texts = groups.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "n_shingles", "leads")
     same = (F.xxhash64(docs["text"]) == F.col("k")) & docs["doc_id"].eqNullSafe(F.col("d"))
+    extra = stored(texts.where(~F.col("leads")).select("d", "k").distinct(), "near_copies")
     kept = docs.join(broadcast_if_small(extra), same, "left_anti")
-    repeated = groups.where("n_shingles > 0 and doc_id <=> component_id").groupBy("component_id").count().where("count > 1")
-    repeated = stored(repeated.select(F.col("component_id").alias("d")), "repeated_ids")
+    repeated = texts.where("leads and n_shingles > 0").groupBy("d", "k").count().where("count > 1")
+    repeated = stored(repeated.select("d", "k"), "repeated_texts")
     if not repeated.limit(1).count():
         return kept
-    again = kept["doc_id"].eqNullSafe(F.col("d")) & kept["text"].isNotNull()
-    once = kept.join(F.broadcast(repeated), again, "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(F.broadcast(repeated), again, "left_anti").unionByName(once)
+    repeated = broadcast_if_small(repeated)
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)

@@ -124,6 +124,15 @@ def test_one_copy_stays(documents):
     assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(2, text), (4, "other text"), (6, None), (6, None), (7, "")], key=str) or sorted(r["doc_id"] for r in kept.collect()) == [2, 4, 6, 6, 7]
 
 
+def test_one_copy_of_each_group_stays_when_ids_are_missing_or_shared(documents):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(80)) for name in "abcd")
+    rows = [(None, a), (None, a + " more"), (None, b), (None, b), (None, "short"), (1, c), (1, d), (1, d + " more"), (7, c), (8, d)]
+    kept = [(r["doc_id"], r["text"]) for r in similarity.drop_near_copies(documents(rows)).collect()]
+    groups = [[a, a + " more"], [b], ["short"], [c], [d, d + " more"]]
+    assert sorted(next(i for i, g in enumerate(groups) if t in g) for _, t in kept) == [0, 1, 2, 3, 4]
+    assert sorted((d for d, _ in kept), key=str) == [1, 1, None, None, None]
+
+
 def test_empty_table(documents):
     none = documents(["x"]).limit(0)
     assert similarity.jaccard_groups(none).count() == 0 and similarity.drop_near_copies(none).count() == 0
