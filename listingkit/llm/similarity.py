@@ -289,7 +289,9 @@ def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     keyed = _texts_of(docs, nodes).mapInPandas(blocks_of, "key long, node long")
     ends = F.struct(F.min("node").over(_by_key()).alias("first"), F.max("node").over(_by_key()).alias("last"))
-    blocks = stored(keyed.withColumn("ends", ends).where("ends.first < ends.last").select("key", "node", "ends.*"), "shingle_blocks")
+    shared = keyed.withColumn("ends", ends).where("ends.first < ends.last").select("key", "node", "ends.*")
+    # A document whose row repeats gives its keys again.
+    blocks = stored(shared.distinct(), "shingle_blocks")
 
     # Every node is compared with one partner that most members of its blocks share.
     pairs = blocks.groupBy("node").agg(F.min("first").alias("b")).where("node <> b")

@@ -133,6 +133,20 @@ def test_one_copy_of_each_group_stays_when_ids_are_missing_or_shared(documents):
     assert sorted((d for d, _ in kept), key=str) == [1, 1, None, None, None]
 
 
+def test_repeated_rows_change_no_group(documents, monkeypatch):
+    # A member that a block holds twice would make blocks of different members look equal.
+    search = similarity._apart
+
+    def apart(blocks, *rest):
+        assert blocks.count() == blocks.select("key", "node").distinct().count()
+        return search(blocks, *rest)
+
+    monkeypatch.setattr(similarity, "_apart", apart)
+    rows = list(enumerate(noisy_copies(7, 100)))
+    got = similarity.jaccard_groups(documents(rows * 2))
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got.collect()) == sorted(brute_force(rows, 4, 85) * 2)
+
+
 def test_empty_table(documents):
     none = documents(["x"]).limit(0)
     assert similarity.jaccard_groups(none).count() == 0 and similarity.drop_near_copies(none).count() == 0
