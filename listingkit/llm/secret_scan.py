@@ -24,9 +24,19 @@ FORMATS = [
 WINDOW = 20
 _KEY = "A-Za-z0-9+/_="
 RANDOM = rf"(?<![{_KEY}])(?=[{_KEY}]{{{WINDOW}}})(?=[A-Za-z+/_=]*[0-9])[{_KEY}]+"
-# Least entropy in bits per character of a window, by character class. A window of
-# 20 random characters has about 3.3 (hexadecimal) and 4.1 (letters and digits).
-CLASSES = [(r"^[0-9]+$", 9.0), (r"^(?:[0-9a-f]+|[0-9A-F]+)$", 2.9), (r"", 3.8)]
+# Least entropy in bits per character of a window, by character class; the first that
+# matches counts. A window of 20 random characters has about 3.4 (hexadecimal), 3.8
+# (digits and letters of one case) and 4.0 (of both). About 99 of 100 random windows reach
+# the limit of their class. Words with a number at the end often do so too and have a
+# higher one, as have runs with separators, which may be paths.
+CLASSES = [
+    (r"^[0-9]+$", 9.0),
+    (r"^(?:[0-9a-f]+|[0-9A-F]+)$", 2.9),
+    (r"^[A-Za-z]+[0-9]{1,4}$", 3.8),
+    (r"^(?:[0-9a-z]+|[0-9A-Z]+)=*$", 3.3),
+    (r"^[0-9A-Za-z]+=*$", 3.6),
+    (r"", 3.8),
+]
 # Runs that look random but are known not to be secrets: paths and identifiers made
 # of words, alphabets and placeholders.
 ALLOWED = [r"^/?(?:[A-Za-z]+[0-9]{0,4}[/_=+]+)+[A-Za-z]*[0-9]{0,4}$", r"(?i)0123456789|abcdefgh|example|placeholder|changeme"]
