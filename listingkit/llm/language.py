@@ -141,5 +141,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None = None) -> D
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is near some language, with all their columns."""
-    return docs.where(~language_of(docs, fit_languages(docs))["rejected"])
+    """The rows of ``docs`` whose text is near some language, with all their columns.
+
+    Without labelled texts to learn from, every text that has a letter stays.
+    """
+    model = fit_languages(docs)
+    return docs.where(F.col("text").rlike(r"\p{L}") if model is None else ~language_of(docs, model)["rejected"])

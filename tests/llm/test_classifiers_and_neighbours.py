@@ -36,6 +36,11 @@ def test_languages_of_unseen_texts(spark):
     assert len(kept) > 590 and not kept & {600, 601, 602}
 
 
+def test_texts_stay_when_no_language_is_labelled(documents):
+    docs = documents(["the house", "12 34 !", None, "", "é"], lang=None)
+    assert {r["doc_id"] for r in language.drop_unidentified(docs).collect()} == {0, 4}
+
+
 def test_toxicity_of_unseen_texts(spark):
     rows = texts(900, 2, extra=["idiot", "scum"]) + [(900, None, "en"), (901, "", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
