@@ -172,11 +172,22 @@ def search(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     rows = stored(good.withColumn("leaf", leaf("embedding")), "vector_leaves")
     visits = calibrate(tree, rows, k)
 
+    counts = rows.groupBy("leaf").agg(F.countDistinct("vec_id").alias("n")).collect()
+    sizes = spark.sparkContext.broadcast({r["leaf"]: r["n"] for r in counts})
+
+    def visited(point: np.ndarray) -> list[int]:
+        """The calibrated number of leaves, and more until they hold k vectors and the query."""
+        found, vectors = [], 0
+        for node in shared.value.visit(point):
+            if len(found) >= visits and vectors > k:
+                break
+            found.append(node)
+            vectors += sizes.value.get(node, 0)
+        return found
+
     @F.pandas_udf("array<long>")
     def leaves(points: pd.Series) -> pd.Series:
-        import itertools
-
-        return pd.Series([list(itertools.islice(shared.value.visit(np.asarray(p)), visits)) for p in points])
+        return pd.Series([visited(np.asarray(p)) for p in points])
 
     queries = rows.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
     queries = stored(queries.withColumn("leaf", F.explode(leaves("query"))), "vector_queries")

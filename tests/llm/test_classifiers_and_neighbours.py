@@ -71,3 +71,11 @@ def test_neighbours_against_brute_force(spark):
         hits += len({v for v, _ in own} & set(best))
         assert len(own) == 20 and own == sorted(own, key=lambda x: (-x[1], x[0])) and all(abs(s - scores[v]) < 1e-12 for v, s in own)
     assert hits / (20 * len(found)) >= 0.9
+
+
+def test_small_leaves_still_give_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 8)
+    monkeypatch.setattr(neighbours, "calibrate", lambda *_: 1)
+    points = np.random.default_rng(4).normal(size=(200, 4))
+    got = neighbours.search(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>"))
+    assert {r["query_id"]: r["count"] for r in got.groupBy("query_id").count().collect()} == {i: 20 for i in range(0, 200, 20)}
