@@ -31,3 +31,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     """``df`` marked for broadcast when counting shows that it is small; otherwise
     unchanged, so that Spark shuffles both sides. ``df`` should be stored."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+# Keys that match more than this share of all rows are hot; there can be at most as
+# many of them as the divisor says, so their table rows fit a broadcast.
+HOT_KEYS = 10_000
+
+
+def join_hot(rows: DataFrame, table: DataFrame, keys: list[str], weight: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which is unique in ``keys``, when a few keys
+    may match a large share of the rows.
+
+    ``weight`` is the column of ``table`` that counts the rows a key matches. Rows of hot
+    keys stay where they are and get their few table rows by broadcast; the others are
+    shuffled, none of their keys being large. Both inputs should be stored.
+    """
+    total = table.agg(F.sum(weight)).first()[0] or 0
+    hot = F.col(weight) > F.lit(max(1.0, total / HOT_KEYS))
+    few = F.broadcast(table.where(hot))
+    others = rows.join(F.broadcast(table.where(hot).select(*keys)), keys, "left_anti")
+    return rows.join(few, keys).unionByName(others.join(table.where(~hot), keys))

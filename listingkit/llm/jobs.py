@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingkit.llm import chat, contamination, language, neighbours, packing, secret_scan, sharding, similarity, tokens, toxicity
+from listingkit.llm import chat, contamination, language, neighbours, packing, repeats, secret_scan, sharding, similarity, tokens, toxicity
 from listingkit.llm.common import read_corpus
 
 
@@ -64,3 +64,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     docs = read_corpus(spark, folder)
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read_corpus(spark, folder, "labels")))
+
+
+def repeated_passages(spark: SparkSession, folder: str, length: int = 50) -> DataFrame:
+    """Words that every document keeps once passages of earlier documents are removed."""
+    cleaned = repeats.remove_repeats(read_corpus(spark, folder), length)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
