@@ -52,7 +52,7 @@ def _run_hashes(codes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _codes(words: list[bytes]) -> np.ndarray:
-    return pd.util.hash_array(np.array(words, dtype=object))
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
 
 
 def _anchors(text: str | None, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,11 +120,29 @@ def _repeated_regions(rows: DataFrame, length: int) -> DataFrame:
 
 
 def _hash_windows(length: int):
+    columns = ["region", "doc_id"]
+
+    def hashed(ids: list[tuple], texts: list[list[bytes]]) -> pd.DataFrame:
+        """Windows of several regions; those that reach into the next region are left out."""
+        hashes = _run_hashes(_codes([w for words in texts for w in words]), length).view(np.int64)
+        sizes = np.array([len(words) for words in texts])
+        counts = sizes - length + 1
+        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        out = pd.DataFrame(np.repeat(np.array(ids, dtype=np.int64), counts, axis=0), columns=columns)
+        return out.assign(window=hashes[np.repeat(np.cumsum(sizes) - sizes, counts) + place], place=place)
+
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for region, doc_id, words in zip(batch["region"], batch["doc_id"], batch["words"]):
-                hashes = _run_hashes(_codes(words.split()), length).view(np.int64)
-                yield pd.DataFrame({"window": hashes, "doc_id": doc_id, "region": region, "place": np.arange(len(hashes))})
+            ids, texts, size = [], [], 0
+            for *own, words in batch[[*columns, "words"]].itertuples(index=False):
+                ids.append(own)
+                texts.append(words.split())
+                size += len(texts[-1])
+                if size > 500_000:
+                    yield hashed(ids, texts)
+                    ids, texts, size = [], [], 0
+            if ids:
+                yield hashed(ids, texts)
 
     return windows
 
