@@ -103,7 +103,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     ``action`` is keep, merge, or the role of the empty turn inserted before. The
     ``rendered`` parts of a conversation, in order, are its whole text in the form
-    ``<|role|>\\ntext<|end|>\\n``. Turns follow their number, then role and text; those
+    ``<|role|>\\ntext<|end|>\\n``. So that no text can pass for a mark, a backslash is put
+    after the ``<`` of every ``<|``, ``<\\|`` and so on inside texts; :func:`unescape` takes
+    it away again. Turns follow their number, then role and text; those
     without a number come last. Null and unlisted roles are unknown and take the
     cheapest role; null texts are empty; rows without conv_id are one conversation;
     repeated rows are turns of their own; other columns are ignored.
@@ -137,6 +139,16 @@ def format_chats(turns: DataFrame) -> DataFrame:
     return both.select("conv_id", "turn", F.col("role").alias("logged_role"), "fix.role", "fix.action", _rendered().alias("rendered"))
 
 
+def escape(text: F.Column) -> F.Column:
+    """``text`` without ``<|``: one more backslash stands between the two characters."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
+def unescape(text: F.Column) -> F.Column:
+    """The text that :func:`escape` was given."""
+    return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
+
+
 def _rendered() -> F.Column:
     """A row's part of the text. A turn is closed by the row that follows it, since
     that one may be merged into it, or else by the conversation's last row."""
@@ -146,4 +158,4 @@ def _rendered() -> F.Column:
     inserted = F.when(action.isin(*ROLES[1:]), F.concat(head(action), close)).otherwise("")
     start = F.when(action == "merge", F.lit("\n\n")).otherwise(F.concat(before, inserted, head(F.col("fix.role"))))
     end = F.when(F.col("place") == F.col("ends"), close).otherwise("")
-    return F.concat(start, F.coalesce("text", F.lit("")), end)
+    return F.concat(start, F.coalesce(escape(F.col("text")), F.lit("")), end)

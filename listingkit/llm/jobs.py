@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingkit import workspace
 from listingkit.llm import chat, contamination, language, neighbours, packing, repeats, secret_scan, sharding, similarity, tokens, toxicity
 from listingkit.llm.common import read_corpus
 
@@ -19,9 +20,10 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.select("doc_id", "item_id", "n_item", "containment").distinct()
 
 
-def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
-    """A shard and a place in it for every document, shards being of near-equal bytes."""
-    placed = sharding.shard(read_corpus(spark, folder), shards)
+def document_shards(spark: SparkSession, folder: str, shards: int = 24, map_root: str | None = None) -> DataFrame:
+    """A shard and a place in it for every document, shards being of near-equal bytes. The
+    slot map is stored at ``map_root``, in a new folder by default."""
+    placed = sharding.shard(read_corpus(spark, folder), shards, map_root or workspace.job_dir(spark, "shard_map"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -11,6 +11,7 @@ knows it. Positions are code points, the end exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ FORMATS = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 WINDOW = 20
+# Window starts of a run that are scanned together, and matches that are placed together.
+PIECE = 200
+CHUNK = 100
 _KEY = "A-Za-z0-9+/_="
 RANDOM = rf"(?<![{_KEY}])(?=[{_KEY}]{{{WINDOW}}})(?=[A-Za-z+/_=]*[0-9])[{_KEY}]+"
 # Least entropy in bits per character of a window, by character class; the first that
@@ -44,6 +48,11 @@ ALLOWED = [r"^/?(?:[A-Za-z]+[0-9]{0,4}[/_=+]+)+[A-Za-z]*[0-9]{0,4}$", r"(?i)0123
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, kind: str, rank: int, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Spans of the pattern's matches whose ``group`` is long enough.
 
@@ -56,7 +65,8 @@ def _matches(text: Column, kind: str, rank: int, pattern: str, group: int = 0, l
         sized,
         lambda x, s: F.struct(F.length(x["gap"]).alias("gap"), F.length(x["hit"]).alias("hit"), F.length(s).alias("size"), x["hit"].alias("text")),
     )
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,size:int,text:string>>")
+    spans = "array<struct<start:int,rank:int,end:int,kind:string,size:int,text:string>>"
+    none = F.array().cast(spans)
 
     def step(done: Column, x: Column) -> Column:
         start = done["at"] + x["gap"]
@@ -66,8 +76,22 @@ def _matches(text: Column, kind: str, rank: int, pattern: str, group: int = 0, l
         )
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["size"] >= least)).otherwise(none)
+    # Arrays grow by copying, so long ones are made of chunks, each with its own positions.
+    numbers = lambda all_: F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / CHUNK).cast("int"))
+    one = lambda chunk: F.aggregate(chunk, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)
+    placed = _with(steps, lambda all_: F.transform(numbers(all_), lambda k: one(F.slice(all_, k * CHUNK + 1, CHUNK))))
+    ends = lambda chunks: F.aggregate(chunks, F.array(F.lit(0)), lambda done, c: F.concat(done, F.array(F.element_at(done, -1) + c["at"])))
+    moved = lambda c, at: F.transform(c["spans"], lambda s: s.withField("start", s["start"] + at).withField("end", s["end"] + at))
+    found = _with(placed, lambda chunks: F.flatten(F.zip_with(chunks, F.slice(ends(chunks), F.lit(1), F.size(chunks)), moved)))
+    return F.when(text.rlike(pattern), F.filter(found, lambda s: s["size"] >= least)).otherwise(none)
+
+
+def _greatest_entropy(run: Column) -> Column:
+    """Greatest entropy of any window of ``run``. A long run is cut into pieces that share
+    all but one character of a window, so that no window is lost."""
+    last = F.greatest(F.floor((F.length(run) - WINDOW) / PIECE), F.lit(0)).cast("int")
+    pieces = F.transform(F.sequence(F.lit(0), last), lambda k: run.substr(k * PIECE + 1, F.lit(PIECE + WINDOW - 1)))
+    return F.array_max(F.transform(pieces, _window_entropy))
 
 
 def _window_entropy(run: Column) -> Column:
@@ -98,7 +122,7 @@ def _looks_random(run: Column) -> Column:
     known = F.lit(False)
     for pattern in ALLOWED:
         known = known | run.rlike(pattern)
-    return ~known & (_window_entropy(run) >= limit)
+    return ~known & (_greatest_entropy(run) >= limit)
 
 
 def _plain(spans: Column) -> Column:

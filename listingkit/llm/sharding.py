@@ -3,8 +3,8 @@
 Texts hash into a few thousand slots, so equal texts share one. Only the bytes of
 each slot are gathered, and a small versioned table maps slots to shards. Moving
 to another number of shards edits that table: :func:`rebalance` moves as few slots
-as it can. A slot too heavy for even shards (a text repeated very often) is cut
-into parts that are mapped one by one.
+as it can. A slot too heavy for even shards is cut into parts that are mapped one by
+one. Equal texts stay together there too, unless their copies outweigh a whole shard.
 """
 
 from __future__ import annotations
@@ -39,12 +39,22 @@ def digests(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
         (F.octet_length(text) + F.lit(ROW_OVERHEAD)).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.pmod(F.xxhash64(text), F.lit(slots)).alias("v_slot"),
+        F.xxhash64(text, F.lit("part")).alias("v_text"),
         F.monotonically_increasing_id().alias("v_row"),
     )
 
 
+def keep_together(rows: DataFrame, shards: int) -> DataFrame:
+    """``rows`` with ``v_unit``, what stays together when a slot is cut: a text, or a row of
+    a text whose copies outweigh a shard. There are fewer such texts than shards."""
+    copies = rows.groupBy("v_slot", "v_text").agg(F.sum("size").alias("bytes"))
+    even = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    heavy = F.broadcast(copies.where(F.col("bytes") > even).select("v_slot", "v_text", F.lit(True).alias("heavy")))
+    return rows.join(heavy, ["v_slot", "v_text"], "left").withColumn("v_unit", F.when(F.col("heavy"), F.col("v_row")).otherwise(F.col("v_text")))
+
+
 def _part(parts) -> F.Column:
-    return F.pmod(F.xxhash64("v_row"), parts)
+    return F.pmod(F.xxhash64("v_unit"), parts)
 
 
 def assign(units: list[dict], shards: int) -> list[dict]:
@@ -138,10 +148,11 @@ def shard(docs: DataFrame, shards: int, map_root: str | None = None) -> DataFram
 
     A null text counts as empty; repeated rows are placed one by one; other columns
     are ignored; an empty table gives an empty result. With ``map_root`` the slot
-    map is stored there as a new version.
+    map is stored there as a new version, from which the rows are placed.
     """
-    rows = stored(digests(docs), "shard_digests")
+    rows = keep_together(stored(digests(docs), "shard_digests"), shards)
     units = assign(slot_units(rows, shards), shards)
     if map_root:
         save_map(rows, units, map_root)
+        units = load_map(docs.sparkSession, map_root)
     return place(rows, units)

@@ -39,9 +39,9 @@ SHORT_ROUNDS = 1
 # Block members that one call of the search receives. Small enough to spread the search
 # over all cores, large enough for few calls.
 SEARCHED_TOGETHER = 2_000
-# Members of one block that are searched together. A larger block is cut into parts of
-# this size, and its parts meet in pairs.
-PART = 10_000
+# Members of one block that are searched together, each with a vector of 2 KB. A larger
+# block is cut into parts of this size, and its parts meet in pairs.
+PART = 4_000
 _STEP = 1.25
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -101,6 +101,10 @@ def block_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
     Groups of few shingles may be equal by chance and are left out, as long as more
     groups remain than linked texts can differ in: one of those is equal in both.
+
+    A short text may have too few groups with any shingle. Empty groups say nothing, so
+    such texts also meet under single shingles. Linked sets share so many that, both being
+    sorted, the first few of each have one in common.
     """
     keys = []
     for groups, differences in _Groups(percent).of(len(shingles)):
@@ -113,8 +117,10 @@ def block_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         number = np.arange(groups, dtype=np.uint64)
         key = _mixed(content + _mixed(number + np.uint64(groups << 20) + _MIX))
         # The largest least count that leaves more groups than linked texts differ in.
-        least = next(c for c in (3, 2, 1, 0) if (counts >= c).sum() > differences)
-        keys.append(key[counts >= least])
+        least = next((c for c in (3, 2, 1) if (counts >= c).sum() > differences), 0)
+        keys.append(key[counts >= max(least, 1)])
+        if not least:
+            keys.append(_mixed(shingles[: len(shingles) * (100 - percent) // 100 + 1] + _MIX2))
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 
@@ -362,8 +368,8 @@ def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFra
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            points = count_vectors([shingle_set(t, words) for t in batch["text"]]) if len(batch) else []
-            yield pd.DataFrame({"node": batch["node"], "point": [p.astype(np.uint32).tobytes() for p in points]})
+            points = [count_vectors([shingle_set(t, words)]).tobytes() for t in batch["text"]]
+            yield pd.DataFrame({"node": batch["node"], "point": points})
 
     wanted = stored(nodes.join(open_.select("node").distinct(), "node", "left_semi"), "shingle_open_nodes")
     points = _texts_of(docs, wanted).mapInPandas(count, "node long, point binary").dropDuplicates(["node"])
@@ -371,7 +377,7 @@ def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFra
     def search(members: pd.DataFrame) -> pd.DataFrame:
         members = members.sort_values("key", kind="stable")
         node, label = members["node"].to_numpy(), members["group_id"].to_numpy()
-        points = np.frombuffer(b"".join(members["point"]), dtype=np.uint32).reshape(len(members), -1).view(np.int32)
+        points = np.frombuffer(b"".join(members["point"]), dtype=np.int32).reshape(len(members), -1)
         starts = np.flatnonzero(np.diff(members["key"].to_numpy(), prepend=members["key"].iloc[0] - 1))
         sizes = np.diff(starts, append=len(members))
         # Most blocks are pairs: those are bounded all at once.
@@ -389,7 +395,8 @@ def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFra
         return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1], "more": np.concatenate(more)})
 
     calls = F.pmod(F.xxhash64("key"), F.lit(open_.count() // SEARCHED_TOGETHER + 1))
-    calls = F.when(F.col("n") > PART, F.col("key")).otherwise(calls).alias("call")
+    # A large block, or a pair of its parts, is a call of its own.
+    calls = F.when(F.col("n") > SEARCHED_TOGETHER, F.col("key")).otherwise(calls).alias("call")
     return _in_parts(open_).join(points, "node").groupBy(calls).applyInPandas(search, "a long, b long, more boolean").distinct()
 
 

@@ -75,6 +75,14 @@ def test_linked_texts_always_share_a_block(percent):
             assert np.intersect1d(similarity.block_keys(x, percent), similarity.block_keys(y, percent)).size
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_unrelated_short_texts_share_no_block(percent):
+    rng = np.random.default_rng(percent)
+    for n in (1, 2, 4, 8, 12, 20, 40):
+        keys = np.concatenate([similarity.block_keys(np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)), percent) for _ in range(1000)])
+        assert len(np.unique(keys)) == len(keys)
+
+
 def test_tree_keeps_every_pair_that_could_link():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, (12, 120), dtype=np.uint64)
