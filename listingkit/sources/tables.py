@@ -60,6 +60,7 @@ SEARCH_REQUESTS = T.StructType(
         T.StructField("requested_at", TS),
     ]
 )
+LISTING_LOADS = T.StructType([T.StructField("line_no", L), T.StructField("seen_at", TS), *RESTAURANTS.fields])
 HOTEL_DOCS = T.StructType(
     [
         T.StructField("doc_id", S),
@@ -75,6 +76,7 @@ HOTEL_DOCS = T.StructType(
 
 SCHEMAS: dict[str, T.StructType] = {
     "restaurants": RESTAURANTS,
+    "listing_loads": LISTING_LOADS,
     "split_cities": SPLIT_CITIES,
     "core_docs": CORE_DOCS,
     "doc_changes": DOC_CHANGES,

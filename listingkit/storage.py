@@ -120,6 +120,12 @@ def publish_version(spark: SparkSession, staging: str, root: str) -> str:
             return target
 
 
+def publish_as(spark: SparkSession, staging: str, root: str, number: int) -> bool:
+    """Move a complete staged folder into place as version ``number``; False when that
+    version exists, so that a writer notices another one that was faster."""
+    return rename(spark, staging, f"{root}/{_version_name(number)}")
+
+
 def write_version(df: DataFrame, root: str, load: str = "base") -> str:
     """Write ``df`` as the next version of the table at ``root``.
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["restaurants", "split_cities", "core_docs", "doc_changes", "name_lookups", "search_requests", "hotel_docs"]
+TABLES = ["restaurants", "listing_loads", "split_cities", "core_docs", "doc_changes", "name_lookups", "search_requests", "hotel_docs"]
 
 
 def norm(v):
