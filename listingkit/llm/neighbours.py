@@ -5,7 +5,9 @@ leaves. A query descends best bin first: a priority queue holds the branches see
 far, and the one whose centre has the largest inner product is opened next. How many
 leaves a query visits is calibrated: for some queries the true neighbours are found
 by comparing with all vectors, and the visits widen until enough of them are reached.
-Visited leaves are scored in blocks of bounded size by the executors.
+Neighbouring leaves are stored together in bins, and the executors score a visited leaf
+with its whole bin. A bin returns only its best vectors, so a query that has to visit very
+many leaves doesn't return a list for each of them.
 """
 
 from __future__ import annotations
@@ -172,8 +174,12 @@ def search(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     rows = stored(good.withColumn("leaf", leaf("embedding")), "vector_leaves")
     visits = calibrate(tree, rows, k)
 
-    counts = rows.groupBy("leaf").agg(F.countDistinct("vec_id").alias("n")).collect()
+    counts = sorted(rows.groupBy("leaf").agg(F.countDistinct("vec_id").alias("n")).collect())
     sizes = spark.sparkContext.broadcast({r["leaf"]: r["n"] for r in counts})
+    # Siblings have neighbouring numbers. A leaf larger than a bin has its own.
+    ends = np.cumsum([r["n"] for r in counts])
+    homes = {r["leaf"]: int(end - 1) // BLOCK_VECTORS for r, end in zip(counts, ends)}
+    bins = spark.sparkContext.broadcast(homes)
 
     def visited(point: np.ndarray) -> list[int]:
         """The calibrated number of leaves, and more until they hold k vectors and the query."""
@@ -186,20 +192,26 @@ def search(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
         return found
 
     @F.pandas_udf("array<long>")
-    def leaves(points: pd.Series) -> pd.Series:
-        return pd.Series([visited(np.asarray(p)) for p in points])
+    def visited_bins(points: pd.Series) -> pd.Series:
+        return pd.Series([sorted({bins.value[leaf] for leaf in visited(np.asarray(p)) if leaf in bins.value}) for p in points])
+
+    @F.pandas_udf("long")
+    def bin_of(leaves: pd.Series) -> pd.Series:
+        return leaves.map(bins.value).astype("int64")
+
+    rows = rows.withColumn("bin", bin_of("leaf"))
 
     queries = rows.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-    queries = stored(queries.withColumn("leaf", F.explode(leaves("query"))), "vector_queries")
+    queries = stored(queries.withColumn("bin", F.explode(visited_bins("query"))), "vector_queries")
     parts = lambda n, most: F.ceil(n / F.lit(most)).cast("long")
-    held = rows.groupBy("leaf").agg(parts(F.count("*"), BLOCK_VECTORS).alias("row_parts"))
-    asked = queries.groupBy("leaf").agg(parts(F.count("*"), BLOCK_QUERIES).alias("query_parts"))
-    # One row per leaf, and the tree's size is fixed by its sample.
-    grid = F.broadcast(stored(held.join(asked, "leaf"), "vector_blocks"))
+    held = rows.groupBy("bin").agg(parts(F.count("*"), BLOCK_VECTORS).alias("row_parts"))
+    asked = queries.groupBy("bin").agg(parts(F.count("*"), BLOCK_QUERIES).alias("query_parts"))
+    # One row per bin, and there are no more bins than leaves, whose number the sample bounds.
+    grid = F.broadcast(stored(held.join(asked, "bin"), "vector_blocks"))
     upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    left = queries.join(grid, "leaf").withColumn("q", F.pmod(F.xxhash64("query_id"), F.col("query_parts"))).withColumn("v", upto("row_parts"))
-    right = rows.join(grid, "leaf").withColumn("v", F.pmod(F.xxhash64("vec_id"), F.col("row_parts"))).withColumn("q", upto("query_parts"))
-    block = ["leaf", "q", "v"]
+    left = queries.join(grid, "bin").withColumn("q", F.pmod(F.xxhash64("query_id"), F.col("query_parts"))).withColumn("v", upto("row_parts"))
+    right = rows.join(grid, "bin").withColumn("v", F.pmod(F.xxhash64("vec_id"), F.col("row_parts"))).withColumn("q", upto("query_parts"))
+    block = ["bin", "q", "v"]
 
     def score(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         held, asked = held.drop_duplicates("vec_id"), asked.drop_duplicates("query_id")
