@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from listingkit.plans import collection_jobs, document_jobs, listing_jobs, lookup_jobs, search_jobs
+from listingkit.plans import cleaning_jobs, collection_jobs, document_jobs, listing_jobs, lookup_jobs, search_jobs, version_jobs
 from listingkit.streaming import changes, listings, searches
 
-MODULES = (listing_jobs, lookup_jobs, document_jobs, collection_jobs, search_jobs, listings, changes, searches)
+MODULES = (listing_jobs, lookup_jobs, document_jobs, collection_jobs, search_jobs, version_jobs, cleaning_jobs, listings, changes, searches)
 
 
 def jobs() -> dict:

@@ -27,11 +27,16 @@ def tokens(field: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(field)), F.lit(TOKEN_PATTERN), 0)
 
 
+def text_tokens(text: str) -> list[str]:
+    """The tokens of a caller's text in order, repeats kept."""
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def query_terms(texts: Iterable[str]) -> list[str]:
     """Distinct tokens of caller-supplied words, in first-seen order."""
     out: list[str] = []
     for text in texts:
-        for t in re.findall(r"[^\W_]+", (text or "").lower()):
+        for t in text_tokens(text or ""):
             if t not in out:
                 out.append(t)
     return out

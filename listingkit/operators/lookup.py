@@ -9,7 +9,7 @@ exactly ``all``. A match is reported as the label ``<name>--> <city>``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingkit.functions.text import match_label
@@ -114,26 +114,35 @@ def gram_stats(grams: DataFrame) -> DataFrame:
 class NameIndex:
     """The listing names of a split, indexed for batch substring search.
 
-    ``names`` holds the distinct names with their copies, ``grams`` their
-    substrings. A stream that answers many request batches stores both once.
+    ``names`` holds the distinct names with their copies, ``grams`` their substrings and
+    ``stats`` how often each of these occurs. Stored, all three are read as they are.
     """
 
-    def __init__(self, names: DataFrame, grams: DataFrame | None = None):
+    def __init__(self, names: DataFrame, grams: DataFrame | None = None, stats: DataFrame | None = None):
         self.names = names
         self.grams = grams if grams is not None else name_grams(names)
+        self.stats = stats
 
     @classmethod
     def of(cls, split: DataFrame) -> "NameIndex":
         return cls(name_copies(split))
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "NameIndex":
+        return cls(*(spark.read.parquet(f"{path}/{part}") for part in ("names", "grams", "stats")))
+
     def stored(self, path: str) -> "NameIndex":
         """Write the index below ``path``, sorted so that a gram's rows lie together."""
         spark = self.names.sparkSession
-        self.names.write.mode("overwrite").parquet(f"{path}/names")
-        names = spark.read.parquet(f"{path}/names")
-        ranged = name_grams(names).repartitionByRange("_city", "gram", "name").sortWithinPartitions("_city", "gram")
-        ranged.write.mode("overwrite").parquet(f"{path}/grams")
-        return NameIndex(names, spark.read.parquet(f"{path}/grams"))
+        self.names.write.parquet(f"{path}/names")
+        ranged = name_grams(spark.read.parquet(f"{path}/names")).repartitionByRange("_city", "gram", "name").sortWithinPartitions("_city", "gram")
+        ranged.write.parquet(f"{path}/grams")
+        gram_stats(spark.read.parquet(f"{path}/grams")).write.parquet(f"{path}/stats")
+        return NameIndex.read(spark, path)
+
+    def stats_of(self, grams: DataFrame) -> DataFrame:
+        """Counts of (at least) the grams in ``grams``, rows of this index."""
+        return gram_stats(grams) if self.stats is None else self.stats
 
 
 def _request_cities(pairs: DataFrame, cities: DataFrame) -> DataFrame:
@@ -175,7 +184,7 @@ def match_requests(pairs: DataFrame, index: NameIndex, cities: DataFrame) -> Dat
     occurs in a distinct listing name of a city it searches."""
     parts, short, grams = _probes(_request_cities(pairs, cities), index)
     whole = short.join(grams, ["_city", "gram"]).select("customer", "location", "_city", "name", "copies")
-    return _long_matches(parts, grams, gram_stats(grams)).unionByName(whole).withColumnRenamed("_city", "city")
+    return _long_matches(parts, grams, index.stats_of(grams)).unionByName(whole).withColumnRenamed("_city", "city")
 
 
 def request_pairs(lookups: DataFrame) -> DataFrame:
@@ -183,7 +192,7 @@ def request_pairs(lookups: DataFrame) -> DataFrame:
     return lookups.select("customer", "location").distinct()
 
 
-def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame, index: NameIndex | None = None) -> DataFrame:
+def lookup_labels(lookups: DataFrame, split: DataFrame | None, cities: DataFrame, index: NameIndex | None = None) -> DataFrame:
     """Every distinct request with one label per matching listing row; repeated
     listing rows give repeated labels."""
     matches = match_requests(request_pairs(lookups), index or NameIndex.of(split), cities)
@@ -195,7 +204,7 @@ def lookup_labels(lookups: DataFrame, split: DataFrame, cities: DataFrame, index
 def pair_hits(pairs: DataFrame, index: NameIndex, cities: DataFrame) -> DataFrame:
     """(customer, location, hits) for the pairs with at least one match."""
     parts, short, grams = _probes(_request_cities(pairs, cities), index)
-    stats = gram_stats(grams)
+    stats = index.stats_of(grams)
     columns = ["customer", "location", "copies"]
     whole = short.join(stats, ["_city", "gram"]).select(*columns)
     found = _long_matches(parts, grams, stats).select(*columns).unionByName(whole)
@@ -214,3 +223,22 @@ def lookup_hit_counts(
     return requests.join(hits, ["customer", "location"], "left").select(
         "request_id", "customer", "location", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")
     )
+
+
+def estimated_hits(pairs: DataFrame, index: NameIndex, cities: DataFrame, within: int = 100) -> DataFrame:
+    """(customer, location, hits) like :func:`pair_hits`, each at most ``within`` off.
+
+    A text has no more hits than its rarest gram has listings. Where that bound is small,
+    half of it is near enough, and no name is read; only the other texts are searched.
+    Counts of texts shorter than a gram are in the index.
+    """
+    keys = ["customer", "location"]
+    requests = _request_cities(pairs, cities)
+    long, copies = F.length("customer") >= GRAM, F.coalesce("copies", F.lit(0))
+    grams = F.when(long, _substrings(F.col("customer"), GRAM)).otherwise(F.array("customer"))
+    asked = requests.select(*keys, "_city", F.explode(grams).alias("gram")).join(index.stats_of(index.grams), ["_city", "gram"], "left")
+    bounds = asked.groupBy(*keys, "_city").agg(F.min(copies).alias("bound")).groupBy(*keys).agg(F.sum("bound").alias("bound"))
+    known = bounds.where(~long).select(*keys, F.col("bound").cast("double").alias("hits"))
+    guessed = bounds.where(long & (F.col("bound") <= 2 * within)).select(*keys, (F.col("bound") / 2).alias("hits"))
+    searched = pair_hits(bounds.where(long & (F.col("bound") > 2 * within)).select(*keys), index, cities)
+    return known.unionByName(guessed).unionByName(searched.withColumn("hits", F.col("hits").cast("double")))

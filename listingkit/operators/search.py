@@ -20,6 +20,7 @@ from listingkit.functions.tokens import (
     has_regex_token,
     has_token,
     has_wildcard_token,
+    text_tokens,
 )
 
 
@@ -116,8 +117,10 @@ def search_term(docs: DataFrame, field: str, term: str) -> DataFrame:
 
 
 def search_phrase(docs: DataFrame, field: str, phrase: str) -> DataFrame:
-    """Documents whose ``field`` holds the words of ``phrase`` consecutively."""
-    return docs.where(has_phrase(field, phrase.split()))
+    """Documents whose ``field`` holds the tokens of ``phrase`` consecutively; a phrase
+    without tokens finds nothing."""
+    words = text_tokens(phrase)
+    return docs.where(has_phrase(field, words) if words else F.lit(False))
 
 
 def search_near(docs: DataFrame, field: str, a: str, b: str, distance: int) -> DataFrame:

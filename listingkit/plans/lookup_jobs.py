@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingkit import storage, workspace
 from listingkit.operators import lookup
 from listingkit.plans.sqltext import LISTED
 from listingkit.sources.city_split import city_split_table, read_split
-from listingkit.sources.tables import read_table
+from listingkit.sources.tables import read_table, table_path
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
     return read_split(spark, city_split_table(spark, folder))
 
 
+def name_index(spark: SparkSession, folder: str) -> lookup.NameIndex:
+    """The name index of ``folder``'s listings, written on first use and shared by all jobs
+    that search names in batches."""
+    inputs = [table_path(folder, t) for t in ("restaurants", "split_cities")]
+    final = workspace.materialized_dir(spark, "name_index", storage.fingerprint(spark, *inputs, salt="names-grams-stats-v1"))
+    if not storage.exists(spark, final):
+        staging = f"{final}-staging-{uuid.uuid4().hex}"
+        lookup.NameIndex.of(_split(spark, folder)).stored(staging)
+        if not storage.rename(spark, staging, final):
+            storage.delete_own(spark, staging)  # another run wrote an equal index first
+    return lookup.NameIndex.read(spark, final)
+
+
 def find_in_location(spark: SparkSession, folder: str, text: str = "Cafe", location: str = "Berlin") -> DataFrame:
     """Labels of listings in ``location`` whose name contains ``text``; reads
     only that city's partition of the split."""
@@ -36,7 +52,7 @@ def batch_name_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct (customer, location) request of the log with one label per
     matching listing row."""
     return lookup.lookup_labels(
-        read_table(spark, folder, "name_lookups"), _split(spark, folder), read_table(spark, folder, "split_cities")
+        read_table(spark, folder, "name_lookups"), None, read_table(spark, folder, "split_cities"), name_index(spark, folder)
     )
 
 
@@ -52,7 +68,7 @@ def name_lookup_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct request_id: customer, location and the number of listing
     rows it finds."""
     return lookup.lookup_hit_counts(
-        read_table(spark, folder, "name_lookups"), _split(spark, folder), read_table(spark, folder, "split_cities")
+        read_table(spark, folder, "name_lookups"), None, read_table(spark, folder, "split_cities"), name_index(spark, folder)
     )
 
 
@@ -65,8 +81,8 @@ FROM req LEFT JOIN hits ON hits.customer = req.customer AND hits.location = req.
 
 
 def approx_lookup_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Hit count estimate per distinct request_id. The count is taken over
-    distinct (city, name) pairs weighted by their copies, each distinct request
-    text searched once; this reduction is what makes it cheap, and it is exact,
-    well inside the stated error."""
-    return name_lookup_hit_counts(spark, folder).select("request_id", F.col("hits").cast("double").alias("hits_estimate"))
+    """Hit count estimate per distinct request_id, at most 100 off. Most texts are answered
+    from the counts of their rarest part; only those that may have many hits are searched."""
+    requests = read_table(spark, folder, "name_lookups").dropDuplicates(["request_id"])
+    hits = lookup.estimated_hits(lookup.request_pairs(requests), name_index(spark, folder), read_table(spark, folder, "split_cities"))
+    return requests.join(hits, ["customer", "location"], "left").select("request_id", F.coalesce("hits", F.lit(0.0)).alias("hits_estimate"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingkit import storage, workspace
-from listingkit.operators import ranking, search
+from listingkit.operators import query_text, ranking, search
 from listingkit.plans.sqltext import tokens
 from listingkit.sources.tables import read_table, table_path
 
@@ -269,3 +269,17 @@ SELECT rq.request_id, CAST(coalesce(h.hits, 0) AS BIGINT) AS hits,
        CAST(least(coalesce(h.hits, 0), rq.page) AS BIGINT) AS returned
 FROM rq LEFT JOIN h USING (request_id)
 """
+
+
+def raw_query_search(spark: SparkSession, folder: str, malformed_root: str | None = None) -> DataFrame:
+    """Every logged query string's page of documents. Requests with a malformed string find
+    nothing and are listed in a table at ``malformed_root`` (a new folder by default)."""
+    requests = read_table(spark, folder, "query_requests")
+    out = malformed_root or f"{workspace.job_dir(spark, 'raw_query_search')}/malformed"
+    query_text.malformed_requests(requests).write.parquet(out)
+    return query_text.answer_queries(requests, _docs(spark, folder))
+
+
+def search_query_string(spark: SparkSession, folder: str, query: str = "*:*", rows: int | None = None) -> DataFrame:
+    """The page of documents that one query string finds."""
+    return query_text.search_query(_docs(spark, folder), query, rows)

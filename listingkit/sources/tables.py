@@ -61,6 +61,9 @@ SEARCH_REQUESTS = T.StructType(
     ]
 )
 LISTING_LOADS = T.StructType([T.StructField("line_no", L), T.StructField("seen_at", TS), *RESTAURANTS.fields])
+QUERY_REQUESTS = T.StructType(
+    [T.StructField("request_id", L), T.StructField("q", S), T.StructField("rows", T.IntegerType()), T.StructField("requested_at", TS)]
+)
 HOTEL_DOCS = T.StructType(
     [
         T.StructField("doc_id", S),
@@ -82,6 +85,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "doc_changes": DOC_CHANGES,
     "name_lookups": NAME_LOOKUPS,
     "search_requests": SEARCH_REQUESTS,
+    "query_requests": QUERY_REQUESTS,
     "hotel_docs": HOTEL_DOCS,
 }
 

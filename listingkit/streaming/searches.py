@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listingkit import workspace
 from listingkit.operators import lookup, ranking
-from listingkit.sources.city_split import city_split_table, read_split
 from listingkit.sources.tables import read_table, stream_table
-from listingkit.plans.lookup_jobs import NAME_LOOKUP_HIT_COUNTS_SQL
+from listingkit.plans.lookup_jobs import NAME_LOOKUP_HIT_COUNTS_SQL, name_index
 from listingkit.plans.search_jobs import BATCH_RANKED_SEARCH_SQL
 from listingkit.streaming import sinks
 
@@ -77,9 +76,7 @@ def build_search_index(spark: SparkSession, docs: DataFrame, path: str) -> tuple
 def stream_name_lookup_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.job_dir(spark, "stream_name_lookup_counts")
     sinks.use_disk_state(spark)
-    split = read_split(spark, city_split_table(spark, folder))
-    cities = read_table(spark, folder, "split_cities")
-    index = lookup.NameIndex.of(split).stored(f"{run}/name_index")
+    cities, index = read_table(spark, folder, "split_cities"), name_index(spark, folder)
     with sinks.state_partitions(spark):
         source = stream_table(spark, folder, "name_lookups")
         sinks.finish(start_name_lookup_counts(source, index, cities, f"{run}/answers", f"{run}/ck", sinks.AVAILABLE_NOW))
