@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingkit import workspace
 from listingkit.functions.text import match_label
 from listingkit.operators.common import allow_list
 
@@ -238,6 +239,8 @@ def estimated_hits(pairs: DataFrame, index: NameIndex, cities: DataFrame, within
     grams = F.when(long, _substrings(F.col("customer"), GRAM)).otherwise(F.array("customer"))
     asked = requests.select(*keys, "_city", F.explode(grams).alias("gram")).join(index.stats_of(index.grams), ["_city", "gram"], "left")
     bounds = asked.groupBy(*keys, "_city").agg(F.min(copies).alias("bound")).groupBy(*keys).agg(F.sum("bound").alias("bound"))
+    workspace.ensure_checkpoint_dir(pairs.sparkSession)
+    bounds = bounds.checkpoint()  # read by all three kinds of answers
     known = bounds.where(~long).select(*keys, F.col("bound").cast("double").alias("hits"))
     guessed = bounds.where(long & (F.col("bound") <= 2 * within)).select(*keys, (F.col("bound") / 2).alias("hits"))
     searched = pair_hits(bounds.where(long & (F.col("bound") > 2 * within)).select(*keys), index, cities)

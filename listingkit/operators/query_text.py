@@ -22,11 +22,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingkit.functions.tokens import has_phrase, has_token, has_wildcard_token, text_tokens, wildcard_to_regex
+from listingkit.functions.tokens import text_tokens, tokens, wildcard_to_regex
 from listingkit.operators.search import NUMBER
 
 FIELDS = ("name", "city", "rank", "rating", "reviewCount", "url")
 TOKENIZED = "name"
+# Columns with the tokens of the name, as a list and between single spaces: they are found
+# once for each document, however many conditions look at them.
+TOKENS, JOINED = "_name_tokens", "_joined_tokens"
 PAGE = 10
 # Distinct queries answered in one pass over the documents.
 TOGETHER = 50
@@ -53,15 +56,26 @@ def _condition(part: re.Match) -> Column:
     if field == TOKENIZED:
         if phrase is not None:
             words = text_tokens(phrase)
-            return has_phrase(field, words) if words else F.lit(False)
-        return has_wildcard_token(field, word) if set(word) & set("*?") else has_token(field, word)
+            found = F.col(JOINED).contains(f" {' '.join(words)} ") if words else F.lit(False)
+        elif set(word) & set("*?"):
+            found = F.exists(TOKENS, lambda t: t.rlike(rf"\A{wildcard_to_regex(word.lower())}\z"))
+        else:
+            found = F.array_contains(TOKENS, word.lower())
+        return F.coalesce(found, F.lit(False))
     if word and set(word) & set("*?"):
         return F.coalesce(text.rlike(rf"(?s)\A{wildcard_to_regex(word)}\z"), F.lit(False))
     return F.coalesce(text == (word if phrase is None else phrase), F.lit(False))
 
 
+def with_tokens(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that conditions on the name read."""
+    listed = docs.withColumn(TOKENS, tokens(TOKENIZED))
+    return listed.withColumn(JOINED, F.concat(F.lit(" "), F.array_join(TOKENS, " "), F.lit(" ")))
+
+
 def parse_query(query: str | None) -> Column | None:
-    """The condition that a query string states, or None if it is malformed."""
+    """The condition that a query string states on documents :func:`with_tokens`, or None
+    if it is malformed."""
     parts, at, query = [], 0, (query or "").rstrip()
     while at < len(query):
         part = _PART.match(query, at)
@@ -111,7 +125,8 @@ def parse_query(query: str | None) -> Column | None:
 def search_query(docs: DataFrame, query: str, rows: int | None = None, key: str = "doc_id") -> DataFrame:
     """The first ``rows`` documents (10 if None) by ``key`` that a query string finds."""
     condition = parse_query(query)
-    return docs.where(F.lit(False) if condition is None else condition).orderBy(key).limit(max(PAGE if rows is None else rows, 0))
+    found = with_tokens(docs).where(F.lit(False) if condition is None else condition).select(*docs.columns)
+    return found.orderBy(key).limit(max(PAGE if rows is None else rows, 0))
 
 
 def first_hits(docs: DataFrame, queries: Iterable[str], most: int, key: str = "doc_id") -> DataFrame:
@@ -119,7 +134,7 @@ def first_hits(docs: DataFrame, queries: Iterable[str], most: int, key: str = "d
     one pass. Every task keeps that many hits of a query before they are shuffled."""
     conditions = [(q, parse_query(q)) for q in queries]
     found = F.array_compact(F.array(*(F.when(c, F.lit(q)) for q, c in conditions if c is not None), F.lit(None).cast("string")))
-    hits = docs.select(F.struct(*docs.columns).alias("hit"), F.explode(found).alias("q"))
+    hits = with_tokens(docs).select(F.struct(*docs.columns).alias("hit"), F.explode(found).alias("q"))
     place = F.row_number().over(Window.partitionBy("q").orderBy(f"hit.{key}"))
     return hits.withColumn("place", place).where(F.col("place") <= most)
 
