@@ -16,7 +16,7 @@ malformed and finds nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,9 +73,9 @@ def with_tokens(docs: DataFrame) -> DataFrame:
     return listed.withColumn(JOINED, F.concat(F.lit(" "), F.array_join(TOKENS, " "), F.lit(" ")))
 
 
-def parse_query(query: str | None) -> Column | None:
+def parse_query(query: str | None, condition: Callable[[re.Match], Column | int] = _condition) -> Column | int | None:
     """The condition that a query string states on documents :func:`with_tokens`, or None
-    if it is malformed."""
+    if it is malformed. ``condition`` makes the value of a single condition."""
     parts, at, query = [], 0, (query or "").rstrip()
     while at < len(query):
         part = _PART.match(query, at)
@@ -113,7 +113,7 @@ def parse_query(query: str | None) -> Column | None:
             return inner
         if not parts or parts[-1]["op"] or parts[-1]["sign"]:
             raise ValueError("condition expected")
-        return _condition(parts.pop())
+        return condition(parts.pop())
 
     try:
         whole = either()
@@ -156,5 +156,6 @@ def answer_queries(requests: DataFrame, docs: DataFrame) -> DataFrame:
 def malformed_requests(requests: DataFrame) -> DataFrame:
     """The requests, each once, whose query string is malformed."""
     queries = [r["q"] for r in requests.select("q").distinct().collect()]
-    bad = requests.sparkSession.createDataFrame([(q,) for q in queries if parse_query(q) is None], "q string")
+    # Only the syntax matters here; numbers combine much faster than columns.
+    bad = requests.sparkSession.createDataFrame([(q,) for q in queries if parse_query(q, lambda _: 1) is None], "q string")
     return requests.dropDuplicates(["request_id"]).join(bad, "q", "left_semi")
