@@ -9,10 +9,9 @@ exactly ``all``. A match is reported as the label ``<name>--> <city>``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listingkit import workspace
 from listingkit.functions.text import match_label
 from listingkit.operators.common import allow_list
 
@@ -234,14 +233,15 @@ def estimated_hits(pairs: DataFrame, index: NameIndex, cities: DataFrame, within
     Counts of texts shorter than a gram are in the index.
     """
     keys = ["customer", "location"]
-    requests = _request_cities(pairs, cities)
     long, copies = F.length("customer") >= GRAM, F.coalesce("copies", F.lit(0))
     grams = F.when(long, _substrings(F.col("customer"), GRAM)).otherwise(F.array("customer"))
-    asked = requests.select(*keys, "_city", F.explode(grams).alias("gram")).join(index.stats_of(index.grams), ["_city", "gram"], "left")
-    bounds = asked.groupBy(*keys, "_city").agg(F.min(copies).alias("bound")).groupBy(*keys).agg(F.sum("bound").alias("bound"))
-    workspace.ensure_checkpoint_dir(pairs.sparkSession)
-    bounds = bounds.checkpoint()  # read by all three kinds of answers
-    known = bounds.where(~long).select(*keys, F.col("bound").cast("double").alias("hits"))
-    guessed = bounds.where(long & (F.col("bound") <= 2 * within)).select(*keys, (F.col("bound") / 2).alias("hits"))
-    searched = pair_hits(bounds.where(long & (F.col("bound") > 2 * within)).select(*keys), index, cities)
-    return known.unionByName(guessed).unionByName(searched.withColumn("hits", F.col("hits").cast("double")))
+    asked = _request_cities(pairs, cities).select(*keys, "_city", F.explode(grams).alias("gram"))
+    rarest = asked.join(index.stats_of(index.grams), ["_city", "gram"], "left").groupBy(*keys, "_city").agg(
+        F.min(copies).alias("bound"), F.min_by("gram", copies).alias("gram")
+    )
+    # One row for each city that a request searches, so these windows stay small.
+    bounds = rarest.withColumn("most", F.sum("bound").over(Window.partitionBy(*keys)))
+    many = F.coalesce(F.when(long, F.col("most")) > 2 * within, F.lit(False))
+    settled = bounds.where(~many).groupBy(*keys).agg(F.max(F.when(long, F.col("most") / 2).otherwise(F.col("most"))).alias("hits"))
+    found = bounds.where(many).select(*keys, "_city", "gram").join(index.grams, ["_city", "gram"]).where(F.col("name").contains(F.col("customer")))
+    return settled.unionByName(found.groupBy(*keys).agg(F.sum("copies").cast("double").alias("hits")))

@@ -16,10 +16,10 @@ malformed and finds nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingkit.functions.tokens import text_tokens, tokens, wildcard_to_regex
@@ -27,12 +27,12 @@ from listingkit.operators.search import NUMBER
 
 FIELDS = ("name", "city", "rank", "rating", "reviewCount", "url")
 TOKENIZED = "name"
-# Columns with the tokens of the name, as a list and between single spaces: they are found
-# once for each document, however many conditions look at them.
-TOKENS, JOINED = "_name_tokens", "_joined_tokens"
+# What conditions read is found once for each document, however many of them look at it: the
+# tokens of the name, as a list and between single spaces, and the number in each field.
+TOKENS, JOINED, VALUE = "_name_tokens", "_joined_tokens", "_value_of_"
 PAGE = 10
 # Distinct queries answered in one pass over the documents.
-TOGETHER = 50
+TOGETHER = 100
 
 _BOUND = r"\*|[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _PART = re.compile(
@@ -42,40 +42,48 @@ _PART = re.compile(
 )
 
 
-def _condition(part: re.Match) -> Column:
+def _literal(text: str) -> str:
+    """``text`` in SQL. It stands as bytes, so nothing that a caller writes is read as SQL."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def _condition(part: re.Match) -> str:
     if part["all"]:
-        return F.lit(True)
+        return "true"
     field, phrase, word = part["field"], part["phrase"], part["word"]
-    text = F.col(field)
     if part["low"]:
-        value = F.when(text.rlike(NUMBER), text.try_cast("double"))
-        tests = [value.isNotNull()]
-        tests += [value >= float(part["low"])] if part["low"] != "*" else []
-        tests += [value <= float(part["high"])] if part["high"] != "*" else []
-        return F.coalesce(reduce(Column.__and__, tests), F.lit(False))
+        value = f"{VALUE}{field}"
+        tests = [f"{value} IS NOT NULL"]
+        tests += [f"{value} >= double('{part['low']}')"] if part["low"] != "*" else []
+        tests += [f"{value} <= double('{part['high']}')"] if part["high"] != "*" else []
+        return f"coalesce({' AND '.join(tests)}, false)"
+    pattern = word and set(word) & set("*?")
     if field == TOKENIZED:
         if phrase is not None:
             words = text_tokens(phrase)
-            found = F.col(JOINED).contains(f" {' '.join(words)} ") if words else F.lit(False)
-        elif set(word) & set("*?"):
-            found = F.exists(TOKENS, lambda t: t.rlike(rf"\A{wildcard_to_regex(word.lower())}\z"))
+            found = f"contains({JOINED}, {_literal(' ' + ' '.join(words) + ' ')})" if words else "false"
+        elif pattern:
+            regex = _literal(rf"\A{wildcard_to_regex(word.lower())}\z")
+            found = f"exists({TOKENS}, t -> rlike(t, {regex}))"
         else:
-            found = F.array_contains(TOKENS, word.lower())
-        return F.coalesce(found, F.lit(False))
-    if word and set(word) & set("*?"):
-        return F.coalesce(text.rlike(rf"(?s)\A{wildcard_to_regex(word)}\z"), F.lit(False))
-    return F.coalesce(text == (word if phrase is None else phrase), F.lit(False))
-
-
-def with_tokens(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns that conditions on the name read."""
-    listed = docs.withColumn(TOKENS, tokens(TOKENIZED))
+            found = f"array_contains({TOKENS}, {_literal(word.lower())})"
+    elif pattern:
+        found = f"rlike({field}, {_literal(rf'(?s)\A{wildcard_to_regex(word)}\z')})"
+    else:
+        found = f"{field} = {_literal(word if phrase is None else phrase)}"
+    return f"coalesce({found}, false)"
+
+
+def searchable(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that conditions read."""
+    number = {f"{VALUE}{f}": F.when(F.col(f).rlike(NUMBER), F.col(f).try_cast("double")) for f in FIELDS}
+    listed = docs.withColumns({TOKENS: tokens(TOKENIZED), **number})
     return listed.withColumn(JOINED, F.concat(F.lit(" "), F.array_join(TOKENS, " "), F.lit(" ")))
 
 
-def parse_query(query: str | None, condition: Callable[[re.Match], Column | int] = _condition) -> Column | int | None:
-    """The condition that a query string states on documents :func:`with_tokens`, or None
-    if it is malformed. ``condition`` makes the value of a single condition."""
+def parse_query(query: str | None) -> str | None:
+    """The condition that a query string states on :func:`searchable` documents, in SQL, or
+    None if it is malformed."""
     parts, at, query = [], 0, (query or "").rstrip()
     while at < len(query):
         part = _PART.match(query, at)
@@ -91,21 +99,21 @@ def parse_query(query: str | None, condition: Callable[[re.Match], Column | int]
             parts.pop()
         return found
 
-    def either() -> Column:
-        left = both()
+    def either() -> str:
+        sides = [both()]
         while operator("OR"):
-            left = left | both()
-        return left
+            sides.append(both())
+        return f"({' OR '.join(sides)})"
 
-    def both() -> Column:
-        left = single()
+    def both() -> str:
+        sides = [single()]
         while operator("AND"):
-            left = left & single()
-        return left
+            sides.append(single())
+        return f"({' AND '.join(sides)})"
 
-    def single() -> Column:
+    def single() -> str:
         if operator("NOT"):
-            return ~single()
+            return f"(NOT {single()})"
         if operator("("):
             inner = either()
             if not operator(")"):
@@ -113,7 +121,7 @@ def parse_query(query: str | None, condition: Callable[[re.Match], Column | int]
             return inner
         if not parts or parts[-1]["op"] or parts[-1]["sign"]:
             raise ValueError("condition expected")
-        return condition(parts.pop())
+        return _condition(parts.pop())
 
     try:
         whole = either()
@@ -124,8 +132,7 @@ def parse_query(query: str | None, condition: Callable[[re.Match], Column | int]
 
 def search_query(docs: DataFrame, query: str, rows: int | None = None, key: str = "doc_id") -> DataFrame:
     """The first ``rows`` documents (10 if None) by ``key`` that a query string finds."""
-    condition = parse_query(query)
-    found = with_tokens(docs).where(F.lit(False) if condition is None else condition).select(*docs.columns)
+    found = searchable(docs).where(parse_query(query) or "false").select(*docs.columns)
     return found.orderBy(key).limit(max(PAGE if rows is None else rows, 0))
 
 
@@ -133,8 +140,9 @@ def first_hits(docs: DataFrame, queries: Iterable[str], most: int, key: str = "d
     """(q, hit, place): the first ``most`` documents of each well-formed query, all found in
     one pass. Every task keeps that many hits of a query before they are shuffled."""
     conditions = [(q, parse_query(q)) for q in queries]
-    found = F.array_compact(F.array(*(F.when(c, F.lit(q)) for q, c in conditions if c is not None), F.lit(None).cast("string")))
-    hits = with_tokens(docs).select(F.struct(*docs.columns).alias("hit"), F.explode(found).alias("q"))
+    named = [f"CASE WHEN {c} THEN {_literal(q)} END" for q, c in conditions if c]
+    found = F.expr(f"array_compact(array({', '.join([*named, 'string(NULL)'])}))")
+    hits = searchable(docs).select(F.struct(*docs.columns).alias("hit"), F.explode(found).alias("q"))
     place = F.row_number().over(Window.partitionBy("q").orderBy(f"hit.{key}"))
     return hits.withColumn("place", place).where(F.col("place") <= most)
 
@@ -156,6 +164,5 @@ def answer_queries(requests: DataFrame, docs: DataFrame) -> DataFrame:
 def malformed_requests(requests: DataFrame) -> DataFrame:
     """The requests, each once, whose query string is malformed."""
     queries = [r["q"] for r in requests.select("q").distinct().collect()]
-    # Only the syntax matters here; numbers combine much faster than columns.
-    bad = requests.sparkSession.createDataFrame([(q,) for q in queries if parse_query(q, lambda _: 1) is None], "q string")
+    bad = requests.sparkSession.createDataFrame([(q,) for q in queries if parse_query(q) is None], "q string")
     return requests.dropDuplicates(["request_id"]).join(bad, "q", "left_semi")
