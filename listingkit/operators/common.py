@@ -16,3 +16,9 @@ def allow_list(cities: DataFrame, column: str = "city", alias: str | None = None
     """
     col = F.col(column) if alias is None else F.col(column).alias(alias)
     return F.broadcast(cities.select(col))
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df``, of a few short columns, as a broadcast join side if it has at most ``rows``
+    rows; otherwise Spark shuffles both sides. ``df`` is counted, so it should be stored."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

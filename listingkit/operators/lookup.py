@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listingkit import workspace
 from listingkit.functions.text import match_label
-from listingkit.operators.common import allow_list
+from listingkit.operators.common import broadcast_if_small
 
 ALL_LOCATIONS = "all"
 
@@ -148,11 +149,10 @@ class NameIndex:
 def _request_cities(pairs: DataFrame, cities: DataFrame) -> DataFrame:
     """Pair each (customer, location) with the split cities it searches: its own
     location, or all of them for ``all``."""
-    own = pairs.join(allow_list(cities, alias="_city"), F.col("location") == F.col("_city"))
-    every = F.array_sort(F.collect_set("city"))
-    listed = F.broadcast(cities.agg(every.alias("_cities")).withColumn("_all", F.lit(ALL_LOCATIONS)))
-    anywhere = pairs.join(listed, F.col("location") == F.col("_all"))
-    return own.unionByName(anywhere.select("customer", "location", F.explode("_cities").alias("_city")))
+    listed = F.broadcast(cities.agg(F.collect_set("city").alias("_cities")))
+    everywhere = F.col("location") == ALL_LOCATIONS
+    searched = pairs.join(listed, everywhere | F.array_contains("_cities", F.col("location")))
+    return searched.select("customer", "location", F.explode(F.when(everywhere, F.col("_cities")).otherwise(F.array("location"))).alias("_city"))
 
 
 def _probes(requests: DataFrame, index: NameIndex) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -237,11 +237,14 @@ def estimated_hits(pairs: DataFrame, index: NameIndex, cities: DataFrame, within
     grams = F.when(long, _substrings(F.col("customer"), GRAM)).otherwise(F.array("customer"))
     asked = _request_cities(pairs, cities).select(*keys, "_city", F.explode(grams).alias("gram"))
     rarest = asked.join(index.stats_of(index.grams), ["_city", "gram"], "left").groupBy(*keys, "_city").agg(
-        F.min(copies).alias("bound"), F.min_by("gram", copies).alias("gram")
+        F.min(F.struct(copies.alias("bound"), "gram")).alias("rarest")
     )
     # One row for each city that a request searches, so these windows stay small.
-    bounds = rarest.withColumn("most", F.sum("bound").over(Window.partitionBy(*keys)))
-    many = F.coalesce(F.when(long, F.col("most")) > 2 * within, F.lit(False))
+    bounds = rarest.withColumn("most", F.sum("rarest.bound").over(Window.partitionBy(*keys)))
+    workspace.ensure_checkpoint_dir(pairs.sparkSession)
+    bounds = bounds.checkpoint()  # answers some requests and chooses the names to read for the others
+    many = long & (F.col("most") > 2 * within)
     settled = bounds.where(~many).groupBy(*keys).agg(F.max(F.when(long, F.col("most") / 2).otherwise(F.col("most"))).alias("hits"))
-    found = bounds.where(many).select(*keys, "_city", "gram").join(index.grams, ["_city", "gram"]).where(F.col("name").contains(F.col("customer")))
+    probes = broadcast_if_small(bounds.where(many).select(*keys, "_city", "rarest.gram"))
+    found = index.grams.join(probes, ["_city", "gram"]).where(F.col("name").contains(F.col("customer")))
     return settled.unionByName(found.groupBy(*keys).agg(F.sum("copies").cast("double").alias("hits")))
