@@ -24,7 +24,7 @@ UNKNOWN = "und"
 BITS = 13
 SIZES = range(2, 5)
 # Documents sampled per language to fit idf weights and centroids.
-PER_LANGUAGE = 200
+PER_LANGUAGE = 400
 CENTROIDS = 4
 # Rejected below this share of the median similarity of sample texts of its length.
 NEAREST_SHARE = 0.4
@@ -52,12 +52,16 @@ class LanguageModel:
         return names, np.concatenate(scores or [np.zeros(0)]), np.concatenate(far or [np.zeros(0, bool)])
 
 
+def _length_class(data: bytes) -> int:
+    return min(len(data).bit_length(), _LENGTH_CLASSES - 1)
+
+
 def _vectors(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     counts, lengths = np.zeros((len(texts), 1 << BITS), dtype=np.float32), np.zeros(len(texts), dtype=np.int64)
     for i, text in enumerate(texts):
         data = letters(text)
         counts[i] = np.bincount(buckets(data, SIZES, BITS), minlength=1 << BITS)
-        lengths[i] = min(len(data).bit_length(), _LENGTH_CLASSES - 1)
+        lengths[i] = _length_class(data)
     return np.log1p(counts, out=counts), lengths
 
 
@@ -77,36 +81,46 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel | None:
     """Learn from the text and lang of documents outside the held-out fold.
 
-    About ``per_language`` texts of each language are turned into vectors by the
-    executors; only those vectors reach the driver. None without labelled texts.
+    About ``per_language`` texts of each language are used. Each language is clustered in a
+    task of its own; the driver receives weights, centroids and limits, never the texts or
+    their vectors. None without labelled texts.
     """
     sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language)
 
-    def featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            vectors, lengths = _vectors(list(batch["text"]))
-            yield pd.DataFrame({"label": batch["label"], "size": lengths, "vector": [v.astype(np.float16).tobytes() for v in vectors]})
+            for i in range(0, len(batch), 256):
+                vectors = _vectors(list(batch["text"][i : i + 256]))[0]
+                # The entry before the first bucket counts the texts.
+                yield pd.DataFrame({"bucket": np.arange(-1, 1 << BITS), "n": np.append(len(vectors), np.count_nonzero(vectors, axis=0))})
 
-    rows = sample.mapInPandas(featurise, "label string, size int, vector binary").orderBy("label", "vector").toPandas()
-    if rows.empty:
+    holding = sample.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).orderBy("bucket").toPandas()
+    if holding.empty:
         return None
-    vectors = np.frombuffer(b"".join(rows.pop("vector")), dtype=np.float16).reshape(len(rows), -1).astype(np.float32)
-    idf = np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))).astype(np.float32) + np.float32(0.1)
-    vectors *= idf  # in place: these are the largest arrays on the driver
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    names, centres = [], []
-    for language in sorted(set(rows["label"])):
-        own = _cluster(vectors[(rows["label"] == language).to_numpy()], centroids)
-        centres.append(own)
-        names += [language] * len(own)
-    centres = np.concatenate(centres)
-    best = (vectors @ centres.T).max(axis=1)
-    least, known = np.zeros(_LENGTH_CLASSES, dtype=np.float32), 0.0
+    n = holding["n"].to_numpy()
+    idf = np.log((1 + n[0]) / (1 + n[1:])).astype(np.float32) + np.float32(0.1)
+
+    def cluster(own: pd.DataFrame) -> pd.DataFrame:
+        centres = _cluster(_unit(_vectors(sorted(own["text"]))[0] * idf), centroids)
+        return pd.DataFrame({"label": own["label"].iloc[0], "place": range(len(centres)), "centre": [c.astype(np.float32).tobytes() for c in centres]})
+
+    found = sample.groupBy("label").applyInPandas(cluster, "label string, place int, centre binary").orderBy("label", "place").toPandas()
+    centres = np.frombuffer(b"".join(found["centre"]), dtype=np.float32).reshape(len(found), -1)
+    model = LanguageModel(list(found["label"]), centres, idf, np.zeros(_LENGTH_CLASSES, dtype=np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            scores = shared.value.nearest(list(batch["text"]))[1]
+            yield pd.DataFrame({"size": [_length_class(letters(t)) for t in batch["text"]], "score": scores.astype(float)})
+
+    usual = sample.mapInPandas(compare, "size int, score double").groupBy("size").agg(F.median("score").alias("score"), F.count("*").alias("n"))
+    usual, known = {r["size"]: r["score"] for r in usual.where("n >= 10").collect()}, 0.0
+    least = np.zeros(_LENGTH_CLASSES, dtype=np.float32)
     for size in range(_LENGTH_CLASSES):  # a length without enough sample texts takes the next shorter one's
-        own = best[(rows["size"] == size).to_numpy()]
-        known = NEAREST_SHARE * float(np.median(own)) if len(own) >= 10 else known
+        known = NEAREST_SHARE * usual[size] if size in usual else known
         least[size] = known
-    return LanguageModel(names, centres, idf, least)
+    return LanguageModel(model.languages, centres, idf, least)
 
 
 def language_of(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> F.Column:

@@ -36,6 +36,24 @@ def test_languages_of_unseen_texts(spark):
     assert len(kept) > 590 and not kept & {600, 601, 602}
 
 
+def test_odd_tables_of_languages(spark, documents):
+    none = documents(["x"]).limit(0)
+    assert language.identify_languages(none).count() == 0 and language.drop_unidentified(none).count() == 0
+    # Repeated rows, and columns named like those that the model uses inside.
+    rows = [(i, t, lang, 1, "x", None) for i, t, lang in texts(200, 3)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, label int, found string, score double")
+    assert language.identify_languages(docs).count() == 400
+    kept = language.drop_unidentified(docs)
+    assert kept.columns == docs.columns and kept.count() == 400
+
+
+def test_every_language_gets_its_centroids(spark):
+    rows = [(i, f"word{chr(97 + i % 26)}{chr(97 + i % 26)} " * 9, f"l{i % 26}") for i in range(520)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), centroids=2)
+    assert sorted(set(model.languages)) == sorted({r[2] for r in rows}) and len(model.languages) == len(model.centroids) == 52
+    assert model.nearest(["wordcc wordcc", "wordzz"])[0] == ["l2", "l25"]
+
+
 def test_texts_stay_when_no_language_is_labelled(documents):
     docs = documents(["the house", "12 34 !", None, "", "é"], lang=None)
     assert {r["doc_id"] for r in language.drop_unidentified(docs).collect()} == {0, 4}
