@@ -26,7 +26,7 @@ K1 = 1.2
 B = 0.75
 SCORE_DECIMALS = 6
 DEFAULT_PAGE = 10
-# Parts in which the documents of one group of equal scores are ranked first.
+# Buckets in which the documents of one part of a query are ranked first.
 GROUP_BUCKETS = 64
 
 
@@ -139,14 +139,42 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     )
 
 
-def _alike(qterms: DataFrame, index: DataFrame, key: str, counted: bool) -> DataFrame:
-    """(key, alike): each document with an asked word and what its scores depend on: its
-    asked words and, if ``counted``, their counts and its length."""
-    asked = index.join(qterms.select("term").distinct(), "term", "left_semi")
-    if not counted:
-        return asked.groupBy(key).agg(F.array_sort(F.collect_set("term")).alias("alike"))
-    words = F.array_sort(F.collect_list(F.struct("term", "tf")))
-    return asked.groupBy(key).agg(F.struct(F.max("dl").alias("dl"), words.alias("words")).alias("alike"))
+def _alike(terms: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    """(key, alike): each document with an asked word and the set of these words."""
+    asked = index.join(terms.select("term").distinct(), "term", "left_semi")
+    return asked.groupBy(key).agg(F.array_sort(F.collect_set("term")).alias("alike"))
+
+
+def _parts(words: Column) -> Column:
+    """The parts of a query whose ``words`` are ordered from the rarest: each word alone, and
+    each two words followed by all words after the second."""
+    n = F.size(words)
+    alone = F.transform(words, lambda w: F.array(w))
+    pairs = F.transform(
+        words,
+        lambda w, i: F.transform(F.slice(words, i + 2, n), lambda _, j: F.concat(F.array(w), F.slice(words, i + j + 2, n))),
+    )
+    return F.concat(alone, F.flatten(pairs))
+
+
+def _part_hits(parts: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """(part, k, key, score): the documents holding the first two words of each part (or its
+    only one), with their score for all of its words.
+
+    ``words`` has (key, df, term, s): the documents' asked words with their share of a score.
+    """
+    rarest = F.array_sort(F.collect_list(F.struct("df", "term", "s")))
+    docs = words.groupBy(key).agg(rarest.alias("words"))
+    one = docs.select(key, F.posexplode("words").alias("i", "w"), "words")
+    later = F.slice("words", F.col("i") + 2, F.size("words"))
+    alone = one.select(F.col("w.term").alias("part_word"), key, F.round("w.s", SCORE_DECIMALS).alias("score"))
+    alone = parts.where(F.size("part") == 1).join(alone, F.col("part")[0] == F.col("part_word"))
+    two = one.select(key, "w", F.posexplode(later).alias("j", "v"), later.alias("later"))
+    two = two.select(key, F.col("w.term").alias("a"), F.col("v.term").alias("b"), F.col("w.s").alias("s"), F.slice("later", F.col("j") + 1, F.size("later")).alias("later"))
+    longer = parts.where(F.size("part") > 1).withColumns({"a": F.col("part")[0], "b": F.col("part")[1]})
+    total = F.aggregate(F.filter("later", lambda w: F.array_contains("part", w["term"])), F.col("s"), lambda s, w: s + w["s"])
+    both = longer.join(two, ["a", "b"]).select("part", "k", key, F.round(total, SCORE_DECIMALS).alias("score"))
+    return alone.select("part", "k", key, "score").unionByName(both)
 
 
 def ranked_hits(
@@ -160,46 +188,34 @@ def ranked_hits(
     """For every distinct request: its first ``page`` hits by score, then key.
     Columns: request_id, hit_rank (1 is best), key, score.
 
-    A query never meets single documents until its page is known. Documents with the
-    same asked words, counts and length have equal scores for every query; they form a
-    group, and queries score groups. A group matters to a query while fewer documents
-    than its page holds score higher; only the first documents of such groups are
-    looked up. A stored ``index`` (``postings``) and ``stats`` (``collection_stats``)
-    replace the scan of ``docs``.
+    Queries share their parts (see :func:`_parts`), and only the first documents of a part
+    ever meet a query. A document is scored in full by the part that begins with the two
+    rarest query words it holds. Documents before it in that part have at least the same
+    score for the whole query, so a page of every part holds the page of the query. A common
+    word is thus ranked once, however many queries ask for it. A stored ``index``
+    (``postings``) and ``stats`` (``collection_stats``) replace the scan of ``docs``.
     """
     queries = request_queries(requests)
     index = index if index is not None else postings(docs, key, field)
     n_docs, avgdl = _stats_scalar(docs, field, stats)
     qterms = _query_terms(queries)
-    members = _alike(qterms, index, key, counted=True)
-    groups = members.groupBy("alike").agg(F.count(F.lit(1)).alias("n"))
-    words = groups.select("alike", "n", F.explode("alike.words").alias("w")).select("alike", "n", "w.term", "w.tf")
-    dfs = words.groupBy("term").agg(F.sum("n").alias("df"))
-    score = bm25(F.col("tf"), F.col("df"), F.col("alike.dl"), n_docs, avgdl)
-    scored = (
-        words.join(dfs, "term")
-        .select("alike", "n", "term", score.alias("s"))
-        .join(qterms, "term")
-        .groupBy("query", "k", "alike", "n")
-        .agg(F.round(F.sum("s"), SCORE_DECIMALS).alias("score"))
-    )
-    # Documents up to and including this score, less those of this score.
-    higher = F.sum("n").over(Window.partitionBy("query").orderBy(F.col("score").desc()))
-    higher = higher - F.sum("n").over(Window.partitionBy("query", "score"))
-    best = scored.withColumn("places", F.col("k") - higher).where("places > 0").select("query", "k", "alike", "score", "places")
-    # First within buckets of a group, so that a large group is never ranked by one task
-    # however long the asked pages are.
+    asked = index.join(qterms.select("term").distinct(), "term", "left_semi")
+    dfs = asked.groupBy("term").agg(F.count_distinct(key).alias("df"))
+    share = bm25(F.col("tf"), F.col("df"), F.col("dl"), n_docs, avgdl)
+    words = asked.join(dfs, "term").select(key, "df", "term", share.alias("s"))
+    rarest = F.transform(F.array_sort(F.collect_list(F.struct("df", "term"))), lambda w: w["term"])
+    ordered = qterms.join(dfs, "term").groupBy("query", "k").agg(rarest.alias("words"))
+    by_part = ordered.select("query", "k", F.explode(_parts(F.col("words"))).alias("part"))
+    found = _part_hits(by_part.groupBy("part").agg(F.max("k").alias("k")), words, key)
     max_page = queries.agg(F.max("page")).first()[0] or 0
-    first = lambda df, *parts: df.withColumn("r", F.row_number().over(Window.partitionBy(*parts).orderBy(key))).where(F.col("r") <= F.lit(max_page))
-    firsts = first(members.withColumn("b", F.pmod(F.xxhash64(key), F.lit(GROUP_BUCKETS))), "alike", "b")
-    firsts = first(firsts.join(best.select("alike").distinct(), "alike", "left_semi"), "alike")
-    by_query = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col(key).asc())
-    top = (
-        best.join(firsts.select("alike", key, "r"), "alike")
-        .where(F.col("r") <= F.col("places"))
-        .select("query", key, "score", F.row_number().over(by_query).alias("hit_rank"))
-        .where(F.col("hit_rank") <= F.lit(max_page))
-    )
+    best = [F.col("score").desc(), F.col(key).asc()]
+    first = lambda df, *by: df.withColumn("r", F.row_number().over(Window.partitionBy(*by).orderBy(*best))).where(F.col("r") <= F.lit(max_page))
+    # First within buckets of a part, so that a common word is never ranked by one task
+    # however long the asked pages are.
+    found = first(found.withColumn("b", F.pmod(F.xxhash64(key), F.lit(GROUP_BUCKETS))), "part", "b")
+    firsts = first(found.where("r <= k"), "part").select("part", key, "score", "r")
+    scored = by_part.join(firsts, "part").where("r <= k").groupBy("query", key).agg(F.max("score").alias("score"))
+    top = first(scored, "query").select("query", key, "score", F.col("r").alias("hit_rank"))
     return (
         queries.where(F.col("page") > 0)
         .join(top, "query")
@@ -225,7 +241,7 @@ def hit_counts(
     terms = queries.where(F.size("query") > 0).select("query").distinct().select(
         "query", F.explode("query").alias("term")
     )
-    sets = _alike(terms, index, key, counted=False).groupBy("alike").agg(F.count(F.lit(1)).alias("n"))
+    sets = _alike(terms, index, key).groupBy("alike").agg(F.count(F.lit(1)).alias("n"))
     met = sets.select("alike", "n", F.explode("alike").alias("term")).join(terms, "term")
     # A set counts once for a query, by the first word that they share.
     once = met.where(F.col("term") == F.array_intersect("alike", "query")[0])
