@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from listingkit.operators import ranking
+from listingkit.streaming import searches
 from plan_rows import shuffled
 
 
@@ -13,3 +14,12 @@ def test_queries_with_a_common_word_share_its_ranking(spark):
     assert shuffled(hits) < 20_000  # 300 queries x 300 documents are 90,000
     got = {(r.request_id, r.hit_rank): r.doc_id for r in hits.collect()}
     assert got == {(i, 1): f"d{i:03}" for i in range(300)} | {(i, 2): "d001" if i == 0 else "d000" for i in range(300)}
+
+
+def test_stored_postings_answer_alike(spark, tmp_path):
+    docs = spark.createDataFrame([(f"d{i:03}", f"Cafe w{i}") for i in range(300)], "doc_id string, name string")
+    asked = spark.createDataFrame([(i, ["cafe", f"w{i}"], 2) for i in range(300)], "request_id long, terms array<string>, rows int")
+    index, stats = searches.build_search_index(spark, docs, str(tmp_path / "index"))
+    hits = ranking.ranked_hits(asked, None, index=index, stats=stats)
+    assert shuffled(hits) < 20_000
+    assert sorted(hits.collect()) == sorted(ranking.ranked_hits(asked, docs).collect())
