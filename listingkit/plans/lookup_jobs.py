@@ -22,7 +22,7 @@ def name_index(spark: SparkSession, folder: str) -> lookup.NameIndex:
     """The name index of ``folder``'s listings, written on first use and shared by all jobs
     that search names in batches."""
     inputs = [table_path(folder, t) for t in ("restaurants", "split_cities")]
-    final = workspace.materialized_dir(spark, "name_index", storage.fingerprint(spark, *inputs, salt="names-grams-stats-v1"))
+    final = workspace.materialized_dir(spark, "name_index", storage.fingerprint(spark, *inputs, salt="names-stats-v2"))
     if not storage.exists(spark, final):
         staging = f"{final}-staging-{uuid.uuid4().hex}"
         lookup.NameIndex.of(_split(spark, folder)).stored(staging)

@@ -143,4 +143,4 @@ def test_stored_index_gives_same_hits(spark, split, cities, tmp_path):
     stored = lookup.NameIndex.of(split).stored(str(tmp_path / "index"))
     got = lookup.lookup_hit_counts(df, None, cities, index=stored).collect()
     assert sorted(got) == sorted(lookup.lookup_hit_counts(df, split, cities).collect())
-    assert sorted(os.listdir(tmp_path / "index")) == ["grams", "names", "stats"]
+    assert sorted(os.listdir(tmp_path / "index")) == ["names", "stats"]

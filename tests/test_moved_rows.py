@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from listingkit.operators import ranking
+from listingkit.operators import lookup, ranking
 from listingkit.streaming import searches
 from plan_rows import shuffled
 
@@ -23,3 +23,13 @@ def test_stored_postings_answer_alike(spark, tmp_path):
     hits = ranking.ranked_hits(asked, None, index=index, stats=stats)
     assert shuffled(hits) < 20_000
     assert sorted(hits.collect()) == sorted(ranking.ranked_hits(asked, docs).collect())
+
+
+def test_names_are_searched_where_they_are(spark):
+    names = spark.createDataFrame([("Oslo", f"Cafe {i}", 1) for i in range(1000)], "_city string, name string, copies long")
+    cities = spark.createDataFrame([("Oslo",)], "city string")
+    index = lookup.NameIndex(names, lookup.gram_stats(lookup.name_grams(names)).localCheckpoint())
+    asked = spark.createDataFrame([("Cafe 99", "Oslo"), ("Cafe", "all")], "customer string, location string")
+    found = lookup.match_requests(asked, index, cities)
+    assert shuffled(found) < 1000
+    assert found.count() == 1011
