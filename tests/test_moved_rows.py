@@ -33,3 +33,12 @@ def test_names_are_searched_where_they_are(spark):
     found = lookup.match_requests(asked, index, cities)
     assert shuffled(found) < 1000
     assert found.count() == 1011
+
+
+def test_hits_are_counted_where_the_names_are(spark):
+    names = spark.createDataFrame([("Oslo", f"Cafe {i}", 2) for i in range(1000)], "_city string, name string, copies long")
+    index = lookup.NameIndex(names, lookup.gram_stats(lookup.name_grams(names)).localCheckpoint())
+    asked = spark.createDataFrame([("Cafe 99", "Oslo"), ("Cafe", "all"), ("C", "Oslo")], "customer string, location string")
+    hits = lookup.pair_hits(asked, index, spark.createDataFrame([("Oslo",)], "city string"))
+    assert shuffled(hits) < 1000
+    assert {r["customer"]: r["hits"] for r in hits.collect()} == {"Cafe 99": 22, "Cafe": 2000, "C": 2000}
