@@ -42,3 +42,10 @@ def test_hits_are_counted_where_the_names_are(spark):
     hits = lookup.pair_hits(asked, index, spark.createDataFrame([("Oslo",)], "city string"))
     assert shuffled(hits) < 1000
     assert {r["customer"]: r["hits"] for r in hits.collect()} == {"Cafe 99": 22, "Cafe": 2000, "C": 2000}
+
+
+def test_stored_name_index_holds_no_substrings_of_single_names(spark, tmp_path):
+    names = spark.createDataFrame([("Oslo", f"Cafe {i}", 1) for i in range(1000)], "_city string, name string, copies long")
+    lookup.NameIndex(names).stored(str(tmp_path / "index"))
+    stored = sum(spark.read.parquet(str(part)).count() for part in (tmp_path / "index").iterdir())
+    assert stored < 3 * 1000
