@@ -17,33 +17,32 @@ def _without(text: Column, place: Column) -> Column:
     return F.concat(F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.length(text)))
 
 
-def _edit_keys(text: Column) -> tuple[Column, Column, Column]:
-    """Keys (place, hash) of a non-empty text: for a replaced character, the text without it
-    together with its place; for an inserted one, the texts one character shorter and the
-    text itself, both at place 0."""
-    places = F.sequence(F.lit(1), F.length(text))
-    replaced = F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(_without(text, i)).alias("hash")))
-    at_zero = lambda h: F.struct(F.lit(0).alias("place"), h.alias("hash"))
-    shorter = F.array_distinct(F.transform(places, lambda i: at_zero(F.xxhash64(_without(text, i)))))
-    return replaced, shorter, F.array(at_zero(F.xxhash64(text)))
-
-
 def one_edit_pairs(names: DataFrame, group: str, name: str) -> DataFrame:
     """(group, name_a, name_b): every two names of a group that are one edit apart, once,
     ``name_a`` being first by code point.
 
-    ``names`` must hold each (group, name) once, without null or empty names. Two names meet
-    under exactly one key, and only if they are one edit apart, so a key that many names
-    share costs no more than the pairs it yields.
+    ``names`` must hold each (group, name) once, without null or empty names. Every name is
+    sent once as it is (place 0) and once without the character at each of its places. Names
+    that leave the same text at the same place differ there by a replaced character; a name
+    that leaves another one whole has one character more.
     """
-    replaced, shorter, whole = _edit_keys(F.col(name))
-    left = names.select(group, F.col(name).alias("a"), F.explode(F.concat(replaced, shorter)).alias("key"))
-    right = names.select(group, F.col(name).alias("b"), F.explode(F.concat(replaced, whole)).alias("key"))
-    left = left.select(group, "a", "key.*")
-    right = right.select(group, "b", "key.*")
-    met = left.join(right, [group, "place", "hash"]).where((F.col("place") == 0) | (F.col("a") < F.col("b")))
-    pairs = met.where(F.levenshtein("a", "b", 1) == 1)
-    return pairs.select(group, F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"))
+    text = F.col(name)
+    keyed = lambda place, left: F.struct(F.xxhash64(group, left).alias("key"), place.cast("short").alias("place"))
+    shorter = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: keyed(i, _without(text, i)))
+    sent = names.select(group, name, F.explode(F.concat(F.array(keyed(F.lit(0), text)), shorter)).alias("k"))
+    member = F.struct(F.col(group).alias("group"), F.col("k.place").alias("place"), text.alias("name"))
+    # Dealt out first: gathering rows before the shuffle would not make them fewer.
+    met = sent.select(F.col("k.key").alias("key"), member.alias("member")).repartition("key")
+    met = met.groupBy("key").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
+
+    def partners(a: Column) -> Column:
+        meets = lambda b: (a["group"] == b["group"]) & F.when(a["place"] == 0, b["place"] > 0).otherwise((a["place"] == b["place"]) & (a["name"] < b["name"]))
+        return F.transform(F.filter("members", meets), lambda b: F.struct(a["group"].alias("group"), a["name"].alias("a"), b["name"].alias("b")))
+
+    # A name with a doubled character leaves the same text at two places.
+    pairs = met.select(F.explode(F.array_distinct(F.flatten(F.transform("members", partners)))).alias("p")).select("p.*")
+    pairs = pairs.where(F.levenshtein("a", "b", 1) == 1)
+    return pairs.select(F.col("group").alias(group), F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"))
 
 
 def name_typos(listings: DataFrame) -> DataFrame:

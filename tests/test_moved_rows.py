@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from listingkit.operators import lookup, ranking
+from listingkit.operators import lookup, ranking, typos
 from listingkit.streaming import searches
 from plan_rows import shuffled
 
@@ -49,3 +49,10 @@ def test_stored_name_index_holds_no_substrings_of_single_names(spark, tmp_path):
     lookup.NameIndex(names).stored(str(tmp_path / "index"))
     stored = sum(spark.read.parquet(str(part)).count() for part in (tmp_path / "index").iterdir())
     assert stored < 3 * 1000
+
+
+def test_names_are_sent_once_for_each_character(spark):
+    names = spark.createDataFrame([("Oslo", f"{i:010}") for i in range(0, 2000, 20)], "city string, name string")
+    pairs = typos.one_edit_pairs(names, "city", "name")
+    assert shuffled(pairs) <= 100 * 11
+    assert pairs.count() == 100 * (1 + 9 + 4) / 2  # one of three digits differs
