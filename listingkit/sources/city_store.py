@@ -73,17 +73,27 @@ def create(listings: DataFrame, cities: DataFrame, root: str) -> None:
         raise FileExistsError(f"{root} already holds a city store")
 
 
-def changed_cities(current: DataFrame, newest: DataFrame, ids: DataFrame) -> list[str]:
-    """Cities whose listings differ once ``newest`` replaces all rows with its ids.
+def _marked(listings: DataFrame, *others: str) -> DataFrame:
+    """Id, city and ``others`` of each row with 128 bits that stand for all of its listing
+    columns, so that rows can be compared without moving their long texts."""
+    fields = RESTAURANTS.fieldNames()
+    missing = F.array(*(F.col(c).isNull() for c in fields))  # hashes pass over nulls
+    marks = (F.xxhash64(F.lit(i), missing, *fields).alias(f"mark{i}") for i in range(2))
+    return listings.select("id_ta", "city", *others, *marks)
 
-    Replaced and replacing rows cancel out where they are equal. The result has at most
-    one value per listed city.
-    """
-    fields = current.columns
-    signed = current.join(ids, "id_ta", "left_semi").select(*fields, F.lit(-1).alias("sign"))
-    signed = signed.unionByName(newest.select(*fields, F.lit(1).alias("sign")))
-    differing = signed.groupBy(*fields).agg(F.sum("sign").alias("sum")).where("sum <> 0")
-    return sorted(r["city"] for r in differing.select("city").distinct().collect())
+
+def changed_rows(current: DataFrame, loads: DataFrame, cities: DataFrame) -> DataFrame:
+    """The marks of all rows that come or go once the newest versions in ``loads`` replace
+    the rows with their ids. Replaced and replacing rows cancel out where they are equal."""
+    newest = keep_listed_cities(newest_versions(_marked(loads, "seen_at", "line_no")), cities).drop("seen_at", "line_no")
+    replaced = _marked(current).join(loads.select("id_ta").distinct(), "id_ta", "left_semi")
+    signed = replaced.withColumn("sign", F.lit(-1)).unionByName(newest.withColumn("sign", F.lit(1)))
+    return signed.groupBy(*replaced.columns).agg(F.sum("sign").alias("sum")).where("sum <> 0")
+
+
+def changed_cities(current: DataFrame, loads: DataFrame, cities: DataFrame) -> list[str]:
+    """Cities that the newest versions in ``loads`` change, at most one for each listed city."""
+    return sorted(r["city"] for r in changed_rows(current, loads, cities).select("city").distinct().collect())
 
 
 def refresh(loads: DataFrame, cities: DataFrame, root: str) -> list[str]:
@@ -97,11 +107,11 @@ def refresh(loads: DataFrame, cities: DataFrame, root: str) -> list[str]:
     """
     spark = loads.sparkSession
     versions = newest_versions(loads).select(*RESTAURANTS.fieldNames())
-    ids, newest = versions.select("id_ta"), keep_listed_cities(versions, cities)
+    ids, newest = loads.select("id_ta").distinct(), keep_listed_cities(versions, cities)
     while True:
         number = storage.committed_versions(spark, f"{root}/manifests")[-1]
         folders = city_folders(spark, root)
-        changed = changed_cities(_read(spark, list(folders.values())), newest, ids)
+        changed = changed_cities(_read(spark, list(folders.values())), loads, cities)
         if not changed:
             return []
         kept = _read(spark, [f for c, f in folders.items() if c in changed]).join(ids, "id_ta", "left_anti")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
+
 from listingkit.operators import lookup, ranking, typos
+from listingkit.sources import city_store
+from listingkit.sources.tables import LISTING_LOADS, RESTAURANTS
 from listingkit.streaming import searches
 from plan_rows import shuffled
 
@@ -56,3 +60,13 @@ def test_names_are_sent_once_for_each_character(spark):
     pairs = typos.one_edit_pairs(names, "city", "name")
     assert shuffled(pairs) <= 100 * 11
     assert pairs.count() == 100 * (1 + 9 + 4) / 2  # one of three digits differs
+
+
+def test_changed_listings_are_found_without_moving_their_texts(spark):
+    listing = lambda i, rating: (f"d{i}", None, "Oslo", None, None, rating, None, None, "long text " * 1000, None)
+    current = spark.createDataFrame([listing(i, 4.0) for i in range(50)], RESTAURANTS)
+    seen = datetime.datetime(2026, 1, 1)
+    loads = spark.createDataFrame([(i, seen, *listing(i, 5.0 if i == 7 else 4.0)) for i in range(50)], LISTING_LOADS)
+    changed = city_store.changed_rows(current, loads, spark.createDataFrame([("Oslo",)], "city string"))
+    assert shuffled(changed, "dataSize") < 50_000
+    assert sorted((r["id_ta"], r["sum"]) for r in changed.collect()) == [("d7", -1), ("d7", 1)]
