@@ -63,6 +63,29 @@ def test_every_request_gets_its_page(spark, docs, monkeypatch):
     assert query_text.answer_queries(requests.limit(0), docs).count() == 0
 
 
+def test_documents_are_not_read_again_for_more_queries(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/searched_docs")
+    requests = spark.createDataFrame([(i, f"rank:{i}.0", 5) for i in range(250)], "request_id long, q string, rows int")
+    answers = query_text.answer_queries(requests, spark.read.parquet(f"{tmp_path}/searched_docs"))
+    assert answers._jdf.queryExecution().toString().count("FileScan parquet") <= 1
+    assert sorted((r["request_id"], r["doc_id"]) for r in answers.collect()) == [(1, "a"), (2, "b"), (10, "d")]
+
+
+def test_pages_reach_over_all_parts_of_the_documents(spark, monkeypatch):
+    for name, value in {"FIRST": 5, "WIDER": 2, "DOCS_PER_TASK": 7}.items():
+        monkeypatch.setattr(query_text, name, value)
+    cities = ["Oslo", "Rome", None]
+    rows = [(None if i % 40 == 0 else f"{i // 2:03}", "Noodle House" if i % 3 else None, cities[i % 7 % 3], f"{i}.0", "4.5", "nil", "/") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id string, name string, city string, rank string, rating string, reviewCount string, url string")
+    queries = ["*:*", "city:Rome", "NOT city:O*", 'name:"noodle house" AND rank:[90 TO *]', "rank:[* TO 3] OR rank:117.0", "name:h?use", "rating:[5 TO *]"]
+    asked = [(i, q, n) for i, (q, n) in enumerate((q, n) for q in queries for n in (1, 9, 500))]
+    pages = {}
+    for r in query_text.answer_queries(spark.createDataFrame(asked, "request_id long, q string, rows int"), docs).collect():
+        pages.setdefault(r["request_id"], []).append(r["doc_id"] or "")
+    for i, q, n in asked:
+        assert sorted(pages.get(i, [])) == [r["doc_id"] or "" for r in search_query(docs, q, n).collect()]
+
+
 def test_the_log_is_answered_like_single_queries(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     pages = {}
