@@ -20,7 +20,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingkit import workspace
 from listingkit.functions.tokens import tokens
+from listingkit.operators.common import broadcast_if_small
 
 K1 = 1.2
 B = 0.75
@@ -47,7 +49,9 @@ def term_frequencies(docs: DataFrame, key: str = "doc_id", field: str = "name")
 def postings(docs: DataFrame, key: str = "doc_id", field: str = "name", terms: Sequence[str] | None = None) -> DataFrame:
     """(key, term, tf, dl) for every token, or only for ``terms``. Filtering
     the token array before exploding keeps the rows for other terms from ever
-    being produced."""
+    being produced. For every token, documents are shuffled by key before their tokens are
+    made, since a document's tokens repeat its key."""
+    docs = docs if terms is not None else docs.select(key, field).repartition(key)
     toks = doc_tokens(docs, key, field).select(key, "_toks", F.size("_toks").alias("dl"))
     arr = F.col("_toks")
     if terms is not None:
@@ -199,8 +203,10 @@ def ranked_hits(
     index = index if index is not None else postings(docs, key, field)
     n_docs, avgdl = _stats_scalar(docs, field, stats)
     qterms = _query_terms(queries)
+    workspace.ensure_checkpoint_dir(index.sparkSession)
     asked = index.join(qterms.select("term").distinct(), "term", "left_semi")
-    dfs = asked.groupBy("term").agg(F.count_distinct(key).alias("df"))
+    # One row for each asked word. Sent to the postings, it leaves them in place.
+    dfs = broadcast_if_small(asked.groupBy("term").agg(F.count_distinct(key).alias("df")).checkpoint())
     share = bm25(F.col("tf"), F.col("df"), F.col("dl"), n_docs, avgdl)
     words = asked.join(dfs, "term").select(key, "df", "term", share.alias("s"))
     rarest = F.transform(F.array_sort(F.collect_list(F.struct("df", "term"))), lambda w: w["term"])

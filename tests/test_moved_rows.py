@@ -29,6 +29,13 @@ def test_stored_postings_answer_alike(spark, tmp_path):
     assert sorted(hits.collect()) == sorted(ranking.ranked_hits(asked, docs).collect())
 
 
+def test_postings_move_each_document_once(spark):
+    docs = spark.createDataFrame([(f"d{i:03}", f"The Old Noodle House House {i}") for i in range(100)], "doc_id string, name string")
+    postings = ranking.postings(docs)
+    assert shuffled(postings) == 100
+    assert {(r["term"], r["tf"]) for r in postings.where("doc_id = 'd007'").collect()} == {("the", 1), ("old", 1), ("noodle", 1), ("house", 2), ("7", 1)}
+
+
 def test_names_are_searched_where_they_are(spark):
     names = spark.createDataFrame([("Oslo", f"Cafe {i}", 1) for i in range(1000)], "_city string, name string, copies long")
     cities = spark.createDataFrame([("Oslo",)], "city string")
