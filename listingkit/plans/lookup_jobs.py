@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from listingkit import storage, workspace
 from listingkit.operators import lookup
 from listingkit.plans.sqltext import LISTED
-from listingkit.sources.city_split import city_split_table, read_split
+from listingkit.sources.city_split import city_split_table, keep_listed_cities, read_split
 from listingkit.sources.tables import read_table, table_path
 
 
@@ -20,12 +20,14 @@ def _split(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_index(spark: SparkSession, folder: str) -> lookup.NameIndex:
     """The name index of ``folder``'s listings, written on first use and shared by all jobs
-    that search names in batches."""
+    that search names in batches. It needs two columns of the split cities' listings, so they are
+    read where they are, without writing the split."""
     inputs = [table_path(folder, t) for t in ("restaurants", "split_cities")]
     final = workspace.materialized_dir(spark, "name_index", storage.fingerprint(spark, *inputs, salt="names-stats-v2"))
     if not storage.exists(spark, final):
         staging = f"{final}-staging-{uuid.uuid4().hex}"
-        lookup.NameIndex.of(_split(spark, folder)).stored(staging)
+        listings, cities = (read_table(spark, folder, t) for t in ("restaurants", "split_cities"))
+        lookup.NameIndex.of(keep_listed_cities(listings, cities)).stored(staging)
         if not storage.rename(spark, staging, final):
             storage.delete_own(spark, staging)  # another run wrote an equal index first
     return lookup.NameIndex.read(spark, final)

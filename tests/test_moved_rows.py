@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
+from listingkit import storage, workspace
 from listingkit.operators import lookup, ranking, typos
+from listingkit.plans import lookup_jobs
 from listingkit.sources import city_store
-from listingkit.sources.tables import LISTING_LOADS, RESTAURANTS
+from listingkit.sources.tables import LISTING_LOADS, NAME_LOOKUPS, RESTAURANTS, SPLIT_CITIES
 from listingkit.streaming import searches
 from plan_rows import shuffled
 
@@ -62,6 +66,19 @@ def test_stored_name_index_holds_no_substrings_of_single_names(spark, tmp_path):
     assert stored < 3 * 1000
 
 
+@pytest.mark.parametrize("job", [searches.stream_name_lookup_counts])
+def test_batch_name_search_writes_no_listings(spark, tmp_path, job):
+    seen = datetime.datetime(2026, 1, 1)
+    listings = [(f"d{i}", f"Cafe {i}", city, *[None] * 7) for i, city in enumerate(["Oslo", "Oslo", "Rome", None])]
+    for name, rows, schema in [("restaurants", listings, RESTAURANTS), ("split_cities", [("Oslo", "NO")], SPLIT_CITIES), ("name_lookups", [(1, "Cafe", "all", seen)], NAME_LOOKUPS)]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    splits = workspace.materialized_dir(spark, "city_split", "")
+    before = storage.list_dirs(spark, splits)
+    (answer,) = job(spark, str(tmp_path)).collect()
+    assert answer["request_id"] == 1
+    assert storage.list_dirs(spark, splits) == before
+
+
 def test_names_are_sent_once_for_each_character(spark):
     names = spark.createDataFrame([("Oslo", f"{i:010}") for i in range(0, 2000, 20)], "city string, name string")
     pairs = typos.one_edit_pairs(names, "city", "name")
