@@ -66,7 +66,7 @@ def test_stored_name_index_holds_no_substrings_of_single_names(spark, tmp_path):
     assert stored < 3 * 1000
 
 
-@pytest.mark.parametrize("job", [searches.stream_name_lookup_counts])
+@pytest.mark.parametrize("job", [searches.stream_name_lookup_counts, lookup_jobs.approx_lookup_hit_counts])
 def test_batch_name_search_writes_no_listings(spark, tmp_path, job):
     seen = datetime.datetime(2026, 1, 1)
     listings = [(f"d{i}", f"Cafe {i}", city, *[None] * 7) for i, city in enumerate(["Oslo", "Oslo", "Rome", None])]
