search_hit_counts: a common word is counted once for all queries

Symptom: each query met every set of asked words that shares a word with it, so the work grew with requests times documents, and all names were moved although most words in them are not asked for.
Evidence: the join made 17,832 rows at sf0.1 and 1,133,437 at ten times that, 1.8 as a power; 7 of 8.8 MB shuffled there were names.
Fix: a document counts for a query by the most common query word it holds, and queries share these counts; the asked words are sent to the documents if there are at most 100,000, and only documents' asked words are moved.
Effect: at 1 GB of input CPU 568 -> 280 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 47 -> 7 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 12372 -> 734 s, shuffle 2.72 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 2533 -> 38 s, peak JVM execution memory of a task 216 -> 246 MB; with hot keys, at 1 GB of input CPU 388 -> 245 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 32 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -46,22 +46,28 @@ def term_frequencies(docs: DataFrame, key: str = "doc_id", field: str = "name")
     )
 
 
-def postings(docs: DataFrame, key: str = "doc_id", field: str = "name", terms: Sequence[str] | None = None) -> DataFrame:
-    """(key, term, tf, dl) for every token, or only for ``terms``. Filtering
-    the token array before exploding keeps the rows for other terms from ever
-    being produced. For every token, documents are shuffled by key before their tokens are
-    made, since a document's tokens repeat its key."""
-    docs = docs if terms is not None else docs.select(key, field).repartition(key)
+def postings(
+    docs: DataFrame,
+    key: str = "doc_id",
+    field: str = "name",
+    terms: Sequence[str] | None = None,
+    asked: DataFrame | None = None,
+) -> DataFrame:
+    """(key, term, tf, dl) for every token, or only for ``terms``, or for those in the column
+    ``term`` of ``asked``. Filtering the token array before exploding keeps the rows for other
+    terms from ever being produced. For every token, documents are shuffled by key before their
+    tokens are made, since a document's tokens repeat its key; asked tokens, few in most
+    documents, are shuffled by key themselves."""
+    docs = docs if terms is not None or asked is not None else docs.select(key, field).repartition(key)
     toks = doc_tokens(docs, key, field).select(key, "_toks", F.size("_toks").alias("dl"))
     arr = F.col("_toks")
     if terms is not None:
         wanted = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
         arr = F.filter(arr, lambda t: F.array_contains(wanted, t))
-    return (
-        toks.select(key, "dl", F.explode(arr).alias("term"))
-        .groupBy(key, "term", "dl")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+    found = toks.select(key, "dl", F.explode(arr).alias("term"))
+    if asked is not None:
+        found = found.join(asked, "term", "left_semi").repartition(key)
+    return found.groupBy(key, "term", "dl").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def collection_stats(docs: DataFrame, field: str = "name") -> DataFrame:
@@ -143,9 +149,8 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     )
 
 
-def _alike(terms: DataFrame, index: DataFrame, key: str) -> DataFrame:
-    """(key, alike): each document with an asked word and the set of these words."""
-    asked = index.join(terms.select("term").distinct(), "term", "left_semi")
+def _alike(asked: DataFrame, key: str) -> DataFrame:
+    """(key, alike): each document of ``asked`` postings and the set of its words."""
     return asked.groupBy(key).agg(F.array_sort(F.collect_set("term")).alias("alike"))
 
 
@@ -240,18 +245,28 @@ def hit_counts(
     """Per distinct request: hits (documents with at least one query term) and
     returned (the smaller of hits and the page size).
 
-    Documents are counted per set of asked words, and queries meet those sets.
+    Documents are counted per set of asked words. A document counts for a query by the most
+    common of its words that the document holds. So a common word is counted once for all
+    queries with the same more common words, however many rare words it is asked with.
     """
-    queries = request_queries(requests)
-    index = index if index is not None else postings(docs, key, field)
+    workspace.ensure_checkpoint_dir(requests.sparkSession)
+    queries = request_queries(requests).checkpoint()
     terms = queries.where(F.size("query") > 0).select("query").distinct().select(
         "query", F.explode("query").alias("term")
     )
-    sets = _alike(terms, index, key).groupBy("alike").agg(F.count(F.lit(1)).alias("n"))
-    met = sets.select("alike", "n", F.explode("alike").alias("term")).join(terms, "term")
-    # A set counts once for a query, by the first word that they share.
-    once = met.where(F.col("term") == F.array_intersect("alike", "query")[0])
-    per_query = once.groupBy("query").agg(F.sum("n").alias("hits"))
+    # Sent to the documents, the asked words leave all other words where they are.
+    words = broadcast_if_small(queries.select(F.explode("query").alias("term")).distinct())
+    asked = postings(docs, key, field, asked=words) if index is None else index.join(words, "term", "left_semi")
+    sets = _alike(asked, key).groupBy("alike").agg(F.count(F.lit(1)).alias("n"))
+    holding = sets.select("alike", "n", F.explode("alike").alias("term"))
+    dfs = holding.groupBy("term").agg(F.sum("n").alias("df"))
+    rarest = F.array_sort(F.collect_list(F.struct("df", "term")))["term"]
+    ordered = terms.join(dfs, "term").groupBy("query").agg(rarest.alias("words"))
+    later = F.slice("words", F.col("i") + 2, F.size("words")).alias("later")
+    parts = ordered.select("query", "words", F.posexplode("words").alias("i", "term")).select("query", "term", later)
+    met = parts.select("term", "later").distinct().join(holding, "term").where(~F.arrays_overlap("alike", "later"))
+    counted = met.groupBy("term", "later").agg(F.sum("n").alias("n"))
+    per_query = parts.join(counted, ["term", "later"]).groupBy("query").agg(F.sum("n").alias("hits"))
     return queries.join(per_query, "query", "left").select(
         "request_id",
         F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits"),

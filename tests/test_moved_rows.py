@@ -12,7 +12,7 @@ from listingkit.plans import lookup_jobs
 from listingkit.sources import city_store
 from listingkit.sources.tables import LISTING_LOADS, NAME_LOOKUPS, RESTAURANTS, SPLIT_CITIES
 from listingkit.streaming import searches
-from plan_rows import shuffled
+from plan_rows import joined, shuffled
 
 
 def test_queries_with_a_common_word_share_its_ranking(spark):
@@ -40,6 +40,20 @@ def test_postings_move_each_document_once(spark):
     assert {(r["term"], r["tf"]) for r in postings.where("doc_id = 'd007'").collect()} == {("the", 1), ("old", 1), ("noodle", 1), ("house", 2), ("7", 1)}
 
 
+def test_documents_with_a_common_word_are_counted_once_for_all_queries(spark):
+    docs = spark.createDataFrame([(f"d{i:03}", f"Cafe w{i}") for i in range(300)], "doc_id string, name string")
+    asked = spark.createDataFrame([(i, ["cafe", f"w{i}"], 2) for i in range(300)], "request_id long, terms array<string>, rows int")
+    hits = ranking.hit_counts(asked, docs)
+    assert joined(hits) < 5_000  # 300 queries x 300 documents are 90,000
+    assert {(r["request_id"], r["hits"], r["returned"]) for r in hits.collect()} == {(i, 300, 2) for i in range(300)}
+
+
+def test_only_asked_words_are_moved_to_count_hits(spark):
+    docs = spark.createDataFrame([(f"d{i:03}", f"The Old Noodle House {i}") for i in range(1000)], "doc_id string, name string")
+    asked = spark.createDataFrame([(1, ["7", "8"], None)], "request_id long, terms array<string>, rows int")
+    assert shuffled(ranking.hit_counts(asked, docs)) < 100
+
+
 def test_names_are_searched_where_they_are(spark):
     names = spark.createDataFrame([("Oslo", f"Cafe {i}", 1) for i in range(1000)], "_city string, name string, copies long")
     cities = spark.createDataFrame([("Oslo",)], "city string")
