find_name_typos: numbers of names are sent, not the names

Symptom: much more was shuffled than read, since a name moved once for each of its characters.
Evidence: at ten times sf0.1 (77 MB of listings) 384 MB were shuffled, most of it in the exchange that gathers the shortened names; 427,000 names gave 9 million rows, each with its city and name.
Fix: names are stored once with a number, and a row holds the hash of the shortened name, the place and this number. Names are looked up for the few pairs that meet. They are broadcast if there are at most 100,000, otherwise both sides are shuffled. The counts of listings come with the names, which replaces two joins and a second scan.
Effect: at 1 GB of input CPU 915 -> 659 s, shuffle 6.23 -> 2.30 GB, spill 0.00 -> 0.20 GB, read 0.18 -> 0.12 GB, longest task 35 -> 17 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3910 -> 2864 s, shuffle 35.88 -> 13.20 GB, spill 29.93 -> 0.00 GB, read 1.16 -> 0.75 GB, longest task 152 -> 55 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 663 -> 605 s, shuffle 5.35 -> 2.02 GB, spill 0.00 -> 0.10 GB, read 0.22 -> 0.14 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingkit import workspace
+from listingkit.operators.common import broadcast_if_small
+
 SUGGESTION_EDITS = 2
 
 
@@ -19,30 +22,39 @@ def _without(text: Column, place: Column) -> Column:
 
 def one_edit_pairs(names: DataFrame, group: str, name: str) -> DataFrame:
     """(group, name_a, name_b): every two names of a group that are one edit apart, once,
-    ``name_a`` being first by code point.
+    ``name_a`` being first by code point. Other columns of ``names`` are given for both, with
+    the same endings.
 
     ``names`` must hold each (group, name) once, without null or empty names. Every name is
     sent once as it is (place 0) and once without the character at each of its places. Names
     that leave the same text at the same place differ there by a replaced character; a name
-    that leaves another one whole has one character more.
+    that leaves another one whole has one character more. What is sent are the hash of that
+    text and the name's number, so a name itself moves only to be compared.
     """
+    workspace.ensure_checkpoint_dir(names.sparkSession)
+    numbered = names.withColumn("number", F.monotonically_increasing_id()).checkpoint()
     text = F.col(name)
     keyed = lambda place, left: F.struct(F.xxhash64(group, left).alias("key"), place.cast("short").alias("place"))
     shorter = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: keyed(i, _without(text, i)))
-    sent = names.select(group, name, F.explode(F.concat(F.array(keyed(F.lit(0), text)), shorter)).alias("k"))
-    member = F.struct(F.col(group).alias("group"), F.col("k.place").alias("place"), text.alias("name"))
+    sent = numbered.select("number", F.explode(F.concat(F.array(keyed(F.lit(0), text)), shorter)).alias("k"))
     # Dealt out first: gathering rows before the shuffle would not make them fewer.
-    met = sent.select(F.col("k.key").alias("key"), member.alias("member")).repartition("key")
-    met = met.groupBy("key").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
+    met = sent.select("k.key", "k.place", "number").repartition("key")
+    met = met.groupBy("key").agg(F.collect_list(F.struct("place", "number")).alias("members")).where(F.size("members") > 1)
 
     def partners(a: Column) -> Column:
-        meets = lambda b: (a["group"] == b["group"]) & F.when(a["place"] == 0, b["place"] > 0).otherwise((a["place"] == b["place"]) & (a["name"] < b["name"]))
-        return F.transform(F.filter("members", meets), lambda b: F.struct(a["group"].alias("group"), a["name"].alias("a"), b["name"].alias("b")))
+        meets = lambda b: F.when(a["place"] == 0, b["place"] > 0).otherwise((a["place"] == b["place"]) & (a["number"] < b["number"]))
+        return F.transform(F.filter("members", meets), lambda b: F.struct(a["number"].alias("a"), b["number"].alias("b")))
 
     # A name with a doubled character leaves the same text at two places.
     pairs = met.select(F.explode(F.array_distinct(F.flatten(F.transform("members", partners)))).alias("p")).select("p.*")
-    pairs = pairs.where(F.levenshtein("a", "b", 1) == 1)
-    return pairs.select(F.col("group").alias(group), F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"))
+    others = [c for c in names.columns if c not in (group, name)]
+    known = broadcast_if_small(numbered)
+    for side in ("a", "b"):
+        row = F.struct(text.alias("name"), *others).alias(f"row_{side}")
+        pairs = pairs.join(known.select(F.col("number").alias(side), F.col(group).alias(f"group_{side}"), row), side)
+    pairs = pairs.where((F.col("group_a") == F.col("group_b")) & (F.levenshtein("row_a.name", "row_b.name", 1) == 1))
+    ends = {"a": F.least("row_a", "row_b"), "b": F.greatest("row_a", "row_b")}
+    return pairs.select(F.col("group_a").alias(group), *(row[c].alias(f"{c}_{side}") for c in ["name", *others] for side, row in ends.items()))
 
 
 def name_typos(listings: DataFrame) -> DataFrame:
@@ -50,10 +62,7 @@ def name_typos(listings: DataFrame) -> DataFrame:
     apart, each with its number of distinct listings. Null and empty names are left out."""
     named = listings.where((F.col("name") != "") & F.col("city").isNotNull())
     counts = named.groupBy("city", "name").agg(F.count_distinct("id_ta").alias("listings"))
-    pairs = one_edit_pairs(counts.select("city", "name"), "city", "name")
-    for side in ("a", "b"):
-        pairs = pairs.join(counts.select("city", F.col("name").alias(f"name_{side}"), F.col("listings").alias(f"listings_{side}")), ["city", f"name_{side}"])
-    return pairs.select("city", "name_a", "name_b", "listings_a", "listings_b")
+    return one_edit_pairs(counts, "city", "name")
 
 
 def _segment(text: Column, length: Column, number: int, shift: int | Column, edits: int) -> Column:

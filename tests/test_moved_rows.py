@@ -100,6 +100,15 @@ def test_names_are_sent_once_for_each_character(spark):
     assert pairs.count() == 100 * (1 + 9 + 4) / 2  # one of three digits differs
 
 
+def test_long_names_are_not_sent_for_each_character(spark):
+    rows = [(city, f"{i:02}" + "long name " * 20, i) for city in ("Oslo", None) for i in range(0, 100, 5)]
+    pairs = typos.one_edit_pairs(spark.createDataFrame(rows, "city string, name string, listings long"), "city", "name")
+    assert shuffled(pairs, "dataSize") < 40 * 203 * 50
+    found = {(r["city"], r["name_a"][:2], r["name_b"][:2], r["listings_a"], r["listings_b"]) for r in pairs.collect()}
+    one_digit = [(i, j) for i in range(0, 100, 5) for j in range(i + 5, 100, 5) if i // 10 == j // 10 or i % 10 == j % 10]
+    assert found == {("Oslo", f"{i:02}", f"{j:02}", i, j) for i, j in one_digit}
+
+
 def test_changed_listings_are_found_without_moving_their_texts(spark):
     listing = lambda i, rating: (f"d{i}", None, "Oslo", None, None, rating, None, None, "long text " * 1000, None)
     current = spark.createDataFrame([listing(i, 4.0) for i in range(50)], RESTAURANTS)
