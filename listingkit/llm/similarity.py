@@ -309,7 +309,9 @@ def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     tested, width, rounds, more = pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), 2, 0, True
     while more:
         short = rounds < SHORT_ROUNDS
-        found = stored(_apart(blocks, groups, docs, nodes, words, percent, width, short), "shingle_found")
+        # Groups only grow, so a block left out now need not be looked at again.
+        blocks = stored(_open_blocks(blocks, groups), "shingle_open_blocks")
+        found = stored(_apart(blocks, docs, nodes, words, percent, width, short), "shingle_found")
         more = short or found.where("more").limit(1).count() > 0
         pairs = stored(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "shingle_pairs")
         if pairs.limit(1).count():
@@ -353,18 +355,23 @@ def _in_parts(members: DataFrame, part: int = PART) -> DataFrame:
     return members.where(F.col("n") <= part).unionByName(cut.select(members.columns))
 
 
-def _apart(blocks: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int, width: int, short: bool) -> DataFrame:
-    """(a, b, more): pairs a < b of a block, the likeliest of each component; ``more``
-    where the block has others. ``short``: only the largest block of each member."""
+def _open_blocks(blocks: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, node, group_id, n, lo): the blocks that hold several groups, with their number of
+    members and first group."""
     labelled = blocks.select("key", "node").join(groups, "node")
     members = [F.min("group_id").alias("lo"), F.max("group_id").alias("hi"), F.bit_xor("node").alias("x"), F.count("*").alias("n")]
     split = labelled.groupBy("key").agg(*members).where("lo < hi")
     # Blocks of equal members would be searched again and again; one of them stands for all.
     split = split.groupBy("lo", "hi", "x", "n").agg(F.min("key").alias("key")).select("key", "n", "lo")
+    return labelled.join(split, "key")
+
+
+def _apart(open_: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int, width: int, short: bool) -> DataFrame:
+    """(a, b, more): pairs a < b of an open block, the likeliest of each component; ``more``
+    where the block has others. ``short``: only the largest block of each member."""
     if short:
-        largest = labelled.join(split, "key").groupBy("node").agg(F.max_by("key", F.struct("n", "key")).alias("key"))
-        split = split.join(largest.select("key").distinct(), "key", "left_semi")
-    open_ = stored(labelled.join(split, "key"), "shingle_open_blocks")
+        largest = open_.groupBy("node").agg(F.max_by("key", F.struct("n", "key")).alias("key"))
+        open_ = stored(open_.join(largest.select("key").distinct(), "key", "left_semi"), "shingle_largest_blocks")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -155,6 +155,21 @@ def test_repeated_rows_change_no_group(documents, monkeypatch):
     assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got.collect()) == sorted(brute_force(rows, 4, 85) * 2)
 
 
+def test_blocks_of_one_group_are_left_out_of_the_search(documents, monkeypatch):
+    search, searched = similarity._apart, []
+
+    def apart(blocks, *rest):
+        searched.append(blocks.count())
+        return search(blocks, *rest)
+
+    monkeypatch.setattr(similarity, "_apart", apart)
+    words = [f"word{i}" for i in range(200)]
+    rows = [(i, " ".join([*words[:i], "other", *words[i + 1 :]])) for i in range(30)]
+    got = similarity.jaccard_groups(documents(rows))
+    assert {r["component_id"] for r in got.collect()} == {0}
+    assert searched and not any(searched)
+
+
 def test_empty_table(documents):
     none = documents(["x"]).limit(0)
     assert similarity.jaccard_groups(none).count() == 0 and similarity.drop_near_copies(none).count() == 0
